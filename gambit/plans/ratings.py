@@ -1,0 +1,81 @@
+"""Rating replay: recompute every player's rating from all finished games.
+
+Each game's update depends on both players' ratings after their previous
+games, so the replay is a sequential scan in time order and cannot be split
+by player. It runs over time-ordered chunks of at most ``chunk_games``
+games: a chunk is replayed in one grouped pandas task, starting from the
+ratings its players hold after the earlier chunks, and the updated ratings
+are merged into a distributed, checkpointed ratings table. Memory per task
+is bounded by the chunk size, not by the table.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gambit.functions.chess import epoch_micros, is_finished, white_points
+from gambit.session import checkpoint_dir
+from gambit.sources.tables import games
+
+RATING_START = 1500.0
+RATING_K = 20.0
+RATINGS_SCHEMA = "player_id bigint, rating double, games bigint"
+
+
+def replay_chunk(chunk: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+    """Apply one chunk of games in (played_at, game_id) order to starting ratings."""
+    rating = dict(zip(start["player_id"], start["rating"]))
+    played = dict(zip(start["player_id"], start["games"]))
+    chunk = chunk.sort_values(["t", "game_id"], kind="mergesort")
+    for w, b, s in zip(chunk["white_id"], chunk["black_id"], chunk["score"]):
+        ra = rating.get(w, RATING_START)
+        rb = rating.get(b, RATING_START)
+        e = 1.0 / (1.0 + 10.0 ** ((rb - ra) / 400.0))
+        delta = RATING_K * (s - e)
+        rating[w] = ra + delta
+        rating[b] = rb - delta
+        played[w] = played.get(w, 0) + 1
+        played[b] = played.get(b, 0) + 1
+    ids = list(rating)
+    return pd.DataFrame({"player_id": ids, "rating": [rating[i] for i in ids],
+                         "games": [played.get(i, 0) for i in ids]})
+
+
+def _chunk_ids(g: DataFrame, n: int, chunk_games: int) -> DataFrame:
+    k = max(1, math.ceil(n / chunk_games))
+    if k == 1:
+        return g.withColumn("chunk", F.lit(0))
+    probs = [i / k for i in range(1, k)]
+    cuts = g.agg(F.percentile_approx("t", probs, 10_000).alias("c")).first()["c"]
+    chunk = sum((F.when(F.col("t") >= F.lit(c), 1).otherwise(0) for c in sorted(set(cuts))),
+                F.lit(0))
+    return g.withColumn("chunk", chunk)
+
+
+def elo_replay(spark: SparkSession, tables_dir: str, chunk_games: int = 2_000_000) -> DataFrame:
+    """Ratings after replaying every finished game from 1500 with K = 20."""
+    checkpoint_dir(spark)
+    g = games(spark, tables_dir).where(is_finished("result")).select(
+        "game_id", epoch_micros("played_at").alias("t"), "white_id", "black_id",
+        white_points("result").alias("score"))
+    n = g.count()
+    g = _chunk_ids(g, n, chunk_games).checkpoint()
+    chunks = [r["chunk"] for r in g.select("chunk").distinct().orderBy("chunk").collect()]
+    ratings = spark.createDataFrame([], RATINGS_SCHEMA)
+    for c in chunks:
+        part = g.where(F.col("chunk") == c).drop("chunk")
+        ids = (part.select(F.col("white_id").alias("player_id"))
+               .union(part.select(F.col("black_id").alias("player_id"))).distinct())
+        start = ids.join(ratings, "player_id", "left").select(
+            "player_id", F.coalesce("rating", F.lit(RATING_START)).alias("rating"),
+            F.coalesce("games", F.lit(0)).cast("bigint").alias("games"))
+        updated = (part.groupBy(F.lit(c).alias("chunk"))
+                   .cogroup(start.groupBy(F.lit(c).alias("chunk")))
+                   .applyInPandas(replay_chunk, RATINGS_SCHEMA))
+        ratings = (ratings.join(updated.select("player_id"), "player_id", "left_anti")
+                   .unionByName(updated).checkpoint())
+    return ratings

@@ -1,0 +1,9 @@
+"""Reference SQL for queries whose result plain SQL states exactly.
+
+Each statement runs in DuckDB over the tables registered as views under
+their names. Tests compare the Spark jobs with these statements.
+"""
+
+from __future__ import annotations
+
+QUERIES: dict[str, str] = {}
