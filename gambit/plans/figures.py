@@ -83,3 +83,109 @@ def distribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         table.write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, "figure string, n_rows bigint, path string")
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above.
+_EVAL_SQL = ("TRY_CAST(CASE WHEN regexp_full_match(trim(Eval), '[+-]?[0-9]+(\\.[0-9]+)?') "
+             "THEN trim(Eval) END AS DOUBLE)")
+_FEATURE_VALUES_SQL = (
+    f"d AS (SELECT position_id, Result, Ply::DOUBLE AS Ply, GamePly::DOUBLE AS GamePly, "
+    f"HasCastled::DOUBLE AS HasCastled, {_EVAL_SQL} AS Eval FROM positions)")
+
+
+def _long_sql(cols: list[str], by: bool = False) -> str:
+    key = "position_id, Result, " if by else ""
+    parts = " UNION ALL ".join(f"SELECT {key}'{c}' AS c, {c} AS x FROM d" for c in cols)
+    return (f"{_FEATURE_VALUES_SQL}, l AS ({parts}), "
+            f"f AS (SELECT * FROM l WHERE x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x))")
+
+
+FEATURE_HISTOGRAMS_SQL = (
+    f"WITH {_long_sql(FEATURES)}, "
+    "s AS (SELECT c, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo0, "
+    "CASE WHEN min(x) = max(x) THEN min(x) + 0.5 ELSE max(x) END AS hi0 FROM f GROUP BY c), "
+    "b AS (SELECT f.c, least(floor((x - lo0) * 50 / (hi0 - lo0)), 49)::INT AS bin, "
+    "count(*) AS n FROM f JOIN s USING (c) GROUP BY ALL), "
+    "g AS (SELECT c, lo0, hi0, unnest(range(50))::INT AS bin FROM s) "
+    "SELECT g.c AS column_name, g.bin, lo0 + bin * (hi0 - lo0) / 50 AS lo, "
+    "lo0 + (bin + 1) * (hi0 - lo0) / 50 AS hi, coalesce(n, 0)::BIGINT AS n "
+    "FROM g LEFT JOIN b USING (c, bin)")
+
+FEATURE_DENSITIES_SQL = (
+    f"WITH {_long_sql(FEATURES)}, "
+    "s AS (SELECT c, count(*) AS n, stddev_samp(x) AS sd, min(x) AS mn, max(x) AS mx FROM f "
+    "GROUP BY c HAVING count(*) >= 2 AND stddev_samp(x) > 0), "
+    "g AS (SELECT c, n, sd * pow(n, -0.2) AS h, mn, mx, unnest(range(200)) AS point FROM s), "
+    "g2 AS (SELECT *, mn + point * (mx - mn) / 199 AS gx FROM g) "
+    "SELECT g2.c AS column_name, point::INT AS point, gx AS x, "
+    "sum(exp(-0.5 * ((gx - x) / h) ^ 2)) / (n * h * sqrt(2 * pi())) AS density "
+    "FROM g2 JOIN f USING (c) GROUP BY g2.c, point, gx, n, h")
+
+VIOLINS_BY_RESULT_SQL = (
+    f"WITH {_long_sql(['Eval', 'Ply'], by=True)}, "
+    "s AS (SELECT Result, c, count(*) AS n, stddev_samp(x) AS sd, min(x) AS mn, max(x) AS mx "
+    "FROM f GROUP BY Result, c HAVING count(*) >= 2 AND stddev_samp(x) > 0), "
+    "g AS (SELECT Result, c, n, sd * pow(n, -0.2) AS h, mn, mx, unnest(range(100)) AS point "
+    "FROM s), "
+    "g2 AS (SELECT *, (mn - 2 * h) + point * ((mx + 2 * h) - (mn - 2 * h)) / 99 AS gx FROM g) "
+    "SELECT g2.Result, g2.c AS column_name, point::INT AS point, gx AS x, "
+    "sum(exp(-0.5 * ((gx - x) / h) ^ 2)) / (n * h * sqrt(2 * pi())) AS density "
+    "FROM g2 JOIN f ON f.c = g2.c AND f.Result IS NOT DISTINCT FROM g2.Result "
+    "GROUP BY g2.Result, g2.c, point, gx, n, h")
+
+PLY_EVAL_SCATTER_SQL = (
+    f"WITH {_FEATURE_VALUES_SQL}, t AS (SELECT Result, Ply AS x, Eval AS y FROM d "
+    "WHERE Ply IS NOT NULL AND Eval IS NOT NULL), "
+    "s AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS xlo, "
+    "CASE WHEN min(x) = max(x) THEN min(x) + 0.5 ELSE max(x) END AS xhi, "
+    "CASE WHEN min(y) = max(y) THEN min(y) - 0.5 ELSE min(y) END AS ylo, "
+    "CASE WHEN min(y) = max(y) THEN min(y) + 0.5 ELSE max(y) END AS yhi FROM t), "
+    "b AS (SELECT Result, least(floor((x - xlo) * 50 / (xhi - xlo)), 49)::INT AS x_bin, "
+    "least(floor((y - ylo) * 50 / (yhi - ylo)), 49)::INT AS y_bin, xlo, xhi, ylo, yhi "
+    "FROM t, s) "
+    "SELECT Result, x_bin, y_bin, xlo + (x_bin + 0.5) * (xhi - xlo) / 50 AS x_mid, "
+    "ylo + (y_bin + 0.5) * (yhi - ylo) / 50 AS y_mid, count(*)::BIGINT AS n FROM b GROUP BY ALL")
+
+
+def _pair_grid_sql(cols: list[str], bins: int = 20) -> str:
+    ranges = ", ".join(
+        f"CASE WHEN min({c}) = max({c}) THEN min({c}) - 0.5 ELSE min({c}) END AS {c}_lo, "
+        f"CASE WHEN min({c}) = max({c}) THEN min({c}) + 0.5 ELSE max({c}) END AS {c}_hi"
+        for c in cols)
+    binned = ", ".join(
+        f"least(floor(({c} - {c}_lo) * {bins} / ({c}_hi - {c}_lo)), {bins - 1})::INT AS {c}_b, "
+        f"{c}_lo, {c}_hi" for c in cols)
+    pairs = " UNION ALL ".join(
+        f"SELECT '{a}' AS x_column, '{b}' AS y_column, {a}_b AS x_bin, {b}_b AS y_bin, "
+        f"{a}_lo + ({a}_b + 0.5) * ({a}_hi - {a}_lo) / {bins} AS x_mid, "
+        f"{b}_lo + ({b}_b + 0.5) * ({b}_hi - {b}_lo) / {bins} AS y_mid FROM b "
+        f"WHERE {a}_b IS NOT NULL AND {b}_b IS NOT NULL" for a in cols for b in cols)
+    return (f"WITH {_FEATURE_VALUES_SQL}, s AS (SELECT {ranges} FROM d), "
+            f"b AS (SELECT {binned} FROM d, s), p AS ({pairs}) "
+            f"SELECT x_column, y_column, x_bin, y_bin, x_mid, y_mid, count(*)::BIGINT AS n "
+            f"FROM p GROUP BY ALL")
+
+
+FEATURE_PAIR_GRID_SQL = _pair_grid_sql(FEATURES)
+
+_BOX_SQL = (
+    f"WITH {_long_sql(BOX_COLUMNS, by=True)}, "
+    "q AS (SELECT Result, c, count(*) AS n, quantile_cont(x, 0.25) AS q1, "
+    "quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3 FROM f GROUP BY Result, c), "
+    "w AS (SELECT q.Result, q.c, n, q1, median, q3, "
+    "least(min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)), q1) AS whisker_lo, "
+    "greatest(max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)), q3) AS whisker_hi "
+    "FROM q JOIN f ON f.c = q.c AND f.Result IS NOT DISTINCT FROM q.Result "
+    "GROUP BY q.Result, q.c, n, q1, median, q3)")
+
+BOX_STATS_BY_RESULT_SQL = (
+    f"{_BOX_SQL} SELECT w.Result, w.c AS column_name, n::BIGINT AS n, q1, median, q3, "
+    "whisker_lo, whisker_hi, "
+    "(count(*) FILTER (WHERE x < whisker_lo OR x > whisker_hi))::BIGINT AS n_outliers "
+    "FROM w JOIN f ON f.c = w.c AND f.Result IS NOT DISTINCT FROM w.Result "
+    "GROUP BY w.Result, w.c, n, q1, median, q3, whisker_lo, whisker_hi")
+
+BOX_OUTLIERS_BY_RESULT_SQL = (
+    f"{_BOX_SQL} SELECT f.Result, f.c AS column_name, position_id, x AS value "
+    "FROM w JOIN f ON f.c = w.c AND f.Result IS NOT DISTINCT FROM w.Result "
+    "WHERE x < whisker_lo OR x > whisker_hi")

@@ -291,3 +291,157 @@ def opening_rating_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 RATING_START = 1500.0
 RATING_K = 20.0
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above.
+_WHITE_POINTS_SQL = ("CASE result WHEN '1-0' THEN 1.0 WHEN '0-1' THEN 0.0 "
+                     "WHEN '1/2-1/2' THEN 0.5 END")
+_FINISHED_SQL = "result IN ('1-0', '0-1', '1/2-1/2')"
+_SIDES_SQL = (
+    f"(SELECT game_id, result, tournament_id, played_at, white_id AS player_id, "
+    f"black_id AS opponent_id, true AS is_white, {_WHITE_POINTS_SQL} AS points, "
+    f"white_elo AS player_elo, black_elo AS opponent_elo FROM games "
+    f"UNION ALL SELECT game_id, result, tournament_id, played_at, black_id, white_id, false, "
+    f"1.0 - {_WHITE_POINTS_SQL}, black_elo, white_elo FROM games)")
+
+PLAYER_RECORDS_SQL = (
+    f"WITH s AS (SELECT * FROM {_SIDES_SQL} WHERE {_FINISHED_SQL}), "
+    "r AS (SELECT player_id, count(*)::BIGINT AS games, "
+    "count(*) FILTER (WHERE points = 1)::BIGINT AS wins, "
+    "count(*) FILTER (WHERE points = 0.5)::BIGINT AS draws, "
+    "count(*) FILTER (WHERE points = 0)::BIGINT AS losses, sum(points)::DOUBLE AS points, "
+    "count(*) FILTER (WHERE is_white)::BIGINT AS as_white FROM s GROUP BY player_id) "
+    "SELECT r.player_id, p.handle, games, wins, draws, losses, points, points / games "
+    "AS score_rate, as_white FROM r LEFT JOIN players p USING (player_id)")
+
+HEAD_TO_HEAD_SQL = (
+    f"SELECT least(white_id, black_id) AS player_a, greatest(white_id, black_id) AS player_b, "
+    f"count(*)::BIGINT AS games, sum(CASE WHEN white_id < black_id THEN {_WHITE_POINTS_SQL} "
+    f"ELSE 1 - {_WHITE_POINTS_SQL} END)::DOUBLE AS a_points, "
+    f"sum(CASE WHEN white_id < black_id THEN 1 - {_WHITE_POINTS_SQL} "
+    f"ELSE {_WHITE_POINTS_SQL} END)::DOUBLE AS b_points, max(played_at) AS last_played "
+    f"FROM games WHERE {_FINISHED_SQL} GROUP BY ALL")
+
+OPENING_STATS_SQL = (
+    f"SELECT eco, count(*)::BIGINT AS games, avg((result = '1-0')::INT) AS white_win_rate, "
+    f"avg((result = '1/2-1/2')::INT) AS draw_rate, avg(n_plies) AS avg_plies FROM games "
+    f"WHERE {_FINISHED_SQL} GROUP BY eco")
+
+RATING_GAP_CALIBRATION_SQL = (
+    f"SELECT (floor((white_elo - black_elo) / 100) * 100)::INT AS bucket, "
+    f"count(*)::BIGINT AS games, avg({_WHITE_POINTS_SQL}) AS actual, "
+    f"avg(1 / (1 + pow(10, -(white_elo - black_elo) / 400))) AS expected_mean, "
+    f"avg((result = '1/2-1/2')::INT) AS draw_rate FROM games WHERE {_FINISHED_SQL} "
+    f"AND white_elo IS NOT NULL AND black_elo IS NOT NULL GROUP BY 1")
+
+TOURNAMENT_STANDINGS_SQL = (
+    f"WITH s AS (SELECT tournament_id, player_id, sum(points)::DOUBLE AS points, "
+    f"count(*)::BIGINT AS games FROM {_SIDES_SQL} WHERE tournament_id IS NOT NULL AND "
+    f"{_FINISHED_SQL} GROUP BY ALL) "
+    "SELECT s.tournament_id, t.name, player_id, points, games, "
+    "(rank() OVER (PARTITION BY s.tournament_id ORDER BY points DESC))::INT AS rank "
+    "FROM s LEFT JOIN tournaments t USING (tournament_id)")
+
+TOURNAMENT_SUMMARY_SQL = (
+    f"WITH g AS (SELECT tournament_id, count(*) AS n_games, min(played_at) AS first_game, "
+    f"max(played_at) AS last_game, count(*) FILTER (WHERE result IN ('1-0', '0-1')) AS dec, "
+    f"count(*) FILTER (WHERE {_FINISHED_SQL}) AS fin FROM games GROUP BY tournament_id), "
+    f"p AS (SELECT tournament_id, count(DISTINCT player_id) AS n_players FROM {_SIDES_SQL} "
+    f"GROUP BY tournament_id) "
+    "SELECT t.tournament_id, t.name, t.kind, coalesce(n_games, 0)::BIGINT AS n_games, "
+    "coalesce(n_players, 0)::BIGINT AS n_players, first_game, last_game, "
+    "CASE WHEN fin > 0 THEN dec / fin END AS decisive_share FROM tournaments t "
+    "LEFT JOIN g USING (tournament_id) LEFT JOIN p USING (tournament_id)")
+
+MONTHLY_ACTIVITY_ROLLUP_SQL = (
+    "SELECT date_trunc('month', played_at)::DATE AS month, time_control, "
+    "count(*)::BIGINT AS games, avg(n_plies) AS avg_plies FROM games "
+    "GROUP BY ROLLUP (date_trunc('month', played_at)::DATE, time_control)")
+
+COUNTRY_TOP_PLAYERS_SQL = (
+    "SELECT * FROM (SELECT upper(trim(country)) AS country, (row_number() OVER "
+    "(PARTITION BY upper(trim(country)) ORDER BY rating DESC, player_id))::INT AS pos, "
+    "player_id, handle, rating FROM players WHERE rating IS NOT NULL AND country IS NOT NULL "
+    "AND NOT is_bot) WHERE pos <= 10")
+
+DUPLICATE_HANDLES_SQL = (
+    "WITH p AS (SELECT player_id, lower(trim(handle)) AS norm FROM players), "
+    "s AS (SELECT norm, min(player_id) AS keeper_id, count(*)::BIGINT AS n_accounts FROM p "
+    "GROUP BY norm HAVING count(*) > 1) "
+    "SELECT player_id, norm, keeper_id, n_accounts FROM p JOIN s USING (norm)")
+
+GAME_LENGTH_BY_TERMINATION_SQL = (
+    "SELECT termination, count(*)::BIGINT AS games, min(n_plies) AS min_plies, "
+    "max(n_plies) AS max_plies, quantile_cont(n_plies, 0.5) AS median_plies, "
+    "count(*) / sum(count(*)) OVER () AS share FROM games GROUP BY termination")
+
+TOURNAMENT_PERFORMANCE_SQL = (
+    f"SELECT tournament_id, player_id, count(*)::BIGINT AS games, "
+    f"count(*) FILTER (WHERE points = 1)::BIGINT AS wins, "
+    f"count(*) FILTER (WHERE points = 0.5)::BIGINT AS draws, "
+    f"count(*) FILTER (WHERE points = 0)::BIGINT AS losses, "
+    f"avg(opponent_elo) AS avg_opponent_elo, avg(opponent_elo) + 400 * "
+    f"(count(*) FILTER (WHERE points = 1) - count(*) FILTER (WHERE points = 0)) / count(*) "
+    f"AS performance FROM {_SIDES_SQL} WHERE tournament_id IS NOT NULL AND {_FINISHED_SQL} "
+    f"AND opponent_elo IS NOT NULL GROUP BY ALL")
+
+PLAYER_RETENTION_COHORTS_SQL = (
+    f"WITH p AS (SELECT player_id, date_trunc('month', created_at)::DATE AS cohort "
+    f"FROM players), sz AS (SELECT cohort, count(*) AS cohort_size FROM p GROUP BY cohort), "
+    f"a AS (SELECT DISTINCT player_id, date_trunc('month', played_at)::DATE AS month "
+    f"FROM {_SIDES_SQL}), "
+    f"j AS (SELECT cohort, datediff('month', cohort, month) AS months_since, player_id "
+    f"FROM a JOIN p USING (player_id)) "
+    "SELECT cohort, months_since::INT AS months_since, count(*)::BIGINT AS n_active, "
+    "cohort_size::BIGINT AS cohort_size, count(*) / cohort_size AS share FROM j "
+    "JOIN sz USING (cohort) WHERE months_since >= 0 GROUP BY cohort, months_since, cohort_size")
+
+PLAYER_SESSIONS_SQL = (
+    f"WITH s AS (SELECT player_id, game_id, played_at, points, "
+    f"lag(played_at) OVER (PARTITION BY player_id ORDER BY played_at, game_id) AS prev "
+    f"FROM {_SIDES_SQL}), "
+    "n AS (SELECT *, sum(CASE WHEN prev IS NULL OR played_at - prev > INTERVAL 30 MINUTE "
+    "THEN 1 ELSE 0 END) OVER (PARTITION BY player_id ORDER BY played_at, game_id "
+    "ROWS UNBOUNDED PRECEDING) AS session_no FROM s) "
+    "SELECT player_id, session_no::INT AS session_no, min(played_at) AS session_start, "
+    "max(played_at) AS session_end, count(*)::BIGINT AS games, "
+    "sum(coalesce(points, 0))::DOUBLE AS points FROM n GROUP BY player_id, session_no")
+
+WIN_STREAKS_SQL = (
+    f"WITH s AS (SELECT player_id, game_id, played_at, points, sum(CASE WHEN points < 1 "
+    f"THEN 1 ELSE 0 END) OVER (PARTITION BY player_id ORDER BY played_at, game_id "
+    f"ROWS UNBOUNDED PRECEDING) AS brk FROM {_SIDES_SQL} WHERE {_FINISHED_SQL}), "
+    "r AS (SELECT player_id, brk, count(*) AS len, max(played_at) AS end_at FROM s "
+    "WHERE points = 1 GROUP BY player_id, brk), "
+    "b AS (SELECT player_id, len, end_at, row_number() OVER (PARTITION BY player_id "
+    "ORDER BY len DESC, end_at) AS k FROM r) "
+    "SELECT p.player_id, coalesce(len, 0)::INT AS longest_streak, end_at AS streak_end "
+    "FROM (SELECT DISTINCT player_id FROM s) p LEFT JOIN b ON b.player_id = p.player_id "
+    "AND k = 1")
+
+ROLLING_PLAYER_FORM_SQL = (
+    f"SELECT player_id, game_id, played_at, (count(*) OVER w)::INT AS n_in_window, "
+    f"sum(points) OVER w / count(*) OVER w AS form FROM {_SIDES_SQL} WHERE {_FINISHED_SQL} "
+    f"WINDOW w AS (PARTITION BY player_id ORDER BY played_at, game_id "
+    f"ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)")
+
+SPEED_CLASS_SUMMARY_SQL = (
+    "WITH g AS (SELECT *, CASE WHEN NOT regexp_full_match(coalesce(trim(time_control), ''), "
+    "'[0-9]+\\+[0-9]+') THEN 'unknown' ELSE (SELECT CASE WHEN e < 30 THEN 'ultrabullet' "
+    "WHEN e < 180 THEN 'bullet' WHEN e < 480 THEN 'blitz' WHEN e < 1500 THEN 'rapid' "
+    "ELSE 'classical' END FROM (SELECT split_part(trim(time_control), '+', 1)::DOUBLE + "
+    "40 * split_part(trim(time_control), '+', 2)::DOUBLE AS e)) END AS speed FROM games) "
+    f"SELECT speed, count(*)::BIGINT AS games, count(*) FILTER (WHERE {_FINISHED_SQL})::BIGINT "
+    f"AS finished, (count(*) FILTER (WHERE result = '1-0'))::DOUBLE / nullif(count(*) "
+    f"FILTER (WHERE {_FINISHED_SQL}), 0) AS white_win_rate, (count(*) FILTER (WHERE "
+    f"result = '1/2-1/2'))::DOUBLE / nullif(count(*) FILTER (WHERE {_FINISHED_SQL}), 0) "
+    f"AS draw_rate, avg(n_plies) AS avg_plies FROM g GROUP BY speed")
+
+OPENING_RATING_CUBE_SQL = (
+    f"WITH g AS (SELECT CASE WHEN eco IS NULL OR eco = '' THEN 'unknown' ELSE eco[1] END "
+    f"AS family, (floor(white_elo / 200) * 200)::INT AS band, {_WHITE_POINTS_SQL} AS score "
+    f"FROM games WHERE {_FINISHED_SQL} AND white_elo IS NOT NULL) "
+    "SELECT CASE grouping(family, band) WHEN 0 THEN 'family_band' WHEN 1 THEN 'family' "
+    "WHEN 2 THEN 'band' ELSE 'all' END AS level, family, band, count(*)::BIGINT AS games, "
+    "avg(score) AS white_score FROM g GROUP BY CUBE (family, band)")
+

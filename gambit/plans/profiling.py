@@ -166,3 +166,81 @@ def sample_per_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = distinct_positions(positions(spark, tables_dir).select("position_id", TARGET))
     df = df.where(F.col(TARGET).isin(0.0, 0.5, 1.0))
     return sampling.stratified_sample(df, TARGET, 1000, 1234)
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above.
+EVAL_AS_DOUBLE_SQL = ("TRY_CAST(CASE WHEN regexp_full_match(trim(Eval), '[+-]?[0-9]+(\\.[0-9]+)?') "
+                      "THEN trim(Eval) END AS DOUBLE)")
+DISTINCT_POSITIONS_SQL = ("(SELECT * FROM positions "
+                          "QUALIFY row_number() OVER (PARTITION BY position_id) = 1)")
+_DOUBLES_SQL = (f"SELECT Ply::DOUBLE AS Ply, GamePly::DOUBLE AS GamePly, "
+                f"HasCastled::DOUBLE AS HasCastled, {EVAL_AS_DOUBLE_SQL} AS Eval, Result, "
+                f"engine_depth::DOUBLE AS engine_depth FROM positions")
+
+ROW_COUNT_SQL = ("SELECT count(*)::BIGINT AS n_rows, count(DISTINCT position_id)::BIGINT "
+                 "AS n_positions FROM positions")
+
+POSITION_SUMMARY_SQL = f"WITH d AS ({_DOUBLES_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c})::BIGINT AS n, avg({c}) AS mean, "
+    f"stddev_samp({c}) AS stddev, min({c}) AS min, max({c}) AS max FROM d"
+    for c in SUMMARY_COLUMNS)
+
+POSITION_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL)::BIGINT AS n_null "
+    f"FROM positions"
+    for c in ["position_id", "game_id", "tournament_id", "Ply", "GamePly", "HasCastled", "Eval",
+              "Result", "fen", "side_to_move", "engine_depth", "analysed_at"])
+
+FEATURE_CORRELATIONS_SQL = f"WITH d AS ({_DOUBLES_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{a}' AS column1, '{b}' AS column2, "
+    f"CASE WHEN isnan(corr({a}, {b})) THEN NULL ELSE corr({a}, {b}) END AS correlation FROM d"
+    for a in FEATURES for b in FEATURES if a != b)
+
+RESULT_LABEL_AUDIT_SQL = ("SELECT Result, CASE WHEN Result = 0.0 THEN 0 WHEN Result = 0.5 THEN 1 "
+                          "WHEN Result = 1.0 THEN 2 END::INT AS label, count(*)::BIGINT AS n "
+                          "FROM positions GROUP BY Result")
+
+RESULT_COUNTS_SQL = (f"SELECT Result, count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER () "
+                     f"AS share FROM {DISTINCT_POSITIONS_SQL} GROUP BY Result")
+
+POSITIONS_AS_DOUBLE_SQL = (f"SELECT position_id, Ply::DOUBLE AS Ply, GamePly::DOUBLE AS GamePly, "
+                           f"HasCastled::DOUBLE AS HasCastled, {EVAL_AS_DOUBLE_SQL} AS Eval, "
+                           f"Result FROM positions")
+
+POSITIONS_LABELLED_SQL = ("SELECT position_id, Result, CASE WHEN Result = 0.0 THEN 0 "
+                          "WHEN Result = 0.5 THEN 1 WHEN Result = 1.0 THEN 2 END::INT AS label "
+                          "FROM positions")
+
+POSITIONS_FILLED_SQL = (
+    "SELECT position_id, coalesce(game_id, 0) AS game_id, "
+    "coalesce(tournament_id, 0) AS tournament_id, coalesce(Ply, 0) AS Ply, "
+    "coalesce(GamePly, 0) AS GamePly, coalesce(HasCastled, 0) AS HasCastled, Eval, "
+    "CASE WHEN Result IS NULL OR isnan(Result) THEN 0.0 ELSE Result END AS Result, fen, "
+    "side_to_move, coalesce(engine_depth, 0) AS engine_depth, analysed_at FROM positions")
+
+POSITION_FEATURE_LISTS_SQL = (
+    f"SELECT position_id, [coalesce(Ply::DOUBLE, 0), coalesce(GamePly::DOUBLE, 0), "
+    f"coalesce(HasCastled::DOUBLE, 0), coalesce({EVAL_AS_DOUBLE_SQL}, 0)] AS features "
+    f"FROM {DISTINCT_POSITIONS_SQL}")
+
+CLEAN_POSITIONS_SQL = (
+    f"SELECT position_id, game_id, coalesce(Ply::DOUBLE, 0) AS Ply, "
+    f"coalesce(GamePly::DOUBLE, 0) AS GamePly, coalesce(HasCastled::DOUBLE, 0) AS HasCastled, "
+    f"coalesce({EVAL_AS_DOUBLE_SQL}, 0) AS Eval, Result, (Result * 2)::INT AS label "
+    f"FROM {DISTINCT_POSITIONS_SQL} WHERE Result IN (0.0, 0.5, 1.0)")
+
+SPLIT_BY_POSITION_SQL = (
+    f"SELECT position_id, CASE WHEN substr(md5('1234:' || position_id::VARCHAR), 1, 8) "
+    f"< 'cccccccc' THEN 'train' ELSE 'test' END AS side FROM {DISTINCT_POSITIONS_SQL}")
+
+SPLIT_BY_GAME_SQL = (
+    f"SELECT position_id, game_id, CASE WHEN game_id IS NOT NULL AND "
+    f"substr(md5('1234:' || game_id::VARCHAR), 1, 8) < 'cccccccc' THEN 'train' ELSE 'test' END "
+    f"AS side FROM {DISTINCT_POSITIONS_SQL}")
+
+PROFILE_POSITIONS_SQL = (
+    f"WITH d AS ({_DOUBLES_SQL}) " + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count({c})::BIGINT AS n, avg({c}) AS mean, "
+        f"stddev_samp({c}) AS stddev, min({c}) AS min, max({c}) AS max, "
+        f"(count(*) - count({c}))::BIGINT AS n_missing, count(*)::BIGINT AS n_after_fill, "
+        f"avg(coalesce({c}, 0)) AS mean_after_fill FROM d" for c in PROFILE_COLUMNS))
