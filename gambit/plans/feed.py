@@ -159,3 +159,64 @@ def referential_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above.
+_EVAL_SQL = ("TRY_CAST(CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?') "
+             "THEN trim({c}) END AS DOUBLE)")
+_UNIQUE_MESSAGES_SQL = ("(SELECT * FROM eval_updates "
+                        "QUALIFY row_number() OVER (PARTITION BY update_id) = 1)")
+_WINNERS_SQL = (
+    f"(SELECT *, count(*) OVER (PARTITION BY position_id) AS n_messages FROM "
+    f"{_UNIQUE_MESSAGES_SQL} QUALIFY row_number() OVER (PARTITION BY position_id "
+    f"ORDER BY event_time DESC, update_id DESC) = 1)")
+_DISTINCT_POSITIONS_SQL = ("(SELECT * FROM positions "
+                           "QUALIFY row_number() OVER (PARTITION BY position_id) = 1)")
+
+MERGE_EVAL_UPDATES_SQL = (
+    f"SELECT p.position_id, p.game_id, CASE WHEN w.op = 'upsert' THEN w.Eval ELSE p.Eval END "
+    f"AS Eval, CASE WHEN w.op = 'upsert' THEN w.depth ELSE p.engine_depth END AS engine_depth, "
+    f"CASE WHEN w.op = 'upsert' THEN w.event_time ELSE p.analysed_at END AS analysed_at, "
+    f"p.Result, coalesce(w.op = 'upsert', false) AS updated FROM {_DISTINCT_POSITIONS_SQL} p "
+    f"LEFT JOIN {_WINNERS_SQL} w USING (position_id) WHERE w.op IS NULL OR w.op <> 'delete'")
+
+LATEST_EVALS_SQL = (
+    f"SELECT position_id, op, Eval, depth, engine, event_time, n_messages::BIGINT AS n_messages "
+    f"FROM {_WINNERS_SQL}")
+
+EVAL_REVISION_DRIFT_SQL = (
+    f"SELECT w.engine, count(*)::BIGINT AS n_compared, avg(abs(new - old)) AS mean_abs_change, "
+    f"(count(*) FILTER (WHERE (new > 0 AND old < 0) OR (new < 0 AND old > 0)))::BIGINT "
+    f"AS n_sign_flips FROM (SELECT engine, position_id, {_EVAL_SQL.format(c='Eval')} AS new "
+    f"FROM {_WINNERS_SQL} WHERE op = 'upsert') w JOIN (SELECT position_id, "
+    f"{_EVAL_SQL.format(c='Eval')} AS old FROM {_DISTINCT_POSITIONS_SQL}) p USING (position_id) "
+    f"WHERE new IS NOT NULL AND old IS NOT NULL GROUP BY w.engine")
+
+PV_FIRST_MOVE_STATS_SQL = (
+    f"SELECT engine, pv[1] AS first_move, count(*)::BIGINT AS n, avg(depth) AS avg_depth, "
+    f"count(DISTINCT position_id)::BIGINT AS n_positions FROM {_UNIQUE_MESSAGES_SQL} "
+    f"WHERE pv IS NOT NULL AND len(pv) > 0 GROUP BY engine, pv[1]")
+
+RESENT_MESSAGES_SQL = (
+    "SELECT update_id, count(*)::BIGINT AS copies, min(received_at) AS first_received, "
+    "max(received_at) AS last_received, count(DISTINCT (update_id, position_id, op, engine, "
+    "depth, Eval, pv, event_time, received_at)) = 1 AS identical FROM eval_updates "
+    "GROUP BY update_id HAVING count(*) > 1")
+
+REFERENTIAL_AUDIT_SQL = (
+    "SELECT 'game_white_player' AS \"check\", count(*)::BIGINT AS n_checked, "
+    "(count(*) FILTER (WHERE white_id NOT IN (SELECT player_id FROM players "
+    "WHERE player_id IS NOT NULL)))::BIGINT AS n_missing FROM games UNION ALL "
+    "SELECT 'game_black_player', count(*), count(*) FILTER (WHERE black_id NOT IN "
+    "(SELECT player_id FROM players WHERE player_id IS NOT NULL)) FROM games UNION ALL "
+    "SELECT 'game_tournament', count(*), count(*) FILTER (WHERE tournament_id NOT IN "
+    "(SELECT tournament_id FROM tournaments WHERE tournament_id IS NOT NULL)) FROM games "
+    "WHERE tournament_id IS NOT NULL UNION ALL "
+    f"SELECT 'position_game', count(*), count(*) FILTER (WHERE game_id NOT IN "
+    f"(SELECT game_id FROM games WHERE game_id IS NOT NULL)) FROM {_DISTINCT_POSITIONS_SQL} "
+    f"WHERE game_id IS NOT NULL UNION ALL "
+    f"SELECT 'position_null_game', count(*), count(*) FILTER (WHERE game_id IS NULL) "
+    f"FROM {_DISTINCT_POSITIONS_SQL} UNION ALL "
+    f"SELECT 'update_position', count(*), count(*) FILTER (WHERE position_id NOT IN "
+    f"(SELECT position_id FROM positions WHERE position_id IS NOT NULL)) "
+    f"FROM {_UNIQUE_MESSAGES_SQL}")

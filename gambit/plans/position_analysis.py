@@ -205,3 +205,109 @@ def label_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = p.groupBy(month_start("analysed_at").alias("month"),
                     encode_label(TARGET).alias("label")).agg(F.count(F.lit(1)).alias("n"))
     return per.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("month")))
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above.
+_EVAL_SQL = ("TRY_CAST(CASE WHEN regexp_full_match(trim(Eval), '[+-]?[0-9]+(\\.[0-9]+)?') "
+             "THEN trim(Eval) END AS DOUBLE)")
+_DISTINCT_SQL = ("(SELECT * FROM positions "
+                 "QUALIFY row_number() OVER (PARTITION BY position_id) = 1)")
+_VALID_SQL = "Result IN (0.0, 0.5, 1.0)"
+
+EVAL_OUTCOME_CURVE_SQL = (
+    f"SELECT least(greatest(floor({_EVAL_SQL} / 50) * 50, -1000), 1000)::INT AS bucket, "
+    f"count(*)::BIGINT AS n, avg(Result) AS mean_result, avg((Result = 0.5)::INT) AS draw_share "
+    f"FROM {_DISTINCT_SQL} WHERE {_EVAL_SQL} IS NOT NULL AND {_VALID_SQL} GROUP BY 1")
+
+EVAL_PARSE_AUDIT_SQL = (
+    f"SELECT CASE WHEN Eval IS NULL THEN 'null' WHEN trim(Eval) = '' THEN 'empty' "
+    f"WHEN regexp_full_match(trim(Eval), '[+-]?[0-9]+(\\.[0-9]+)?') THEN 'number' "
+    f"WHEN regexp_full_match(trim(Eval), '#-?[0-9]+') THEN 'mate' ELSE 'junk' END AS form, "
+    f"count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER () AS share FROM {_DISTINCT_SQL} "
+    f"GROUP BY 1")
+
+MATE_POSITIONS_SQL = (
+    f"SELECT position_id, game_id, Ply, substr(trim(Eval), 2)::INT AS mate_in, Result "
+    f"FROM {_DISTINCT_SQL} WHERE regexp_full_match(trim(Eval), '#-?[0-9]+')")
+
+EVAL_BY_PLY_CURVE_SQL = (
+    f"SELECT Result, (floor((Ply - 1) / 10) * 10 + 1)::INT AS bucket, count(*)::BIGINT AS n, "
+    f"avg({_EVAL_SQL}) AS mean_eval, stddev_samp({_EVAL_SQL}) AS stddev_eval "
+    f"FROM {_DISTINCT_SQL} WHERE Ply IS NOT NULL AND {_EVAL_SQL} IS NOT NULL AND {_VALID_SQL} "
+    f"GROUP BY 1, 2")
+
+CASTLING_OUTCOMES_SQL = (
+    f"SELECT HasCastled, count(*)::BIGINT AS n, avg((Result = 1.0)::INT) AS white_win_share, "
+    f"avg((Result = 0.5)::INT) AS draw_share, avg(Result) AS mean_result "
+    f"FROM {_DISTINCT_SQL} WHERE {_VALID_SQL} GROUP BY HasCastled")
+
+GAME_LENGTH_CONSISTENCY_SQL = (
+    f"SELECT * FROM (SELECT p.position_id, p.game_id, CASE WHEN g.game_id IS NULL THEN 'no_game' "
+    f"WHEN p.GamePly IS NOT NULL AND p.GamePly <> g.n_plies THEN 'length_mismatch' "
+    f"WHEN p.Ply > g.n_plies THEN 'ply_beyond_end' END AS issue, p.GamePly, g.n_plies "
+    f"FROM {_DISTINCT_SQL} p LEFT JOIN games g ON p.game_id = g.game_id) "
+    f"WHERE issue IS NOT NULL")
+
+EVAL_SWINGS_SQL = (
+    f"SELECT game_id, position_id, Ply, prev_eval, eval, eval - prev_eval AS swing FROM "
+    f"(SELECT game_id, position_id, Ply, {_EVAL_SQL} AS eval, lag({_EVAL_SQL}) OVER "
+    f"(PARTITION BY game_id ORDER BY Ply, position_id) AS prev_eval FROM {_DISTINCT_SQL} "
+    f"WHERE game_id IS NOT NULL AND Ply IS NOT NULL AND {_EVAL_SQL} IS NOT NULL) "
+    f"WHERE abs(eval - prev_eval) >= 300")
+
+LATE_ANALYSIS_SQL = (
+    f"SELECT date_trunc('month', g.played_at)::DATE AS month, count(*)::BIGINT AS n_positions, "
+    f"count(*) FILTER (WHERE epoch_us(p.analysed_at) - epoch_us(g.played_at) > "
+    f"30 * 86400000000)::BIGINT AS n_late, max(floor((epoch_us(p.analysed_at) - "
+    f"epoch_us(g.played_at)) / 86400000000))::INT AS max_delay_days "
+    f"FROM {_DISTINCT_SQL} p JOIN games g USING (game_id) GROUP BY 1")
+
+DUPLICATE_POSITIONS_SQL = (
+    "SELECT position_id, count(*)::BIGINT AS copies, count(DISTINCT "
+    "(position_id, game_id, tournament_id, Ply, GamePly, HasCastled, Eval, Result, fen, "
+    "side_to_move, engine_depth, analysed_at)) = 1 AS identical FROM positions "
+    "GROUP BY position_id HAVING count(*) > 1")
+
+GAME_EVAL_SUMMARY_SQL = (
+    f"WITH p AS (SELECT game_id, Ply, position_id, {_EVAL_SQL} AS e FROM {_DISTINCT_SQL}), "
+    "a AS (SELECT game_id, count(*) AS n_positions, count(e) AS n_scored, avg(e) AS mean_eval "
+    "FROM p GROUP BY game_id), "
+    "l AS (SELECT game_id, e AS final_eval, row_number() OVER (PARTITION BY game_id "
+    "ORDER BY Ply DESC, position_id DESC) AS k FROM p WHERE e IS NOT NULL) "
+    "SELECT g.game_id, coalesce(n_positions, 0)::BIGINT AS n_positions, "
+    "coalesce(n_scored, 0)::BIGINT AS n_scored, mean_eval, final_eval, g.result "
+    "FROM games g LEFT JOIN a USING (game_id) LEFT JOIN l ON l.game_id = g.game_id AND k = 1")
+
+POSITIONS_PER_TOURNAMENT_SQL = (
+    "SELECT p.tournament_id, t.name, p.n, p.share FROM (SELECT tournament_id, "
+    "count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER () AS share FROM positions "
+    "GROUP BY tournament_id) p LEFT JOIN tournaments t USING (tournament_id)")
+
+
+def _piece_count_sql(letter: str) -> str:
+    return f"(length(b) - length(replace(b, '{letter}', '')))"
+
+
+FEN_MATERIAL_SQL = (
+    "WITH d AS (SELECT position_id, split_part(fen, ' ', 1) AS b FROM "
+    f"{_DISTINCT_SQL} WHERE fen IS NOT NULL) SELECT position_id, ("
+    + " + ".join(f"{v} * {_piece_count_sql(k)}" for k, v in PIECE_VALUES.items())
+    + ")::INT AS white_material, ("
+    + " + ".join(f"{v} * {_piece_count_sql(k.lower())}" for k, v in PIECE_VALUES.items())
+    + ")::INT AS black_material, ("
+    + " + ".join(f"{v} * ({_piece_count_sql(k)} - {_piece_count_sql(k.lower())})"
+                 for k, v in PIECE_VALUES.items())
+    + ")::INT AS balance, ("
+    + " + ".join(f"{_piece_count_sql(k)} + {_piece_count_sql(k.lower())}" for k in PIECE_VALUES)
+    + ")::INT AS n_pieces FROM d")
+
+FREQUENT_FENS_SQL = (
+    f"SELECT (row_number() OVER (ORDER BY n DESC, fen))::INT AS rank, fen, n, n_games FROM "
+    f"(SELECT fen, count(*)::BIGINT AS n, count(DISTINCT game_id)::BIGINT AS n_games "
+    f"FROM {_DISTINCT_SQL} WHERE fen IS NOT NULL GROUP BY fen) ORDER BY n DESC, fen LIMIT 20")
+
+LABEL_DRIFT_BY_MONTH_SQL = (
+    f"SELECT date_trunc('month', analysed_at)::DATE AS month, (Result * 2)::INT AS label, "
+    f"count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER (PARTITION BY "
+    f"date_trunc('month', analysed_at)::DATE) AS share FROM {_DISTINCT_SQL} "
+    f"WHERE {_VALID_SQL} GROUP BY 1, 2")

@@ -84,3 +84,52 @@ def rule_model_comparison(spark: SparkSession, tables_dir: str,
     scores = spark.read.parquet(f"{out}/table")
     write_csv(scores, f"{out}/csv")
     return scores
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above.
+_EVAL_SQL = ("TRY_CAST(CASE WHEN regexp_full_match(trim(Eval), '[+-]?[0-9]+(\\.[0-9]+)?') "
+             "THEN trim(Eval) END AS DOUBLE)")
+
+
+def _scored_sql(thresholds: dict[str, float]) -> str:
+    rules = " UNION ALL ".join(
+        f"SELECT '{name}' AS model, label, CASE WHEN e < -{t} THEN 0 WHEN e > {t} THEN 2 "
+        f"ELSE 1 END AS prediction FROM b" for name, t in thresholds.items())
+    return (
+        f"WITH b AS (SELECT (Result * 2)::INT AS label, {_EVAL_SQL} AS e FROM (SELECT * FROM "
+        f"positions QUALIFY row_number() OVER (PARTITION BY position_id) = 1) "
+        f"WHERE Result IN (0.0, 0.5, 1.0) AND {_EVAL_SQL} IS NOT NULL), s AS ({rules}), "
+        f"c AS (SELECT model, label, prediction, count(*) AS n FROM s GROUP BY ALL), "
+        f"cls AS (SELECT model, label AS k FROM c UNION SELECT model, prediction FROM c), "
+        f"t AS (SELECT cls.model, k, coalesce(sum(n) FILTER (WHERE label = k), 0) AS actual, "
+        f"coalesce(sum(n) FILTER (WHERE prediction = k), 0) AS predicted, "
+        f"coalesce(sum(n) FILTER (WHERE label = k AND prediction = k), 0) AS tp "
+        f"FROM cls JOIN c USING (model) GROUP BY cls.model, k), "
+        f"m AS (SELECT model, sum(tp) / sum(actual) AS accuracy, "
+        f"sum(actual / (SELECT sum(n) FROM c WHERE c.model = t.model) * CASE WHEN predicted = 0 "
+        f"THEN 0 ELSE tp / predicted END) AS weighted_precision, "
+        f"sum(actual / (SELECT sum(n) FROM c WHERE c.model = t.model) * CASE WHEN actual = 0 "
+        f"THEN 0 ELSE tp / actual END) AS weighted_recall, "
+        f"sum(actual / (SELECT sum(n) FROM c WHERE c.model = t.model) * CASE WHEN actual + "
+        f"predicted = 0 THEN 0 ELSE 2 * tp / (actual + predicted) END) AS weighted_f1 "
+        f"FROM t GROUP BY model)")
+
+
+def _one_metric_sql(metric: str) -> str:
+    return (f"{_scored_sql({'rule_25': 25})} SELECT '{metric}' AS metric, "
+            f"{metric}::DOUBLE AS value FROM m")
+
+
+RULE_ACCURACY_SQL = _one_metric_sql("accuracy")
+RULE_WEIGHTED_PRECISION_SQL = _one_metric_sql("weighted_precision")
+RULE_WEIGHTED_RECALL_SQL = _one_metric_sql("weighted_recall")
+RULE_WEIGHTED_F1_SQL = _one_metric_sql("weighted_f1")
+
+RULE_MODEL_COMPARISON_SQL = (
+    f"{_scored_sql(RULE_THRESHOLDS)} SELECT model, metric, value::DOUBLE AS value FROM m "
+    f"UNPIVOT (value FOR metric IN (accuracy, weighted_precision, weighted_recall, weighted_f1))")
+
+RULE_CONFUSION_MATRIX_SQL = (
+    f"{_scored_sql({'rule_25': 25})} SELECT a.k AS label, p.k AS prediction, "
+    f"coalesce(c.n, 0)::BIGINT AS n FROM cls a JOIN cls p USING (model) LEFT JOIN c "
+    f"ON c.label = a.k AND c.prediction = p.k")
