@@ -14,27 +14,30 @@ from gambit.sources.tables import games
 
 MOVE_NUMBER = r"^[0-9]+\.+$"
 RESULT_TOKENS = ["1-0", "0-1", "1/2-1/2", "*"]
+# A result token standing alone at the very end of the text.
+FINAL_RESULT = r"(^|\s+)(1-0|0-1|1/2-1/2|\*)$"
 
 
 def half_moves(moves: Column) -> Column:
-    """The half-move tokens of a move text, in order.
+    """The half-moves of a move text, in order.
 
-    The text is split on runs of white space; move numbers ('12.', '12...')
-    and a final result token are dropped.
+    The text is trimmed, a final result token ('1-0', '0-1', '1/2-1/2', '*')
+    is cut off, the rest is split on runs of white space, and move numbers
+    ('12.', '12...') are dropped. Each step reads the row once.
     """
-    tokens = F.split(F.trim(moves, F.lit(WHITE_SPACE)), r"\s+")
-    tokens = F.filter(tokens, lambda t: t != F.lit(""))
-    n = F.size(tokens)
-    result_tokens = F.array(*[F.lit(t) for t in RESULT_TOKENS])
-    return F.filter(
-        tokens,
-        lambda t, i: ~F.regexp_like(t, F.lit(MOVE_NUMBER))
-        & ~((i == n - 1) & F.array_contains(result_tokens, t)))
+    text = F.trim(moves, F.lit(WHITE_SPACE))
+    text = F.regexp_replace(text, FINAL_RESULT, "")
+    parts = F.split(text, r"\s+")
+    return F.filter(parts, lambda t: (t != F.lit("")) & ~F.regexp_like(t, F.lit(MOVE_NUMBER)))
+
+
+def _with_half_moves(g: DataFrame, *keep: str) -> DataFrame:
+    return g.select("game_id", *keep, half_moves(F.col("moves")).alias("hm"))
 
 
 def parse_game_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per half-move: ``game_id, ply, side, san``."""
-    g = games(spark, tables_dir).select("game_id", half_moves(F.col("moves")).alias("hm"))
+    g = _with_half_moves(games(spark, tables_dir))
     out = g.select("game_id", F.posexplode("hm").alias("i", "san"))
     ply = (F.col("i") + 1).cast("int")
     return out.select("game_id", ply.alias("ply"),
@@ -53,8 +56,8 @@ def move_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def moves_length_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games whose written half-moves differ in number from their recorded length."""
-    g = games(spark, tables_dir).select(
-        "game_id", "n_plies", F.size(half_moves(F.col("moves"))).cast("int").alias("n_written"))
+    g = _with_half_moves(games(spark, tables_dir), "n_plies").select(
+        "game_id", "n_plies", F.size("hm").cast("int").alias("n_written"))
     return g.where(~F.col("n_written").eqNullSafe(F.col("n_plies")))
 
 

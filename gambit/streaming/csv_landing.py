@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.plans.outcome_models import path_exists
-from gambit.session import output_dir
+from gambit.session import input_tag, output_dir
+from gambit.sources.tables import table_path
 from gambit.sources import landed_csv
 from gambit.streaming.common import read_stream, run_available
 
@@ -44,7 +45,8 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out: str)
 def stream_landed_csv(spark: SparkSession, tables_dir: str, out: str | None = None,
                       files_per_batch: int | None = 1) -> DataFrame:
     """Run the landed lines through the stream until caught up; returns all parsed rows."""
-    out = out or output_dir(spark, "stream_csv_landing")
+    out = out or output_dir(spark, "stream_csv_landing",
+                              input_tag(table_path(tables_dir, "csv_lines")))
     lines = read_stream(spark, tables_dir, "csv_lines", files_per_batch)
     run_available(lines.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, out))
                   .option("checkpointLocation", f"{out}/_checkpoint"))

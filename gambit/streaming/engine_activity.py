@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from gambit.functions.chess import as_instant, as_wall_clock, epoch_micros
 from gambit.plans.outcome_models import path_exists
-from gambit.session import output_dir
+from gambit.session import input_tag, output_dir
+from gambit.sources.tables import table_path
 from gambit.streaming.common import read_stream, run_available
 
 LATE_AFTER = "6 hours"
@@ -44,7 +45,8 @@ def windowed_counts(feed: DataFrame) -> DataFrame:
 def stream_engine_activity(spark: SparkSession, tables_dir: str, out: str | None = None,
                            files_per_batch: int | None = 1) -> DataFrame:
     """Run the feed through the stream until caught up; returns all windows."""
-    out = out or output_dir(spark, "engine_activity_stream")
+    out = out or output_dir(spark, "engine_activity_stream",
+                              input_tag(table_path(tables_dir, "eval_updates")))
     feed = read_stream(spark, tables_dir, "eval_updates", files_per_batch)
     late = feed.where(~on_time(feed))
     run_available(late.writeStream.format("parquet").option("path", f"{out}/late")
@@ -80,3 +82,12 @@ def all_windows(spark: SparkSession, out: str) -> DataFrame:
         field("sum", 0).cast("bigint").alias("n_deletes"),
         field("max", 0).cast("int").alias("max_depth"))
     return closed.select(*OUTPUT_COLUMNS).unionByName(open_windows)
+
+
+# Reference SQL (DuckDB, tables as views) for the final result of the stream.
+ENGINE_ACTIVITY_SQL = (
+    "WITH m AS (SELECT * FROM eval_updates WHERE epoch_us(received_at) - epoch_us(event_time) "
+    "<= 21600000000 QUALIFY row_number() OVER (PARTITION BY update_id) = 1) "
+    "SELECT engine, date_trunc('hour', event_time) AS window_start, "
+    "count(*)::BIGINT AS n_analyses, (count(*) FILTER (WHERE op = 'delete'))::BIGINT "
+    "AS n_deletes, max(depth)::INT AS max_depth FROM m GROUP BY ALL")

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gambit.session import output_dir
+from gambit.session import input_tag, output_dir
+from gambit.sources.tables import table_path
 from gambit.streaming.common import read_stream, run_available, upsert_buckets
 
 STATE_COLUMNS = ["position_id", "op", "Eval", "depth", "engine", "event_time", "n_messages"]
@@ -41,7 +42,8 @@ def start_latest_evals(spark: SparkSession, feed: DataFrame, table: str, checkpo
 def stream_latest_evals(spark: SparkSession, tables_dir: str, out: str | None = None,
                         files_per_batch: int | None = 1) -> DataFrame:
     """Run the feed through the stream until caught up; returns the state table."""
-    out = out or output_dir(spark, "stream_eval_updates")
+    out = out or output_dir(spark, "stream_eval_updates",
+                              input_tag(table_path(tables_dir, "eval_updates")))
     feed = read_stream(spark, tables_dir, "eval_updates", files_per_batch)
     run_available(start_latest_evals(spark, feed, f"{out}/state", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/state").select(*STATE_COLUMNS)
