@@ -50,8 +50,10 @@ def _edges(stats: DataFrame) -> DataFrame:
 
 
 def bin_index(x: Column, lo0: Column, hi0: Column, bins: int) -> Column:
-    """Equal-width bin of x in [lo0, hi0]; the maximum falls in the last bin."""
-    return F.least(F.floor((x - lo0) * F.lit(bins) / (hi0 - lo0)), F.lit(bins - 1)).cast("int")
+    """Equal-width bin of x in [lo0, hi0]; the maximum falls in the last bin
+    and a missing value has no bin (``least`` alone would skip the null)."""
+    b = F.least(F.floor((x - lo0) * F.lit(bins) / (hi0 - lo0)), F.lit(bins - 1)).cast("int")
+    return F.when(x.isNotNull(), b)
 
 
 def column_ranges(long: DataFrame, keys: list[str]) -> DataFrame:

@@ -99,11 +99,12 @@ def pairwise_corr(df: DataFrame, cols: list[str]) -> DataFrame:
     wide = d.agg(*aggs)
     structs = []
     for i, (a, b) in enumerate(pairs):
+        raw = F.col(f"sxy{i}") / F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}"))
+        # Clamped to [-1, 1] against rounding; null when undefined.
         r = F.when(
             (F.col(f"n{i}") >= 2) & (F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0),
-            F.col(f"sxy{i}") / F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}")),
+            F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)),
         )
-        r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
         structs += [F.struct(F.lit(a).alias("column1"), F.lit(b).alias("column2"),
                              r.alias("correlation")),
                     F.struct(F.lit(b).alias("column1"), F.lit(a).alias("column2"),

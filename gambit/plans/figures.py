@@ -153,7 +153,8 @@ def _pair_grid_sql(cols: list[str], bins: int = 20) -> str:
         f"CASE WHEN min({c}) = max({c}) THEN min({c}) + 0.5 ELSE max({c}) END AS {c}_hi"
         for c in cols)
     binned = ", ".join(
-        f"least(floor(({c} - {c}_lo) * {bins} / ({c}_hi - {c}_lo)), {bins - 1})::INT AS {c}_b, "
+        f"CASE WHEN {c} IS NOT NULL THEN least(floor(({c} - {c}_lo) * {bins} / "
+        f"({c}_hi - {c}_lo)), {bins - 1}) END::INT AS {c}_b, "
         f"{c}_lo, {c}_hi" for c in cols)
     pairs = " UNION ALL ".join(
         f"SELECT '{a}' AS x_column, '{b}' AS y_column, {a}_b AS x_bin, {b}_b AS y_bin, "
