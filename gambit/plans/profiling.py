@@ -244,3 +244,26 @@ PROFILE_POSITIONS_SQL = (
         f"stddev_samp({c}) AS stddev, min({c}) AS min, max({c}) AS max, "
         f"(count(*) - count({c}))::BIGINT AS n_missing, count(*)::BIGINT AS n_after_fill, "
         f"avg(coalesce({c}, 0)) AS mean_after_fill FROM d" for c in PROFILE_COLUMNS))
+
+
+def feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The position id and the four raw feature columns (a pruned scan)."""
+    return positions(spark, tables_dir).select("position_id", *FEATURES)
+
+
+PROFILE_CSV_SCHEMA = "column_name string, n_null bigint"
+
+
+def save_profile_csv(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Save the summary, null-count and correlation tables as CSV folders with
+    a header; returns the null counts read back with an explicit schema."""
+    from gambit.sources.tables import read_csv
+
+    out = out or output_dir(spark, "profile_csv")
+    raw = positions(spark, tables_dir)
+    write_csv(profile.summary_stats(raw, SUMMARY_COLUMNS), f"{out}/summary")
+    write_csv(profile.null_counts(raw), f"{out}/null_counts")
+    write_csv(profile.pairwise_corr(raw, FEATURES), f"{out}/correlations")
+    return read_csv(spark, f"{out}/null_counts", PROFILE_CSV_SCHEMA)
+
+FEATURE_COLUMNS_SQL = "SELECT position_id, Ply, GamePly, HasCastled, Eval FROM positions"

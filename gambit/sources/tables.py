@@ -58,6 +58,12 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a DataFrame as a folder of CSV parts with a header line."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write a DataFrame as a folder of CSV parts with a header line.
+
+    White space inside values is kept (Spark's writer trims it by default),
+    so text such as ' 12' reads back unchanged.
+    """
+    (df.write.mode(mode).option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return path
