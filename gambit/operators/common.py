@@ -81,3 +81,18 @@ def rank_by_value(df: DataFrame, group: list[str], value: str, out: str = "rank"
     w = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     levels = levels.withColumn(out, (F.coalesce(F.sum("__cnt").over(w), F.lit(0)) + 1).cast("int"))
     return join_keys(df, levels.drop("__cnt"), group + [value])
+
+
+def copies_by_key(df: DataFrame, key: str, *aggs) -> DataFrame:
+    """Keys that occur in more than one row: ``key, copies, identical, aggs...``.
+
+    ``identical`` is true when all rows of the key agree in every column (null
+    equal to null). Rows are counted per key with a hash aggregate; only the
+    rows of repeated keys, a small share of the table, are then de-duplicated
+    whole to count their distinct versions.
+    """
+    per = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies"), *aggs).where(F.col("copies") > 1)
+    repeated = df.join(per.select(key), key, "left_semi")
+    versions = repeated.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("__versions"))
+    return (per.join(versions, key)
+            .withColumn("identical", F.col("__versions") == 1).drop("__versions"))

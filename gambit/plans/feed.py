@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.functions.chess import eval_number, is_number_text
+from gambit.operators.common import copies_by_key
 from gambit.session import output_dir
-from gambit.sources.tables import distinct_positions, eval_updates, games, players, positions
-from gambit.sources.tables import tournaments
+from gambit.sources.tables import (distinct_positions, eval_updates, games, one_row_per_key,
+                                   players, positions, tournaments)
 
 log = logging.getLogger(__name__)
 
@@ -24,15 +25,16 @@ WINNER_FIELDS = ["op", "Eval", "depth", "engine"]
 
 
 def unique_messages(feed: DataFrame) -> DataFrame:
-    """One row per update id; re-sent copies are whole-row copies."""
-    return feed.dropDuplicates(["update_id"])
+    """One row per update id; re-sent copies are whole-row copies. Project
+    the feed to the columns a job needs first, to keep the shuffle narrow."""
+    return one_row_per_key(feed, "update_id")
 
 
 def latest_messages(feed: DataFrame, fields: list[str] = WINNER_FIELDS) -> DataFrame:
     """Per position, the message with the latest event time (ties: larger
     update id) and the number of distinct messages: ``position_id,
     update_id, event_time, fields..., n_messages``."""
-    msgs = unique_messages(feed)
+    msgs = unique_messages(feed.select("update_id", "position_id", "event_time", *fields))
     best = F.max(F.struct("event_time", "update_id", *fields)).alias("w")
     per = msgs.groupBy("position_id").agg(best, F.count(F.lit(1)).alias("n_messages"))
     return per.select("position_id", "w.update_id", "w.event_time",
@@ -62,7 +64,7 @@ def merge_eval_updates(spark: SparkSession, tables_dir: str, out: str | None = N
         F.when(upd, F.col("w_time")).otherwise(F.col("analysed_at")).alias("analysed_at"),
         "Result", F.coalesce(upd, F.lit(False)).alias("updated"))
     merged.write.mode("overwrite").parquet(f"{out}/table")
-    unknown = (unique_messages(eval_updates(spark, tables_dir)).select("update_id", "position_id")
+    unknown = (unique_messages(eval_updates(spark, tables_dir).select("update_id", "position_id"))
                .join(base.select("position_id"), "position_id", "left_anti").count())
     log.info("merge_eval_updates: %d messages name unknown positions", unknown)
     spark.createDataFrame([(unknown,)], "unknown_position_messages bigint") \
@@ -92,7 +94,8 @@ def eval_revision_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pv_first_move_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First recommended move per engine: messages, mean depth and positions."""
-    msgs = unique_messages(eval_updates(spark, tables_dir))
+    msgs = unique_messages(eval_updates(spark, tables_dir).select(
+        "update_id", "position_id", "engine", "depth", "pv"))
     msgs = msgs.where(F.col("pv").isNotNull() & (F.size("pv") > 0))
     msgs = msgs.withColumn("first_move", F.element_at("pv", 1))
     per_pos = msgs.groupBy("engine", "first_move", "position_id").agg(
@@ -105,13 +108,10 @@ def pv_first_move_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update ids delivered more than once, how far apart, and whether the
     copies agree in every column."""
-    feed = eval_updates(spark, tables_dir)
-    row = F.struct(*[F.col(c) for c in feed.columns])
-    return (feed.groupBy("update_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("first_received"),
-                 F.max("received_at").alias("last_received"),
-                 F.min(row).eqNullSafe(F.max(row)).alias("identical"))
-            .where(F.col("copies") > 1))
+    out = copies_by_key(eval_updates(spark, tables_dir), "update_id",
+                        F.min("received_at").alias("first_received"),
+                        F.max("received_at").alias("last_received"))
+    return out.select("update_id", "copies", "first_received", "last_received", "identical")
 
 
 def referential_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def referential_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     pos = positions(spark, tables_dir)
     feed = eval_updates(spark, tables_dir)
 
-    def missing(df: DataFrame, ref: DataFrame, left_key: str, right_key: str) -> Column:
+    def missing(df: DataFrame, ref: DataFrame, left_key: str, right_key: str) -> DataFrame:
         flagged = df.join(ref.select(F.col(right_key).alias("__k"), F.lit(1).alias("__hit"))
                           .distinct(), F.col(left_key) == F.col("__k"), "left")
         return flagged

@@ -16,19 +16,24 @@ from gambit.operators.common import join_keys, rank_by_value, top_k_per_group
 from gambit.sources.tables import games, players, tournaments
 
 
-def player_sides(g: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def player_sides(g: DataFrame, extra: list[str] | None = None, elo: bool = False) -> DataFrame:
     """Two rows per game, one per player: ``player_id, opponent_id, is_white,
-    points`` (null when unfinished), ``player_elo, opponent_elo`` and
-    ``extra`` columns."""
+    points`` (null when unfinished), with ``player_elo, opponent_elo`` when
+    ``elo`` is set, and ``extra`` columns. Ratings are left out unless asked
+    for, so the scan reads only the columns a job uses."""
     extra = extra or []
     wp = white_points("result")
-    sides = F.array(
-        F.struct(F.col("white_id").alias("player_id"), F.col("black_id").alias("opponent_id"),
-                 F.lit(True).alias("is_white"), wp.alias("points"),
-                 F.col("white_elo").alias("player_elo"), F.col("black_elo").alias("opponent_elo")),
-        F.struct(F.col("black_id").alias("player_id"), F.col("white_id").alias("opponent_id"),
-                 F.lit(False).alias("is_white"), (F.lit(1.0) - wp).alias("points"),
-                 F.col("black_elo").alias("player_elo"), F.col("white_elo").alias("opponent_elo")))
+
+    def side(me: str, other: str, white: bool, pts):
+        fields = [F.col(me).alias("player_id"), F.col(other).alias("opponent_id"),
+                  F.lit(white).alias("is_white"), pts.alias("points")]
+        if elo:
+            fields += [F.col(me.replace("_id", "_elo")).alias("player_elo"),
+                       F.col(other.replace("_id", "_elo")).alias("opponent_elo")]
+        return F.struct(*fields)
+
+    sides = F.array(side("white_id", "black_id", True, wp),
+                    side("black_id", "white_id", False, F.lit(1.0) - wp))
     return g.select("game_id", "result", *extra, F.inline(sides))
 
 
@@ -169,7 +174,8 @@ def tournament_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Performance rating of each player in each tournament: mean opponent
     rating plus 400 times the win-loss margin per game."""
     g = games(spark, tables_dir).where(F.col("tournament_id").isNotNull() & is_finished("result"))
-    sides = player_sides(g, extra=["tournament_id"]).where(F.col("opponent_elo").isNotNull())
+    sides = player_sides(g, extra=["tournament_id"], elo=True).where(
+        F.col("opponent_elo").isNotNull())
     per = sides.groupBy("tournament_id", "player_id").agg(
         F.count(F.lit(1)).alias("games"), *_wdl(),
         F.avg("opponent_elo").alias("avg_opponent_elo"))

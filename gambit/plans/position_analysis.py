@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gambit.functions.chess import (TARGET, encode_label, eval_form, eval_number,
                                     epoch_micros, has_valid_result, is_number_text, mate_in,
                                     month_start)
+from gambit.operators.common import copies_by_key
 from gambit.operators.profile import with_share
 from gambit.sources.tables import distinct_positions, games, positions, tournaments
 
@@ -113,12 +114,8 @@ def late_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions stored more than once, with copy counts and whether the copies
     agree in every column (null equal to null)."""
-    p = positions(spark, tables_dir)
-    row = F.struct(*[F.col(c) for c in p.columns])
-    return (p.groupBy("position_id")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.min(row).eqNullSafe(F.max(row)).alias("identical"))
-            .where(F.col("copies") > 1))
+    return copies_by_key(positions(spark, tables_dir), "position_id").select(
+        "position_id", "copies", "identical")
 
 
 def game_eval_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

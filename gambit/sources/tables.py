@@ -39,11 +39,29 @@ def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "csv_lines")
 
 
+FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
 def distinct_positions(df: DataFrame, key: str = "position_id") -> DataFrame:
-    """One row per position. Rows that share a position id are whole copies,
-    so keeping any one of them is exact; the hash aggregate combines copies
-    map-side before the shuffle."""
-    return df.dropDuplicates([key])
+    """One row per position; see ``one_row_per_key``."""
+    return one_row_per_key(df, key)
+
+
+def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per key value, for tables whose rows sharing a key are copies.
+
+    Rows that share the key are whole-row copies, so keeping any one of
+    them is exact. With only fixed-width columns besides the key this is a
+    hash aggregate on the key; with text columns, keeping "any one" needs a
+    string aggregation buffer, which Spark runs as a sort aggregate, so the
+    projected rows are de-duplicated whole instead, which is a hash aggregate
+    and gives the same rows because copies are identical. Either way copies
+    combine map-side before the shuffle.
+    """
+    others = [f for f in df.schema.fields if f.name != key]
+    if all(isinstance(f.dataType, FIXED_WIDTH) for f in others):
+        return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def read_csv(

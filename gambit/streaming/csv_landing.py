@@ -27,7 +27,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out: str) -> None:
     """Parse one micro-batch of landed lines into the three output tables."""
-    lines = lines.dropDuplicates(["file_name", "line_no"])
+    lines = lines.distinct()
     files_path = f"{out}/files"
     if path_exists(spark, files_path):
         seen = spark.read.parquet(files_path).where(F.col("batch_id") < batch_id)
