@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gambit.functions.chess import epoch_micros, is_finished, month_start, trim_ws, white_points
-from gambit.operators.common import join_keys, rank_by_value, top_k_per_group
+from gambit.operators.common import rank_by_value, top_k_per_group
+from gambit.operators.sequences import DEFAULT_BLOCK, block_running_sum, ordered_rank, with_halo
 from gambit.sources.tables import games, players, tournaments
 
 
@@ -201,6 +202,8 @@ def player_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SESSION_GAP_SECONDS = 30 * 60
+FORM_GAMES = 10
+HOUR_US = 3_600_000_000
 
 
 def _player_games(spark: SparkSession, tables_dir: str, finished_only: bool) -> DataFrame:
@@ -210,49 +213,74 @@ def _player_games(spark: SparkSession, tables_dir: str, finished_only: bool) ->
     return player_sides(g, extra=["played_at"])
 
 
-def player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Playing sessions: runs of a player's games with gaps of at most 30 minutes."""
-    s = _player_games(spark, tables_dir, finished_only=False)
-    w = Window.partitionBy("player_id").orderBy("played_at", "game_id")
-    gap = epoch_micros("played_at") - F.lag(epoch_micros("played_at")).over(w)
-    s = s.withColumn("new", F.when(gap.isNull() | (gap > SESSION_GAP_SECONDS * 1_000_000), 1)
-                     .otherwise(0))
-    s = s.withColumn("session_no", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0))
-                     .cast("int"))
-    return s.groupBy("player_id", "session_no").agg(
+def _ranked_player_games(spark: SparkSession, tables_dir: str, finished_only: bool) -> DataFrame:
+    """Each player's games with their exact 0-based rank in (played_at,
+    game_id) order, computed without a per-player window."""
+    s = _player_games(spark, tables_dir, finished_only).select(
+        "player_id", "game_id", "played_at", "is_white", "points",
+        epoch_micros("played_at").alias("t"))
+    return ordered_rank(s, "player_id", ["t", "game_id", F.col("is_white").desc()],
+                        F.floor(F.col("t") / F.lit(HOUR_US)))
+
+
+def player_sessions(spark: SparkSession, tables_dir: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Playing sessions: runs of a player's games with gaps of at most 30 minutes.
+
+    Each game looks back one game (a one-row halo across blocks) to decide
+    whether it starts a session; session numbers are a running count of
+    starts across blocks.
+    """
+    rows = with_halo(_ranked_player_games(spark, tables_dir, False), 1, block)
+    w = Window.partitionBy("player_id", "__block").orderBy("rank")
+    gap = F.col("t") - F.lag("t").over(w)
+    rows = rows.withColumn(
+        "new", F.when(gap.isNull() | (gap > SESSION_GAP_SECONDS * 1_000_000), 1).otherwise(0))
+    rows = block_running_sum(rows.where(~F.col("__halo")), "player_id", "new", "session_no")
+    return rows.groupBy("player_id", F.col("session_no").cast("int").alias("session_no")).agg(
         F.min("played_at").alias("session_start"), F.max("played_at").alias("session_end"),
         F.count(F.lit(1)).alias("games"),
         F.sum(F.coalesce(F.col("points"), F.lit(0.0))).alias("points"))
 
 
-def win_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Longest run of consecutive wins of each player and when it ended."""
-    s = _player_games(spark, tables_dir, finished_only=True)
-    w = Window.partitionBy("player_id").orderBy("played_at", "game_id")
-    s = s.withColumn("breaks", F.sum(F.when(F.col("points") < 1.0, 1).otherwise(0))
-                     .over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = (s.where(F.col("points") == 1.0)
+def win_streaks(spark: SparkSession, tables_dir: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Longest run of consecutive wins of each player and when it ended.
+
+    A run is identified by the running count of non-wins before it, summed
+    across blocks; runs are then plain grouped counts.
+    """
+    rows = with_halo(_ranked_player_games(spark, tables_dir, True), 0, block)
+    rows = rows.withColumn("nonwin", F.when(F.col("points") < 1.0, 1).otherwise(0))
+    rows = block_running_sum(rows, "player_id", "nonwin", "breaks")
+    runs = (rows.where(F.col("points") == 1.0)
             .groupBy("player_id", "breaks")
-            .agg(F.count(F.lit(1)).alias("length"), F.max(F.struct("played_at", "game_id"))
-                 .alias("end")))
+            .agg(F.count(F.lit(1)).alias("length"),
+                 F.max(F.struct("t", "game_id", "played_at")).alias("end")))
     best = runs.groupBy("player_id").agg(
-        F.max(F.struct(F.col("length"), F.struct(-epoch_micros(F.col("end.played_at")),
-                                                 -F.col("end.game_id")).alias("neg"),
+        F.max(F.struct(F.col("length"), (-F.col("end.t")).alias("neg_t"),
+                       (-F.col("end.game_id")).alias("neg_id"),
                        F.col("end.played_at").alias("end_at"))).alias("best"))
-    everyone = s.select("player_id").distinct()
+    everyone = rows.select("player_id").distinct()
     return (everyone.join(best, "player_id", "left")
             .select("player_id",
                     F.coalesce(F.col("best.length"), F.lit(0)).cast("int").alias("longest_streak"),
                     F.col("best.end_at").alias("streak_end")))
 
 
-def rolling_player_form(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points per game over each player's last ten finished games, after every game."""
-    s = _player_games(spark, tables_dir, finished_only=True)
-    w = Window.partitionBy("player_id").orderBy("played_at", "game_id").rowsBetween(-9, 0)
-    return s.select("player_id", "game_id", "played_at",
-                    F.count(F.lit(1)).over(w).cast("int").alias("n_in_window"),
-                    (F.sum("points").over(w) / F.count(F.lit(1)).over(w)).alias("form"))
+def rolling_player_form(spark: SparkSession, tables_dir: str,
+                        block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Points per game over each player's last ten finished games, after every game.
+
+    Windows run per (player, block of ranks) with the nine games before each
+    block copied in front of it, so the frame is exact at block edges.
+    """
+    rows = with_halo(_ranked_player_games(spark, tables_dir, True), FORM_GAMES - 1, block)
+    w = (Window.partitionBy("player_id", "__block").orderBy("rank")
+         .rowsBetween(-(FORM_GAMES - 1), 0))
+    n = F.count(F.lit(1)).over(w)
+    return (rows.select("player_id", "game_id", "played_at", "__halo",
+                        n.cast("int").alias("n_in_window"),
+                        (F.sum("points").over(w) / n).alias("form"))
+            .where(~F.col("__halo")).drop("__halo"))
 
 
 def speed_class(time_control: Column) -> Column:
@@ -295,9 +323,6 @@ def opening_rating_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.select(level.alias("level"), "family", "band", "games", "white_score")
 
 
-RATING_START = 1500.0
-RATING_K = 20.0
-
 
 # Reference SQL (DuckDB, tables as views) for the jobs above.
 _WHITE_POINTS_SQL = ("CASE result WHEN '1-0' THEN 1.0 WHEN '0-1' THEN 0.0 "

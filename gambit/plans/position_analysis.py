@@ -68,7 +68,11 @@ def game_length_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions whose game is unknown or whose lengths disagree with the game header."""
     p = _distinct(spark, tables_dir, "game_id", "Ply", "GamePly")
     g = games(spark, tables_dir).select("game_id", "n_plies", F.lit(True).alias("known"))
-    j = p.join(g, "game_id", "left")
+    # Positions without a game id cannot match; keeping them out of the join
+    # keeps their shared null key from piling into one shuffle partition.
+    unknown = p.where(F.col("game_id").isNull()).select(
+        "*", F.lit(None).cast("int").alias("n_plies"), F.lit(None).cast("boolean").alias("known"))
+    j = p.where(F.col("game_id").isNotNull()).join(g, "game_id", "left").unionByName(unknown)
     issue = (F.when(F.col("known").isNull(), F.lit("no_game"))
              .when(F.col("GamePly").isNotNull() & (F.col("GamePly") != F.col("n_plies")),
                    F.lit("length_mismatch"))

@@ -111,3 +111,17 @@ def test_landed_csv_matches_reference_sql(spark, where, kind):
                 "audit": (ingest.csv_line_audit, landed_csv.LINE_AUDIT_SQL)}[kind]
     df = job(spark, tables_dir)
     assert_same_rows(spark_rows(df), duck_rows(duck(tables_dir), sql, df.columns))
+
+
+@pytest.mark.parametrize("where", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("job,sql,block", [
+    (games.player_sessions, games.PLAYER_SESSIONS_SQL, 3),
+    (games.win_streaks, games.WIN_STREAKS_SQL, 2),
+    (games.rolling_player_form, games.ROLLING_PLAYER_FORM_SQL, 10),
+], ids=["sessions", "streaks", "form"])
+def test_blocked_player_sequences_match_windows(spark, where, job, sql, block):
+    """Small blocks cut every player's history many times; the result must
+    equal the plain per-player window."""
+    tables_dir = os.path.join(data_dir(), where)
+    df = job(spark, tables_dir, block=block)
+    assert_same_rows(spark_rows(df), duck_rows(duck(tables_dir), sql, df.columns))
