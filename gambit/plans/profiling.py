@@ -132,15 +132,6 @@ class _HadoopText:
         self.stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
-def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The modelling table, as a lazy plan (no write)."""
-    return prepare.clean_positions_frame(positions(spark, tables_dir), FEATURES)
-
-
 def sample_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About 10,000 position rows drawn uniformly without replacement, seed 1234."""
     df = positions(spark, tables_dir).select("position_id", "game_id", "Ply", "GamePly",

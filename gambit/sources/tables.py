@@ -35,8 +35,12 @@ def eval_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "eval_updates")
 
 
+# Landed CSV lines are read with a fixed schema, never an inferred one.
+CSV_LINES_SCHEMA = "file_name string, line_no bigint, line string"
+
+
 def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "csv_lines")
+    return spark.read.schema(CSV_LINES_SCHEMA).parquet(table_path(tables_dir, "csv_lines"))
 
 
 FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)

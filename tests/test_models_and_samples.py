@@ -142,3 +142,34 @@ def test_rating_replay_matches_sequential_python(spark, chunk_games):
         assert r.rating == pytest.approx(rating[r.player_id], abs=1e-9)
         assert r.games == games[r.player_id]
     assert sum(r.rating for r in got) / len(got) == pytest.approx(1500.0)
+
+
+def test_forest_accuracy_on_test_rows_beats_majority(spark, compare):
+    scored = outcome_models.predict_outcomes(spark, tables(SF))
+    test = outcome_models.split_rows(spark, tables(SF))[1].select("position_id", "label")
+    j = scored.join(test, "position_id")
+    acc = j.where(F.col("prediction") == F.col("label")).count() / j.count()
+    shares = [r["count"] for r in test.groupBy("label").count().collect()]
+    assert acc > max(shares) / sum(shares)
+
+
+def test_each_split_beats_its_majority_class(spark, compare):
+    rows = outcome_models.split_leakage_check(spark, tables(SF)).collect()
+    table = outcome_models.modelling_table(spark, tables(SF))
+    for r in rows:
+        test = table.where(F.col(r.split) == "test")
+        shares = [x["count"] for x in test.groupBy("label").count().collect()]
+        assert r.n_test == sum(shares)
+        assert r.accuracy > max(shares) / sum(shares)
+
+
+def test_distribution_report_writes_every_figure_table(spark):
+    from gambit.plans import figures
+
+    index = {r.figure: r for r in figures.distribution_report(spark, tables("sf0.001")).collect()}
+    assert set(index) == {"histogram", "kde", "scatter_density", "pair_grid", "box_stats",
+                          "violin_density", "class_counts"}
+    hist = spark.read.parquet(index["histogram"].path)
+    direct = figures.feature_histograms(spark, tables("sf0.001"))
+    assert sorted(map(tuple, hist.collect())) == sorted(map(tuple, direct.collect()))
+    assert index["histogram"].n_rows == 200
