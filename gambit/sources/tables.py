@@ -65,7 +65,10 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     others = [f for f in df.schema.fields if f.name != key]
     if all(isinstance(f.dataType, FIXED_WIDTH) for f in others):
         return df.dropDuplicates([key])
-    return df.distinct()
+    # Hash-partitioning on the key satisfies the whole-row aggregate, so the
+    # result stays partitioned by the key and a following join on it needs
+    # no further shuffle.
+    return df.repartition(key).distinct()
 
 
 def read_csv(
