@@ -3,6 +3,8 @@ position table: histograms, densities, joint counts, boxes and violins."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,21 +69,27 @@ def distribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = _features(spark, tables_dir)
     feats.write.mode("overwrite").parquet(f"{base}/_features")
     feats = spark.read.parquet(f"{base}/_features")
-    tables = {
-        "histogram": dist.histogram(feats, FEATURES, bins=50),
-        "kde": dist.kde(feats, FEATURES, points=200, cut=0.0),
-        "scatter_density": dist.scatter_density(feats, "Ply", "Eval", TARGET, bins=50),
-        "pair_grid": dist.pair_grid(feats, FEATURES, bins=20),
-        "box_stats": dist.box_stats(feats, BOX_COLUMNS, TARGET),
-        "violin_density": dist.violin_density(feats, ["Eval", "Ply"], TARGET, points=100,
-                                              cut=2.0),
-        "class_counts": class_counts(distinct_positions(feats)),
+    builders = {
+        "histogram": lambda: dist.histogram(feats, FEATURES, bins=50),
+        "kde": lambda: dist.kde(feats, FEATURES, points=200, cut=0.0),
+        "scatter_density": lambda: dist.scatter_density(feats, "Ply", "Eval", TARGET, bins=50),
+        "pair_grid": lambda: dist.pair_grid(feats, FEATURES, bins=20),
+        "box_stats": lambda: dist.box_stats(feats, BOX_COLUMNS, TARGET),
+        "violin_density": lambda: dist.violin_density(feats, ["Eval", "Ply"], TARGET,
+                                                      points=100, cut=2.0),
+        "class_counts": lambda: class_counts(distinct_positions(feats)),
     }
-    rows = []
-    for name, table in tables.items():
+
+    def write(item):
+        name, build = item
         path = f"{base}/{name}"
-        table.write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count(), path))
+        build().write.mode("overwrite").parquet(path)
+        return name, spark.read.parquet(path).count(), path
+
+    # The figure tables are independent; submitting them from a few threads
+    # lets their small jobs share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(write, builders.items()))
     return spark.createDataFrame(rows, "figure string, n_rows bigint, path string")
 
 

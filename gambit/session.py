@@ -14,19 +14,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     ``SparkContext.setCheckpointDir`` and the ``spark.checkpoint.dir`` setting are
-    both honoured. Jobs never invent a machine-local folder: without a setting
-    they fail with a clear message.
+    both honoured; without either, a folder under ``spark.sql.warehouse.dir``
+    is used. Jobs never invent a machine-local temporary folder.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-            found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder"
-        )
+        if not found:
+            # Unset: use a folder under the session's warehouse, the shared
+            # location the cluster names for tables.
+            found = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir()
     return found
 
 
