@@ -161,6 +161,36 @@ def referential_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def engine_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far engines that re-scored the same position agree, by the number
+    of engines: positions, positions where every engine favours the same side
+    (or all call it level), and the mean and largest spread between the
+    highest and lowest score. The last row (null ``n_engines``) covers all.
+
+    An engine's score of a position is its latest message there; a latest
+    message that deletes or carries no numeric score leaves that engine out.
+    Re-sent copies do not change a maximum, so the feed needs no
+    de-duplication; both aggregations combine map-side, so a position
+    re-scored millions of times is folded before it is shuffled, and the
+    comparison never pairs engines, it only takes the extremes per position.
+    """
+    feed = eval_updates(spark, tables_dir)
+    e = eval_number("Eval")
+    latest = feed.groupBy("position_id", "engine").agg(
+        F.max(F.struct("event_time", "update_id", "op", e.alias("e"))).alias("w"))
+    scored = latest.where((F.col("w.op") == "upsert") & F.col("w.e").isNotNull()) \
+        .select("position_id", F.col("w.e").alias("e"))
+    per = scored.groupBy("position_id").agg(
+        F.count(F.lit(1)).alias("n_engines"),
+        (F.max(F.signum("e")) == F.min(F.signum("e"))).alias("same_side"),
+        (F.max("e") - F.min("e")).alias("spread")).where(F.col("n_engines") >= 2)
+    return per.rollup("n_engines").agg(
+        F.count(F.lit(1)).alias("n_positions"),
+        F.count_if("same_side").alias("n_same_side"),
+        F.avg(F.col("same_side").cast("double")).alias("same_side_share"),
+        F.avg("spread").alias("mean_spread"), F.max("spread").alias("max_spread"))
+
+
 # Reference SQL (DuckDB, tables as views) for the jobs above.
 _EVAL_SQL = ("TRY_CAST(CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?') "
              "THEN trim({c}) END AS DOUBLE)")
@@ -220,3 +250,15 @@ REFERENTIAL_AUDIT_SQL = (
     f"SELECT 'update_position', count(*), count(*) FILTER (WHERE position_id NOT IN "
     f"(SELECT position_id FROM positions WHERE position_id IS NOT NULL)) "
     f"FROM {_UNIQUE_MESSAGES_SQL}")
+
+ENGINE_AGREEMENT_SQL = (
+    f"WITH latest AS (SELECT position_id, engine, op, {_EVAL_SQL.format(c='Eval')} AS e "
+    f"FROM eval_updates QUALIFY row_number() OVER (PARTITION BY position_id, engine "
+    f"ORDER BY event_time DESC, update_id DESC) = 1), "
+    f"per AS (SELECT position_id, count(*) AS n_engines, max(sign(e)) = min(sign(e)) AS same_side, "
+    f"max(e) - min(e) AS spread FROM latest WHERE op = 'upsert' AND e IS NOT NULL "
+    f"GROUP BY position_id HAVING count(*) >= 2) "
+    f"SELECT n_engines::BIGINT AS n_engines, count(*)::BIGINT AS n_positions, "
+    f"(count(*) FILTER (WHERE same_side))::BIGINT AS n_same_side, "
+    f"avg(same_side::INT) AS same_side_share, avg(spread) AS mean_spread, "
+    f"max(spread) AS max_spread FROM per GROUP BY ROLLUP (n_engines)")

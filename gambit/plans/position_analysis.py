@@ -11,7 +11,8 @@ from gambit.functions.chess import (TARGET, encode_label, eval_form, eval_number
                                     month_start)
 from gambit.operators.common import copies_by_key
 from gambit.operators.profile import with_share
-from gambit.sources.tables import distinct_positions, games, positions, tournaments
+from gambit.sources.tables import (distinct_positions, games, one_row_per_key, positions,
+                                   tournaments)
 
 
 def _distinct(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
@@ -208,6 +209,34 @@ def label_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("month")))
 
 
+def opening_eval_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engine score per opening family (the letter of the ECO code) and
+    ten-ply stage: positions, games, mean and spread of the score, the share
+    of positions where White stands better, and White's mean result.
+
+    Positions are de-duplicated inside game-id partitions: copies are whole
+    rows, so keeping distinct projected rows is exact, and the join with the
+    game headers and the per-game distinct count reuse that partitioning, so
+    the position rows cross the network once.
+    """
+    e = eval_number("Eval")
+    p = (positions(spark, tables_dir)
+         .where(F.col("game_id").isNotNull() & F.col("Ply").isNotNull() & e.isNotNull())
+         .select("position_id", "game_id", "Ply", e.alias("e"), TARGET)
+         .repartition("game_id").distinct())
+    g = one_row_per_key(games(spark, tables_dir).select(
+        "game_id", F.substring("eco", 1, 1).alias("opening_family")), "game_id")
+    j = p.join(g, "game_id")
+    stage = (F.floor((F.col("Ply") - 1) / 10) * 10 + 1).cast("int")
+    valid = F.when(has_valid_result(TARGET), F.col(TARGET))
+    return j.groupBy("opening_family", stage.alias("ply_bucket")).agg(
+        F.count(F.lit(1)).alias("n_positions"),
+        F.countDistinct("game_id").alias("n_games"),
+        F.avg("e").alias("mean_eval"), F.stddev_samp("e").alias("stddev_eval"),
+        F.avg((F.col("e") > 0).cast("double")).alias("white_better_share"),
+        F.avg(valid).alias("mean_result"))
+
+
 # Reference SQL (DuckDB, tables as views) for the jobs above.
 _EVAL_SQL = ("TRY_CAST(CASE WHEN regexp_full_match(trim(Eval), '[+-]?[0-9]+(\\.[0-9]+)?') "
              "THEN trim(Eval) END AS DOUBLE)")
@@ -312,3 +341,11 @@ LABEL_DRIFT_BY_MONTH_SQL = (
     f"count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER (PARTITION BY "
     f"date_trunc('month', analysed_at)::DATE) AS share FROM {_DISTINCT_SQL} "
     f"WHERE {_VALID_SQL} GROUP BY 1, 2")
+
+OPENING_EVAL_PROFILE_SQL = (
+    f"SELECT substr(g.eco, 1, 1) AS opening_family, (floor((p.Ply - 1) / 10) * 10 + 1)::INT "
+    f"AS ply_bucket, count(*)::BIGINT AS n_positions, "
+    f"count(DISTINCT p.game_id)::BIGINT AS n_games, avg(p.e) AS mean_eval, stddev_samp(p.e) AS stddev_eval, avg((p.e > 0)::INT) "
+    f"AS white_better_share, avg(CASE WHEN p.Result IN (0.0, 0.5, 1.0) THEN p.Result END) "
+    f"AS mean_result FROM (SELECT *, {_EVAL_SQL} AS e FROM {_DISTINCT_SQL}) p "
+    f"JOIN games g USING (game_id) WHERE p.Ply IS NOT NULL AND p.e IS NOT NULL GROUP BY 1, 2")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gambit.functions.chess import epoch_micros, is_finished, white_points
 from gambit.session import checkpoint_dir
-from gambit.sources.tables import games
+from gambit.sources.tables import games, one_row_per_key, players
 
 RATING_START = 1500.0
 RATING_K = 20.0
@@ -79,3 +79,17 @@ def elo_replay(spark: SparkSession, tables_dir: str, chunk_games: int = 2_000_00
         ratings = (ratings.join(updated.select("player_id"), "player_id", "left_anti")
                    .unionByName(updated).checkpoint())
     return ratings
+
+
+def player_rating_drift(spark: SparkSession, tables_dir: str,
+                        chunk_games: int = 2_000_000) -> DataFrame:
+    """Stored rating against the replayed rating for every player with a
+    finished game: ``drift`` is stored minus replayed (null when the stored
+    rating is missing), to audit the rating column of the player table."""
+    replayed = elo_replay(spark, tables_dir, chunk_games)
+    stored = one_row_per_key(players(spark, tables_dir).select("player_id", "handle", "rating"),
+                             "player_id")
+    return replayed.join(stored.withColumnRenamed("rating", "stored_rating"), "player_id", "left") \
+        .select("player_id", "handle", "stored_rating",
+                F.col("rating").alias("replayed_rating"), "games",
+                (F.col("stored_rating") - F.col("rating")).alias("drift"))

@@ -144,6 +144,22 @@ def test_rating_replay_matches_sequential_python(spark, chunk_games):
     assert sum(r.rating for r in got) / len(got) == pytest.approx(1500.0)
 
 
+def test_rating_drift_is_stored_minus_replayed(spark):
+    rating, games = _python_replay(tables("sf0.001"))
+    stored = dict(duck(tables("sf0.001")).execute(
+        "SELECT player_id, any_value(rating) FROM players GROUP BY 1").fetchall())
+    got = ratings.player_rating_drift(spark, tables("sf0.001"), chunk_games=37).collect()
+    assert {r.player_id for r in got} == set(rating)
+    for r in got:
+        assert r.replayed_rating == pytest.approx(rating[r.player_id], abs=1e-9)
+        assert r.games == games[r.player_id]
+        assert r.stored_rating == stored.get(r.player_id)
+        if r.stored_rating is None:
+            assert r.drift is None
+        else:
+            assert r.drift == pytest.approx(r.stored_rating - rating[r.player_id], abs=1e-9)
+
+
 def test_forest_accuracy_on_test_rows_beats_majority(spark, compare):
     scored = outcome_models.predict_outcomes(spark, tables(SF))
     test = outcome_models.split_rows(spark, tables(SF))[1].select("position_id", "label")

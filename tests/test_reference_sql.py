@@ -58,6 +58,8 @@ CASES = [
     (position_analysis.eval_by_ply_curve, position_analysis.EVAL_BY_PLY_CURVE_SQL),
     (position_analysis.castling_outcomes, position_analysis.CASTLING_OUTCOMES_SQL),
     (position_analysis.game_length_consistency, position_analysis.GAME_LENGTH_CONSISTENCY_SQL),
+    (position_analysis.opening_eval_profile, position_analysis.OPENING_EVAL_PROFILE_SQL),
+    (feed.engine_agreement, feed.ENGINE_AGREEMENT_SQL),
     (position_analysis.eval_swings, position_analysis.EVAL_SWINGS_SQL),
     (position_analysis.late_analysis, position_analysis.LATE_ANALYSIS_SQL),
     (position_analysis.duplicate_positions, position_analysis.DUPLICATE_POSITIONS_SQL),
