@@ -51,31 +51,25 @@ def run_available(writer, timeout_s: float | None = None):
     return q
 
 
-def upsert_buckets(spark: SparkSession, updates: DataFrame, table: str, key: str,
-                   batch_id: int, buckets: int = 64) -> None:
-    """Replace the rows of ``key`` values in ``updates`` in a Parquet table
-    partitioned by a hash bucket of the key.
-
-    Only the buckets the batch touches are rewritten (dynamic partition
-    overwrite). The new bucket contents are first staged under the batch id,
-    so a replayed batch rewrites the same files and the update is idempotent.
+def append_changes(updates: DataFrame, log: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows as folder ``batch_id=<id>`` of a change log.
+
+    The write touches only the rows of this batch, however large the table
+    the log describes. A replayed batch overwrites its own folder with the
+    same rows, so the log is idempotent under restarts.
+    """
+    updates.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+
+
+def latest_changes(spark: SparkSession, log: str, key: str, columns: list[str]) -> DataFrame:
+    """The current table behind a change log: per key, the row of the latest batch.
+
+    One aggregation on ``key``, combined map-side before the shuffle, so a key
+    changed in many batches costs one partial row per task.
     """
     from pyspark.sql import functions as F
 
-    from gambit.plans.outcome_models import path_exists
-
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    updates = updates.withColumn("bucket", bucket)
-    touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    staged = f"{table}_staging/batch={batch_id}"
-    if path_exists(spark, f"{table}/_SUCCESS"):
-        old = (spark.read.parquet(table).where(F.col("bucket").isin(touched))
-               .join(updates.select(key), key, "left_anti"))
-        new = old.unionByName(updates)
-    else:
-        new = updates
-    new.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
+    rest = [c for c in columns if c != key]
+    per = (spark.read.parquet(log).groupBy(key)
+           .agg(F.max(F.struct("batch_id", *rest)).alias("w")))
+    return per.select(key, *[F.col(f"w.{c}").alias(c) for c in rest])

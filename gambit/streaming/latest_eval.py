@@ -5,7 +5,8 @@ update_id, message fields) and the count of distinct messages, after a
 streaming de-duplication on update_id. Both live in Spark's checkpointed
 state store, so a stop and restart resumes exactly, re-sent copies count
 once, and late messages still count however late they are. Each
-micro-batch's changed rows are upserted into a bucketed Parquet table.
+micro-batch appends only its changed rows to a change log; the current table
+is the latest logged row per position.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gambit.session import input_tag, output_dir
 from gambit.sources.tables import table_path
-from gambit.streaming.common import read_stream, run_available, upsert_buckets
+from gambit.streaming.common import append_changes, latest_changes, read_stream, run_available
 
 STATE_COLUMNS = ["position_id", "op", "Eval", "depth", "engine", "event_time", "n_messages"]
 
@@ -30,13 +31,13 @@ def latest_eval_state(feed: DataFrame) -> DataFrame:
                       "n_messages")
 
 
-def start_latest_evals(spark: SparkSession, feed: DataFrame, table: str, checkpoint: str):
+def start_latest_evals(spark: SparkSession, feed: DataFrame, log: str, checkpoint: str):
     """Start the stream; returns the writer, for a trigger of the caller's choice."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(spark, batch, table, "position_id", batch_id)
+    def log_changes(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch, log, batch_id)
 
     return (latest_eval_state(feed).writeStream.outputMode("update")
-            .foreachBatch(upsert).option("checkpointLocation", checkpoint))
+            .foreachBatch(log_changes).option("checkpointLocation", checkpoint))
 
 
 def stream_latest_evals(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -45,5 +46,5 @@ def stream_latest_evals(spark: SparkSession, tables_dir: str, out: str | None =
     out = out or output_dir(spark, "stream_eval_updates",
                               input_tag(table_path(tables_dir, "eval_updates")))
     feed = read_stream(spark, tables_dir, "eval_updates", files_per_batch)
-    run_available(start_latest_evals(spark, feed, f"{out}/state", f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/state").select(*STATE_COLUMNS)
+    run_available(start_latest_evals(spark, feed, f"{out}/changes", f"{out}/_checkpoint"))
+    return latest_changes(spark, f"{out}/changes", "position_id", STATE_COLUMNS)
