@@ -35,7 +35,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _model_root(spark: SparkSession, tables_dir: str) -> str:
-    return output_dir(spark, "outcome_models", input_tag(table_path(tables_dir, "positions")))
+    return output_dir(spark, "outcome_models",
+                      input_tag(spark, table_path(tables_dir, "positions")))
 
 
 def modelling_table(spark: SparkSession, tables_dir: str) -> DataFrame:

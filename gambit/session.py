@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -37,18 +36,25 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def input_tag(*paths: str) -> str:
-    """A short tag that changes when an input path or its files change.
+def input_tag(spark: SparkSession, *paths: str) -> str:
+    """A short tag that changes when an input path or its contents change.
 
-    Used to name saved models so that a model trained on one table is never
-    loaded for another.
+    Used to name saved models and stream folders so that state built from
+    one table is never reused for another. The contents are summarised with
+    Hadoop's file system API (total bytes, file and folder counts, and the
+    path's modification time), so the same code works on local disks, HDFS
+    and object stores, with two calls per path however many files it holds.
     """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     h = hashlib.sha1()
     for p in paths:
         h.update(p.encode())
-        if os.path.exists(p):
-            for root, _dirs, files in sorted(os.walk(p)):
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    h.update(f"{f}:{st.st_size}:{int(st.st_mtime)}".encode())
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            mtime = fs.getFileStatus(path).getModificationTime()
+            h.update(f"{summary.getLength()}:{summary.getFileCount()}:"
+                     f"{summary.getDirectoryCount()}:{mtime}".encode())
     return h.hexdigest()[:12]

@@ -46,7 +46,7 @@ def stream_landed_csv(spark: SparkSession, tables_dir: str, out: str | None = No
                       files_per_batch: int | None = 1) -> DataFrame:
     """Run the landed lines through the stream until caught up; returns all parsed rows."""
     out = out or output_dir(spark, "stream_csv_landing",
-                              input_tag(table_path(tables_dir, "csv_lines")))
+                              input_tag(spark, table_path(tables_dir, "csv_lines")))
     lines = read_stream(spark, tables_dir, "csv_lines", files_per_batch)
     run_available(lines.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, out))
                   .option("checkpointLocation", f"{out}/_checkpoint"))

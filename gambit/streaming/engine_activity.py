@@ -46,7 +46,7 @@ def stream_engine_activity(spark: SparkSession, tables_dir: str, out: str | None
                            files_per_batch: int | None = 1) -> DataFrame:
     """Run the feed through the stream until caught up; returns all windows."""
     out = out or output_dir(spark, "engine_activity_stream",
-                              input_tag(table_path(tables_dir, "eval_updates")))
+                              input_tag(spark, table_path(tables_dir, "eval_updates")))
     feed = read_stream(spark, tables_dir, "eval_updates", files_per_batch)
     late = feed.where(~on_time(feed))
     run_available(late.writeStream.format("parquet").option("path", f"{out}/late")

@@ -44,7 +44,7 @@ def stream_latest_evals(spark: SparkSession, tables_dir: str, out: str | None =
                         files_per_batch: int | None = 1) -> DataFrame:
     """Run the feed through the stream until caught up; returns the state table."""
     out = out or output_dir(spark, "stream_eval_updates",
-                              input_tag(table_path(tables_dir, "eval_updates")))
+                              input_tag(spark, table_path(tables_dir, "eval_updates")))
     feed = read_stream(spark, tables_dir, "eval_updates", files_per_batch)
     run_available(start_latest_evals(spark, feed, f"{out}/changes", f"{out}/_checkpoint"))
     return latest_changes(spark, f"{out}/changes", "position_id", STATE_COLUMNS)

@@ -40,7 +40,7 @@ def stream_position_scores(spark: SparkSession, tables_dir: str, out: str | None
                            files_per_batch: int | None = 1) -> DataFrame:
     """Score the position stream with the saved forest; returns the score table."""
     out = out or output_dir(spark, "score_positions_stream",
-                              input_tag(table_path(tables_dir, "positions")))
+                              input_tag(spark, table_path(tables_dir, "positions")))
     model = models.load_model(model_path(spark, tables_dir, "random_forest"))
     stream = read_stream(spark, tables_dir, "positions", files_per_batch)
     run_available(score_stream(model, stream).writeStream.format("parquet")
