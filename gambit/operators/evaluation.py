@@ -98,6 +98,25 @@ def metrics_from_counts(counts: DataFrame, by: list[str] | None = None,
     return per.select(*by, F.inline(F.array(*structs)))
 
 
+def per_class_metrics(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Precision, recall, F1 and support of each class, from confusion counts.
+
+    ``counts`` should include zero cells (``confusion_matrix`` with fixed
+    classes) so that a class never predicted still gets a row. Any 0/0 term
+    is 0, as in the weighted metrics; weighting these rows by support gives
+    back the weighted precision, recall and F1. Output: ``by..., class,
+    support, predicted, precision, recall, f1``.
+    """
+    by = by or []
+    t = class_totals(counts, by)
+    return t.select(*by, F.col("c").cast("int").alias("class"),
+                    F.col("actual").cast("bigint").alias("support"),
+                    F.col("predicted").cast("bigint").alias("predicted"),
+                    _ratio(F.col("tp"), F.col("predicted")).alias("precision"),
+                    _ratio(F.col("tp"), F.col("actual")).alias("recall"),
+                    _ratio(2 * F.col("tp"), F.col("actual") + F.col("predicted")).alias("f1"))
+
+
 def evaluate(scored: DataFrame, label: str = "label", prediction: str = "prediction",
              by: list[str] | None = None, metrics: list[str] | None = None) -> DataFrame:
     """Metrics of scored rows, one row per (by..., metric)."""

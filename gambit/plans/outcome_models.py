@@ -161,6 +161,19 @@ def model_diagnostics_report(spark: SparkSession, tables_dir: str,
     return counts
 
 
+def model_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model and result class: support, predicted count, precision, recall
+    and F1 on the held-out rows.
+
+    The weighted metrics of the model comparison hide which results a model
+    gets wrong; a draw class with near-zero recall, say, barely moves them.
+    One grouped count over the three scored test sets feeds every cell.
+    """
+    counts = evaluation.confusion_matrix(_all_test_predictions(spark, tables_dir),
+                                         by=["model"], classes=CLASSES)
+    return evaluation.per_class_metrics(counts, by=["model"])
+
+
 def split_leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest test scores under a split by position and a split by game.
 

@@ -127,6 +127,35 @@ def test_metrics_with_a_class_never_predicted(spark):
     assert cm.count() == 9 and cm.agg(F.sum("n")).first()[0] == 10
 
 
+def test_per_class_metrics_match_brute_force_and_weighted_metrics(spark):
+    # Made-up scores of two models over three classes; model b never predicts class 1.
+    rng = random.Random(7)
+    rows = [("a", float(rng.randrange(3)), float(rng.randrange(3))) for _ in range(200)]
+    rows += [("b", float(rng.randrange(3)), float(rng.choice([0, 2]))) for _ in range(150)]
+    df = spark.createDataFrame(rows, "model string, label double, prediction double")
+    counts = evaluation.confusion_matrix(df, by=["model"], classes=[0, 1, 2])
+    got = {(r.model, r["class"]): r for r in
+           evaluation.per_class_metrics(counts, by=["model"]).collect()}
+    assert len(got) == 6
+    for (m, c), r in got.items():
+        mine = [(lab, pred) for mm, lab, pred in rows if mm == m]
+        tp = sum(1 for lab, pred in mine if lab == c and pred == c)
+        actual = sum(1 for lab, _ in mine if lab == c)
+        predicted = sum(1 for _, pred in mine if pred == c)
+        assert (r.support, r.predicted) == (actual, predicted)
+        assert r.precision == pytest.approx(tp / predicted if predicted else 0.0)
+        assert r.recall == pytest.approx(tp / actual if actual else 0.0)
+        assert r.f1 == pytest.approx(2 * tp / (actual + predicted) if actual + predicted else 0.0)
+    weighted = {(r.model, r.metric): r.value
+                for r in evaluation.evaluate(df, by=["model"]).collect()}
+    for m in ["a", "b"]:
+        n = sum(r.support for (mm, _), r in got.items() if mm == m)
+        for col, metric in [("precision", "weighted_precision"), ("recall", "weighted_recall"),
+                            ("f1", "weighted_f1")]:
+            back = sum(r.support * r[col] for (mm, _), r in got.items() if mm == m) / n
+            assert back == pytest.approx(weighted[(m, metric)])
+
+
 def test_metrics_of_no_rows_are_null(spark):
     df = spark.createDataFrame([], "label double, prediction double")
     assert all(r.value is None for r in evaluation.evaluate(df).collect())
