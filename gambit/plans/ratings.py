@@ -45,25 +45,35 @@ def replay_chunk(chunk: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
                          "games": [played.get(i, 0) for i in ids]})
 
 
-def _chunk_ids(g: DataFrame, n: int, chunk_games: int) -> DataFrame:
+def chunk_ids(g: DataFrame, n: int, chunk_games: int) -> DataFrame:
+    """Number time-ordered chunks of about ``chunk_games`` games each.
+
+    Range partitioning on (time, game id) cuts the order into ``k`` ranges
+    of similar size and numbers them in order, so games sharing one
+    timestamp, however many, are spread over several chunks in game id order.
+    """
     k = max(1, math.ceil(n / chunk_games))
     if k == 1:
         return g.withColumn("chunk", F.lit(0))
-    probs = [i / k for i in range(1, k)]
-    cuts = g.agg(F.percentile_approx("t", probs, 10_000).alias("c")).first()["c"]
-    chunk = sum((F.when(F.col("t") >= F.lit(c), 1).otherwise(0) for c in sorted(set(cuts))),
-                F.lit(0))
-    return g.withColumn("chunk", chunk)
+    return (g.repartitionByRange(k, "t", "game_id")
+            .withColumn("chunk", F.spark_partition_id()))
 
 
 def elo_replay(spark: SparkSession, tables_dir: str, chunk_games: int = 2_000_000) -> DataFrame:
     """Ratings after replaying every finished game from 1500 with K = 20."""
-    checkpoint_dir(spark)
     g = games(spark, tables_dir).where(is_finished("result")).select(
         "game_id", epoch_micros("played_at").alias("t"), "white_id", "black_id",
         white_points("result").alias("score"))
+    return replay_ratings(g, chunk_games)
+
+
+def replay_ratings(g: DataFrame, chunk_games: int = 2_000_000) -> DataFrame:
+    """Replay games ``game_id, t, white_id, black_id, score`` (White's points)
+    in (t, game_id) order; returns ``player_id, rating, games``."""
+    spark = g.sparkSession
+    checkpoint_dir(spark)
     n = g.count()
-    g = _chunk_ids(g, n, chunk_games).checkpoint()
+    g = chunk_ids(g, n, chunk_games).checkpoint()
     chunks = [r["chunk"] for r in g.select("chunk").distinct().orderBy("chunk").collect()]
     ratings = spark.createDataFrame([], RATINGS_SCHEMA)
     for c in chunks:

@@ -2,6 +2,7 @@
 their size bounds, approximations against exact values, and the rating replay
 against a plain Python replay."""
 import math
+import random
 
 import duckdb
 import pytest
@@ -144,6 +145,29 @@ def test_rating_replay_matches_sequential_python(spark, chunk_games):
     assert sum(r.rating for r in got) / len(got) == pytest.approx(1500.0)
 
 
+def test_rating_replay_splits_games_sharing_one_time(spark):
+    # Made-up games: 300 share one timestamp, as after a bulk import, 60 come later.
+    rng = random.Random(3)
+    rows = [(gid, 1_000 if gid < 300 else 2_000 + gid, rng.randrange(40), 40 + rng.randrange(40),
+             rng.choice([0.0, 0.5, 1.0])) for gid in range(360)]
+    rng.shuffle(rows)
+    g = spark.createDataFrame(rows, "game_id bigint, t bigint, white_id bigint, black_id bigint, "
+                                    "score double")
+    sizes = [r["count"] for r in ratings.chunk_ids(g, 360, 40).groupBy("chunk").count().collect()]
+    assert len(sizes) > 5 and max(sizes) <= 80
+    rating, played = {}, {}
+    for _gid, _t, w, b, s in sorted(rows, key=lambda r: (r[1], r[0])):
+        ra, rb = rating.get(w, 1500.0), rating.get(b, 1500.0)
+        e = 1 / (1 + 10 ** ((rb - ra) / 400))
+        rating[w], rating[b] = ra + 20 * (s - e), rb - 20 * (s - e)
+        played[w], played[b] = played.get(w, 0) + 1, played.get(b, 0) + 1
+    got = ratings.replay_ratings(g, chunk_games=40).collect()
+    assert len(got) == len(rating)
+    for r in got:
+        assert r.rating == pytest.approx(rating[r.player_id], abs=1e-9)
+        assert r.games == played[r.player_id]
+
+
 def test_rating_drift_is_stored_minus_replayed(spark):
     rating, games = _python_replay(tables("sf0.001"))
     stored = dict(duck(tables("sf0.001")).execute(
