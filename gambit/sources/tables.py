@@ -60,15 +60,15 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     string aggregation buffer, which Spark runs as a sort aggregate, so the
     projected rows are de-duplicated whole instead, which is a hash aggregate
     and gives the same rows because copies are identical. Either way copies
-    combine map-side before the shuffle.
+    combine map-side before the shuffle, so a group of copies holding a
+    large share of the table sends one row per map task, not all its rows,
+    to the task that merges it. As every column of the whole-row form is a
+    grouping key, later filters on any column are pushed below it.
     """
     others = [f for f in df.schema.fields if f.name != key]
     if all(isinstance(f.dataType, FIXED_WIDTH) for f in others):
         return df.dropDuplicates([key])
-    # Hash-partitioning on the key satisfies the whole-row aggregate, so the
-    # result stays partitioned by the key and a following join on it needs
-    # no further shuffle.
-    return df.repartition(key).distinct()
+    return df.distinct()
 
 
 def read_csv(
