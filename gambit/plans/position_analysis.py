@@ -214,16 +214,16 @@ def opening_eval_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     ten-ply stage: positions, games, mean and spread of the score, the share
     of positions where White stands better, and White's mean result.
 
-    Positions are de-duplicated inside game-id partitions: copies are whole
-    rows, so keeping distinct projected rows is exact, and the join with the
-    game headers and the per-game distinct count reuse that partitioning, so
-    the position rows cross the network once.
+    Copies are whole rows, so keeping distinct projected rows is exact; the
+    de-duplication combines copies map-side before its shuffle, and only the
+    distinct rows, a few hundred per game at most, move on to the join with
+    the game headers.
     """
     e = eval_number("Eval")
     p = (positions(spark, tables_dir)
          .where(F.col("game_id").isNotNull() & F.col("Ply").isNotNull() & e.isNotNull())
          .select("position_id", "game_id", "Ply", e.alias("e"), TARGET)
-         .repartition("game_id").distinct())
+         .distinct())
     g = one_row_per_key(games(spark, tables_dir).select(
         "game_id", F.substring("eco", 1, 1).alias("opening_family")), "game_id")
     j = p.join(g, "game_id")
