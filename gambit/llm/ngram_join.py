@@ -6,11 +6,12 @@ set walks the tree once: what it shares with a common beginning is counted a
 single time for all sets below, and a branch is left as soon as the elements
 still to come cannot lift the overlap to the threshold.
 
-One tree over a whole corpus would be one task, so sets are dealt out first.
-The hash range is cut into ``BANDS`` stretches, and documents that agree on the
-first ``BAND_ELEMENTS`` elements of any stretch meet in one group. At a
-similarity of 0.85 two sets miss each other in all stretches with a chance
-below 1e-12 (at 0.8 below 1e-8); equal sets always meet.
+One tree over a whole corpus would be one task, so sets are dealt out first:
+documents that share a mark meet in one group. A mark is the hash of the first
+``MARK_ELEMENTS`` elements of a set under one of ``MARKS`` orders or, for sets
+of many elements, within one of ``MARKS`` stretches of the hash range. At a
+similarity of 0.85 two sets miss each other in all marks with a chance below
+1e-10 (at 0.8 about 1e-7); equal sets always meet.
 """
 
 from __future__ import annotations
@@ -27,25 +28,33 @@ from gambit.llm.components import connected_components
 from gambit.llm.text_hash import mix, shingle_set, words_by_text
 from gambit.sources.tables import read_table
 
-BANDS = 48
-BAND_ELEMENTS = 5
+MARKS = 40
+MARK_ELEMENTS = 5
+#: Sets of fewer elements are marked under several orders, sets of more by stretches;
+#: between the two, both ways, so that alike sets on either side share a way.
+MANY_ELEMENTS, FEW_ELEMENTS = 512, 1024
 #: Elements of all sets that one tree holds; larger groups are compared block by block.
 TREE_ELEMENTS = 1_000_000
 
-_EDGES = np.array([(i << 64) // BANDS for i in range(1, BANDS)], dtype=np.uint64)
+_EDGES = np.array([(i << 64) // MARKS for i in range(1, MARKS)], dtype=np.uint64)
+_ORDERS = mix(np.arange(1, MARKS + 1, dtype=np.uint64))[:, None] | np.uint64(1)
 _SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()),
-                     ("set_b", pa.int64()), ("bands", pa.list_(pa.int64()))])
+                     ("set_b", pa.int64()), ("marks", pa.list_(pa.int64()))])
 
 
-def band_signatures(elements: np.ndarray) -> np.ndarray:
-    """One hash per non-empty stretch of a sorted set: its first few elements."""
-    bounds = np.concatenate(([0], np.searchsorted(elements, _EDGES), [len(elements)]))
-    total = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for k in range(BAND_ELEMENTS):
-        at = bounds[:-1] + k
-        there = at < bounds[1:]
-        total[there] = mix(total[there] + elements[at[there]])
-    return total[bounds[1:] > bounds[:-1]].view(np.int64)
+def set_marks(elements: np.ndarray) -> np.ndarray:
+    """Marks of a sorted set: the hash of a few of its elements per order or stretch."""
+    marks, n, tags = [], len(elements), np.arange(1, MARKS + 1, dtype=np.uint64)
+    if 0 < n < FEW_ELEMENTS:
+        ordered, k = elements * _ORDERS, min(MARK_ELEMENTS, n)
+        first = np.partition(ordered, k - 1, axis=1)[:, :k]
+        marks.append(mix(mix(first).sum(1) + tags))
+    if n >= MANY_ELEMENTS:
+        starts = np.concatenate(([0], np.searchsorted(elements, _EDGES)))
+        full = np.diff(np.append(starts, n)) >= MARK_ELEMENTS
+        first = elements[starts[full][:, None] + np.arange(MARK_ELEMENTS)]
+        marks.append(mix(mix(first).sum(1) + tags[full] + np.uint64(MARKS)))
+    return np.concatenate(marks).view(np.int64) if marks else np.zeros(0, np.int64)
 
 
 def _sign(words: int):
@@ -57,7 +66,7 @@ def _sign(words: int):
                 s = shingle_set(hashes[a:b], words)
                 both = [int(x.sum(dtype=np.uint64).view(np.int64)) if len(s) else 0
                         for x in (mix(s), mix(s ^ np.uint64(0x5DEECE66D)))]
-                rows.append((len(s), *both, band_signatures(s)))
+                rows.append((len(s), *both, set_marks(s)))
             columns = list(zip(*rows)) if rows else [[], [], [], []]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), *(pa.array(c, t.type) for c, t in zip(columns, list(_SIGNED)[1:]))],
@@ -203,12 +212,12 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     """
     session.checkpoint_dir(docs.sparkSession)
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
-    signed = slim.mapInArrow(_sign(words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+    signed = slim.mapInArrow(_sign(words), "doc_id long, n_shingles long, set_a long, set_b long, marks array<long>"
                              ).checkpoint()
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_a", "set_b"]
-    first = filled.groupBy(*same).agg(F.min(F.struct("doc_id", "bands")).alias("f")).select(*same, "f.*")
-    marks = first.select(F.explode("bands").alias("mark"), "doc_id").repartition("mark")
+    first = filled.groupBy(*same).agg(F.min(F.struct("doc_id", "marks")).alias("f")).select(*same, "f.*")
+    marks = first.select(F.explode("marks").alias("mark"), "doc_id").repartition("mark")
     lead = marks.groupBy("mark").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n")).where("n > 1")
     met = connected_components(marks.join(lead, "mark").where("doc_id <> lead")
                                .select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
