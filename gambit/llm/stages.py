@@ -1,0 +1,16 @@
+"""Cut a job's lineage by writing its rows to the shared checkpoint folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from gambit import session
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """The same rows, read from a compressed table that survives lost executors."""
+    path = f"{session.checkpoint_dir(rows.sparkSession).rstrip('/')}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

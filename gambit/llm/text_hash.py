@@ -49,7 +49,20 @@ def _letters() -> tuple[np.ndarray, np.ndarray]:
     return letter, lower
 
 
-class WordBlock:
+class CharacterSums:
+    """Running hash sums over code points, from which any stretch is hashed."""
+
+    def __init__(self, points: np.ndarray):
+        values = mix(points.astype(np.uint64) + np.uint64(1))
+        up, self._down = _powers(max(BLOCK_CHARS * 2, 1 << int(len(values)).bit_length()))
+        self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)])))
+
+    def stretch(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the characters from starts to ends."""
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
+
+
+class WordBlock(CharacterSums):
     """The words of one block of texts: where each starts and ends, and whose it is."""
 
     def __init__(self, parts: list[tuple[int, str]], letters_only: bool):
@@ -66,14 +79,7 @@ class WordBlock:
         lengths = np.array([len(p) + 1 for _, p in parts], dtype=np.int64)
         owners = np.array([i for i, _ in parts], dtype=np.int64)
         self.owner = owners[np.searchsorted(np.cumsum(lengths), self.starts, side="right")]
-        values = mix(points.astype(np.uint64) + np.uint64(1))
-        size = max(BLOCK_CHARS * 2, 1 << int(len(values)).bit_length())
-        up, self._down = _powers(size)
-        self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)])))
-
-    def stretch(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hashes of the characters from starts to ends."""
-        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
+        super().__init__(points)
 
     def words(self) -> np.ndarray:
         return self.stretch(self.starts, self.ends)

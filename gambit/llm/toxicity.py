@@ -56,15 +56,18 @@ def text_marks(texts: list[str | None]) -> list[np.ndarray]:
 def label_model(votes: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Posterior of the positive class for each row of votes (true: marked, false: abstained).
 
-    Expectation maximisation from the starting labels. An abstaining voter is
-    no evidence, as most voters know one language only. A vote is divided by
+    Expectation maximisation anchored in the given labels: how often a voter
+    fires in either class comes half from them and half from the posterior, so
+    labels that most voters contradict lose their weight. A single abstaining
+    voter is no evidence, as most voters know one language only; that all of
+    them abstain is, and counts as a vote of its own. A vote is divided by
     the root of the number of voters it stands for: one, plus its correlations
     with the others within the two classes.
     """
-    v, p = votes.astype(np.float64), np.clip(start.astype(np.float64), 0.02, 0.98)
-    share = np.ones(v.shape[1])
+    v, p = np.column_stack((votes, ~votes.any(1))).astype(np.float64), np.clip(start.astype(np.float64), 0.02, 0.98)
+    prior, given, share = np.clip(p.mean(), 0.001, 0.999), p, np.ones(v.shape[1])
     for step in range(15):
-        prior = np.clip(p.mean(), 0.001, 0.999)
+        p = (p + given) / 2
         on = (p @ v + 0.1) / (p.sum() + 1)
         off = ((1 - p) @ v + 0.01) / ((1 - p).sum() + 1)
         if step in (2, 8):
@@ -76,6 +79,11 @@ def label_model(votes: np.ndarray, start: np.ndarray) -> np.ndarray:
     return p
 
 
+def over_chance(hot: np.ndarray, both: np.ndarray, rate: float) -> np.ndarray:
+    """Features that occur in toxic texts mostly, and more often than chance explains."""
+    return (both >= 3) & ((hot - both * rate) ** 2 > 20 * both * rate * (1 - rate)) & (hot > 0.6 * both)
+
+
 class LinearClassifier:
     """Weights of a small set of features; presence counts, not frequency."""
 
@@ -83,8 +91,7 @@ class LinearClassifier:
         owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         marks, place = np.unique(np.concatenate(rows), return_inverse=True)
         both, hot = np.bincount(place).astype(float), np.bincount(place, target[owner])
-        rate = target.mean()
-        telling = (both >= 3) & ((hot - both * rate) ** 2 > 20 * both * rate * (1 - rate)) & (hot > 0.6 * both)
+        telling = over_chance(hot, both, target.mean())
         self.marks = marks[telling]
         used = telling[place]
         column, row = (np.cumsum(telling) - 1)[place[used]], owner[used]
@@ -119,9 +126,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> LinearClassifier | None:
     marks, place = np.unique(np.concatenate(rows), return_inverse=True)
     both = np.bincount(place)
     hot = np.bincount(place, np.repeat(label, [len(r) for r in rows]))
-    lift = (hot + 0.1) / (both - hot + 0.5)
-    patterns = marks[np.lexsort((marks, -lift * np.sqrt(hot)))][: MAX_VOTERS]
-    patterns = patterns[np.isin(patterns, marks[(hot >= 3) & (hot > 0.7 * both)])]
+    lift, telling = (hot + 0.1) / (both - hot + 0.5), over_chance(hot, both, label.mean())
+    patterns = marks[telling][np.lexsort((marks[telling], -(lift * np.sqrt(hot))[telling]))][: MAX_VOTERS]
     lexicon = np.unique(_marks(next(word_blocks([" ".join(INSULTS)], letters_only=True)))[-1])
     voters = np.union1d(patterns, lexicon)
     votes = np.stack([np.isin(voters, r, assume_unique=True) for r in rows])
