@@ -115,9 +115,9 @@ def pack_documents(docs: DataFrame, encoder: PairEncoder, end_id: int, size: int
     sizes = counts.groupBy("bin").agg(F.sum("n").alias("n")).select(
         "bin", F.coalesce(F.sum("n").over(before(Window)), F.lit(0)).alias("packed_before"))
     served = F.coalesce(F.sum("n").over(before(Window.partitionBy("queue"))), F.lit(0))
-    plan = (counts.withColumn("served", served).join(sizes, "bin")
-            .join(shares.select("queue", (F.col("share") / whole).alias("share")), "queue")
-            .select("bin", "queue", "share", (F.col("share") * F.col("packed_before") - F.col("served")).alias("credit")))
+    plan = written(counts.withColumn("served", served).join(sizes, "bin")
+                   .join(shares.select("queue", (F.col("share") / whole).alias("share")), "queue")
+                   .select("bin", "queue", "share", (F.col("share") * F.col("packed_before") - F.col("served")).alias("credit")))
     return tokens.select(own_bin, "queue", "doc_id", "ids").groupBy("bin").cogroup(plan.groupBy("bin")).applyInPandas(
         _pack(size), "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.llm.text_hash import words_by_text
@@ -130,24 +130,27 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
     return model
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better) of every document; null text counts as empty."""
+def quality_score(model: FactorisationMachine, docs: DataFrame) -> Column:
+    """Score of the column ``text``: 0 to 1, higher is better; null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            for at in range(0, len(f), 1000):
-                part = f.iloc[at : at + 1000]
-                yield pd.DataFrame({"doc_id": part["doc_id"],
-                                    "score": shared.value.score(*features(part["text"].tolist())).astype(float)})
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        parts = [texts.iloc[at : at + 1000].tolist() for at in range(0, len(texts), 1000)]
+        return pd.Series(np.concatenate([shared.value.score(*features(p)) for p in parts]).astype(float) if parts else [])
+
+    return score("text")
+
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(run, "doc_id long, score double")
+def keep_good_documents(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
+    """The documents that score at least GOOD, with all their columns."""
+    return docs.where(quality_score(model, docs) >= GOOD)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels outside the held-out fold."""
     docs = read_table(spark, tables_dir, "documents")
     model = fit_quality(docs, read_table(spark, tables_dir, "labels"))
-    return score_quality(docs, model).select(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), quality_score(model, docs).alias("score")).select(
         "doc_id", (fold("doc_id", 4) == HELD_OUT_FOLD).alias("held_out"), "score",
         (F.col("score") >= GOOD).cast("int").alias("predicted"))
