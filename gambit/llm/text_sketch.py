@@ -10,6 +10,8 @@ Where that fails, both texts are sketched again with twice the blocks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from gambit.sources.tables import read_table
 #: A line that is longer counts as several paragraphs of this many characters.
 PARAGRAPH_CHARS = 200
 #: Cells of a block, in three rows of which each digest hits one cell.
-ROWS, ROW_CELLS = 3, 8
+ROWS, ROW_CELLS = 3, 32
 #: Digests for which a block is laid out, and times that cells are searched for single digests.
 BLOCK_DIGESTS, PEELINGS = 8, 8
 #: Low bits of a digest that check the others.
@@ -29,7 +31,12 @@ CHECK = 0xFFFF
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's paragraphs, each with a checksum in its low bits."""
     pieces = F.regexp_extract_all(text, F.lit(f"[^\\n]{{1,{PARAGRAPH_CHARS}}}"), F.lit(0))
-    return F.array_distinct(F.transform(pieces, lambda p: _checked(F.xxhash64(p))))
+    return F.array_distinct(F.transform(F.transform(pieces, lambda p: F.xxhash64(p)), _checked))
+
+
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is worked out once, however often ``then`` names it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
 def _checked(h: Column) -> Column:
@@ -39,35 +46,36 @@ def _checked(h: Column) -> Column:
 
 def _cell(digest: Column, row: Column) -> Column:
     """Place of a digest within a row of its block."""
-    return F.call_function("shiftrightunsigned", digest, (row * 3 + 18).cast("int")).bitwiseAND(F.lit(ROW_CELLS - 1)).cast("int")
+    return F.call_function("shiftrightunsigned", digest, (row * 5 + 18).cast("int")).bitwiseAND(F.lit(ROW_CELLS - 1)).cast("int")
 
 
 def _cells(digests: DataFrame, keys: list[str]) -> DataFrame:
     """Cells of each key's sketch; ``digests`` has ``digest``, ``sign`` and the number of ``blocks``."""
     spread = digests.withColumn("block", F.pmod(F.xxhash64("digest", "blocks"), F.col("blocks")).cast("int")).withColumn(
-        "row", F.explode(F.array(*map(F.lit, range(ROWS)))))
-    return (spread.groupBy(*keys, "block", (F.col("row") * ROW_CELLS + _cell(F.col("digest"), F.col("row"))).alias("cell"))
+        "line", F.explode(F.array(*map(F.lit, range(ROWS)))))
+    return (spread.groupBy(*keys, "block", (F.col("line") * ROW_CELLS + _cell(F.col("digest"), F.col("line"))).cast("int").alias("cell"))
             .agg(F.sum("sign").cast("int").alias("n"), F.bit_xor("digest").alias("x")))
 
 
 def _peel(cells: Column) -> Column:
-    """Struct of the digests found and what is left in a block's cells after peeling."""
-    every = F.transform(F.sequence(F.lit(0), F.lit(ROWS * ROW_CELLS - 1)), lambda i: F.coalesce(
-        F.try_element_at(F.map_from_entries(cells), i), F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("x"))))
-
+    """Struct of how many digests peeling finds in a block, and the cells it cannot empty."""
     def search(state: Column, _: Column) -> Column:
-        single = F.array_distinct(F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (_checked(c["x"]) == c["x"])))
-        return F.struct(_without(state["cells"], single).alias("cells"), (state["found"] + F.size(single)).alias("found"))
+        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (_checked(c["x"]) == c["x"]))
+        found = F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["x"].alias("x"))))
+        placed = F.transform(found, lambda s: F.struct(s["n"].alias("n"), s["x"].alias("x"), F.array(
+            *[_cell(s["x"], F.lit(r)) + r * ROW_CELLS for r in range(ROWS)]).alias("at")))
+        return _with(placed, lambda p: F.struct(
+            _without(state["cells"], p).alias("cells"), (state["found"] + F.size(p)).alias("found")))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), F.struct(every.alias("cells"), F.lit(0).alias("found")), search)
+    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), start, search)
 
 
-def _without(cells: Column, single: Column) -> Column:
-    def one(c: Column, i: Column) -> Column:
-        row, place = F.floor(i / ROW_CELLS).cast("int"), i % ROW_CELLS
-        return F.aggregate(F.filter(single, lambda s: _cell(s["x"], row) == place), c, lambda a, s: F.struct(
-            (a["n"] - s["n"]).alias("n"), a["x"].bitwiseXOR(s["x"]).alias("x")))
-    return F.transform(cells, one)
+def _without(cells: Column, found: Column) -> Column:
+    """The cells that still hold something once the found digests are taken out."""
+    taken = lambda c: F.aggregate(F.filter(found, lambda s: F.array_contains(s["at"], c["cell"])), c, lambda a, s: F.struct(
+        a["cell"].alias("cell"), (a["n"] - s["n"]).alias("n"), a["x"].bitwiseXOR(s["x"]).alias("x")))
+    return F.filter(F.transform(cells, taken), lambda c: (c["n"] != 0) | (c["x"] != 0))
 
 
 def differences(pairs: DataFrame) -> DataFrame:
@@ -84,11 +92,11 @@ def differences(pairs: DataFrame) -> DataFrame:
             F.transform("a", lambda d: F.struct(d.alias("digest"), F.lit(1).alias("sign"))),
             F.transform("b", lambda d: F.struct(d.alias("digest"), F.lit(-1).alias("sign"))))).alias("d")).select("pair", "blocks", "d.*")
         held = _cells(signed, ["pair"]).where("n <> 0 or x <> 0")
-        peeled = held.groupBy("pair", "block").agg(F.collect_list(F.struct("cell", F.struct("n", "x"))).alias("cells")).select(
+        peeled = held.groupBy("pair", "block").agg(F.collect_list(F.struct("cell", "n", "x")).alias("cells")).select(
             "pair", _peel(F.col("cells")).alias("p"))
         result = peeled.groupBy("pair").agg(
             F.sum("p.found").alias("n_differ"),
-            F.bool_and(F.forall("p.cells", lambda c: (c["n"] == 0) & (c["x"] == 0))).alias("whole"))
+            F.bool_and(F.size("p.cells") == 0).alias("whole"))
         result = written(left.select("pair").join(result, "pair", "left").select(
             "pair", F.coalesce("n_differ", F.lit(0)).alias("n_differ"), F.coalesce("whole", F.lit(True)).alias("whole")))
         found = result.where("whole").select("pair", "n_differ")
@@ -99,13 +107,15 @@ def differences(pairs: DataFrame) -> DataFrame:
         left = written(left.join(failed, "pair", "left_semi").withColumn("blocks", F.col("blocks") * 2))
 
 
-def fingerprint(digests: Column) -> Column:
-    """A text's sketch of one block as a string: the count and content of each cell."""
-    def cell(i: Column) -> Column:
-        row, place = F.floor(i / ROW_CELLS).cast("int"), i % ROW_CELLS
-        held = F.filter(digests, lambda d: _cell(d, row) == place)
-        return F.concat_ws(":", F.size(held), F.lower(F.hex(F.aggregate(held, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d)))))
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(ROWS * ROW_CELLS - 1)), cell), ",")
+def fingerprints(versions: DataFrame) -> DataFrame:
+    """``fingerprint`` and ``edited_fingerprint`` of each ``row``: its filled cells as cell:count:content."""
+    digests = versions.select("row", F.lit(1).alias("blocks"), F.explode(F.concat(
+        F.transform("own", lambda d: F.struct(d.alias("digest"), F.lit(0).alias("side"))),
+        F.transform("edited", lambda d: F.struct(d.alias("digest"), F.lit(1).alias("side"))))).alias("d"))
+    cells = _cells(digests.select("row", "blocks", "d.*").withColumn("sign", F.lit(1)), ["row", "side"])
+    shown = F.concat_ws(":", "cell", "n", F.lower(F.hex("x")))
+    of = lambda side: F.array_join(F.array_sort(F.collect_list(F.when(F.col("side") == side, shown))), ",")
+    return cells.groupBy("row").agg(of(0).alias("fingerprint"), of(1).alias("edited_fingerprint"))
 
 
 def next_ids(docs: DataFrame) -> DataFrame:
@@ -137,8 +147,9 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     counted = differences(pairs.select((F.col("row") * 2 + F.col("p.side")).alias("pair"), "p.a", "p.b"))
     by_row = counted.groupBy(F.shiftright("pair", 1).alias("row")).agg(
         *[F.max(F.when(F.col("pair") % 2 == side, F.col("n_differ"))).alias(name) for side, name in enumerate(("d_edited", "d_next"))])
-    return versions.join(by_row, "row").select(
-        "*", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
+    return versions.join(by_row, "row").join(fingerprints(versions), "row", "left").fillna(
+        "", ["fingerprint", "edited_fingerprint"]).select(
+        *versions.columns, "fingerprint", "edited_fingerprint",
         likeness("own", "edited", F.col("d_edited")).alias("near_edited"), likeness("own", "next", F.col("d_next")).alias("near_next"))
 
 
