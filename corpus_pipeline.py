@@ -16,7 +16,7 @@ from gambit.llm.ngram_join import keep_one_per_group
 from gambit.llm.packing import pack_documents
 from gambit.llm.personal_data import fit_judge, redact
 from gambit.llm.quality import fit_quality, keep_good_documents
-from gambit.llm.stages import written
+from gambit.session import written
 from gambit.sources.tables import read_table
 
 #: Token that closes every document.

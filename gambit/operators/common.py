@@ -5,29 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest aggregate that is turned into a local, broadcast table.
-SMALL_TABLE_ROWS = 200_000
-
-
-def bounded(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> tuple[DataFrame, bool]:
-    """Materialise a small aggregate as a local table with a proven row count.
-
-    At most ``max_rows + 1`` rows are fetched. When the table fits, it comes
-    back as a local relation, broadcast to every task and cut from the
-    lineage of the scan that produced it. When it does not fit, the original
-    distributed DataFrame is returned and joins on it stay shuffle joins.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        local = df.sparkSession.createDataFrame(rows, df.schema)
-        return F.broadcast(local), True
-    return df, False
-
-
-def small_table(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    return bounded(df, max_rows)[0]
-
-
 def join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating null as a value equal to itself.
 

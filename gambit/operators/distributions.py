@@ -4,7 +4,7 @@ counts, box statistics and violins.
 Design for large inputs:
 
 - Per-column edges and bandwidths come from one global aggregate, which is
-  tiny and joined back as a broadcast table.
+  tiny and saved as a table whose size lets Spark pick the join.
 - Counts are partial aggregates, so each task ships at most one row per bin.
 - Densities are computed from value counts, which is exact and collapses
   repeated values before the grid expansion.
@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit.functions.chess import finite
-from gambit.operators.common import join_keys, small_table
+from gambit.operators.common import join_keys
 from gambit.operators.prepare import as_double
-from gambit.session import checkpoint_dir
+from gambit.session import checkpoint_dir, written
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -67,7 +67,7 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 50) -> DataFrame:
     Output: ``column_name, bin, lo, hi, n``. A column without values has no rows.
     """
     long = long_values(df, cols)
-    edges = small_table(column_ranges(long, ["column_name"]))
+    edges = written(column_ranges(long, ["column_name"]))
     counts = (long.join(edges.select("column_name", "lo0", "hi0"), "column_name")
               .groupBy("column_name", bin_index(F.col("x"), F.col("lo0"), F.col("hi0"), bins)
                        .alias("bin"))
@@ -108,7 +108,7 @@ def _density(long: DataFrame, keys: list[str], points: int, cut: float) -> DataF
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     grid = grid.withColumn(
         "gx", F.col("glo") + F.col("point") * (F.col("ghi") - F.col("glo")) / F.lit(points - 1))
-    grid = small_table(grid.select(*keys, "point", "gx", "n", "h"))
+    grid = written(grid.select(*keys, "point", "gx", "n", "h"))
     vc = value_counts(long, keys)
     z = (F.col("gx") - F.col("x")) / F.col("h")
     contrib = F.col("cnt") * F.exp(F.lit(-0.5) * z * z) / (F.lit(SQRT_2PI) * F.col("n") * F.col("h"))
@@ -240,7 +240,7 @@ def exact_quantiles(vc: DataFrame, keys: list[str], probs: list[float],
     the bins holding each wanted rank are found from running bin totals, and
     only the values inside those bins are ranked. Output: ``keys..., q, value``.
     """
-    stats = small_table(vc.groupBy(*keys).agg(
+    stats = written(vc.groupBy(*keys).agg(
         F.min("x").alias("vmin"), F.max("x").alias("vmax"), F.sum("cnt").alias("n")))
     span = F.col("vmax") - F.col("vmin")
     fb = F.when(span == 0, F.lit(0)).otherwise(
@@ -249,7 +249,7 @@ def exact_quantiles(vc: DataFrame, keys: list[str], probs: list[float],
     binned = join_keys(vc, stats.select(*keys, "vmin", "vmax"), keys).withColumn("fb", fb)
     bin_totals = binned.groupBy(*keys, "fb").agg(F.sum("cnt").alias("bc"))
     wb = Window.partitionBy(*keys).orderBy("fb").rowsBetween(Window.unboundedPreceding, 0)
-    bin_totals = small_table(bin_totals.withColumn("b_end", F.sum("bc").over(wb))
+    bin_totals = written(bin_totals.withColumn("b_end", F.sum("bc").over(wb))
                              .withColumn("b_start", F.col("b_end") - F.col("bc")))
     pos = (F.col("n") - 1) * F.col("q")
     targets = stats.select(*keys, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs]))
@@ -257,11 +257,11 @@ def exact_quantiles(vc: DataFrame, keys: list[str], probs: list[float],
     targets = targets.select(*keys, "q", pos.alias("pos"),
                              F.explode(F.array(F.floor(pos).cast("bigint"),
                                                F.ceil(pos).cast("bigint"))).alias("rank"))
-    located = small_table(join_keys(targets, bin_totals, keys)
+    located = written(join_keys(targets, bin_totals, keys)
                           .where((F.col("b_start") <= F.col("rank")) & (F.col("rank") < F.col("b_end")))
                           .select(*keys, "q", "pos", "rank", "fb", "b_start"))
     wanted_bins = located.select(*keys, "fb").distinct()
-    in_bins = join_keys(binned, F.broadcast(wanted_bins), keys + ["fb"], "left_semi")
+    in_bins = join_keys(binned, wanted_bins, keys + ["fb"], "left_semi")
     wv = Window.partitionBy(*keys, "fb").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (in_bins.withColumn("v_end", F.sum("cnt").over(wv))
               .withColumn("v_start", F.col("v_end") - F.col("cnt")))
@@ -282,7 +282,7 @@ def _box_table(long: DataFrame, keys: list[str]) -> DataFrame:
            .agg(*[F.max(F.when(F.col("q") == p, F.col("value"))).alias(name)
                   for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]))
     iqr = F.col("q3") - F.col("q1")
-    box = small_table(box.withColumns({"fence_lo": F.col("q1") - 1.5 * iqr,
+    box = written(box.withColumns({"fence_lo": F.col("q1") - 1.5 * iqr,
                                        "fence_hi": F.col("q3") + 1.5 * iqr}))
     whiskers = (join_keys(vc, box, keys)
                 .groupBy(*keys)
@@ -293,7 +293,7 @@ def _box_table(long: DataFrame, keys: list[str]) -> DataFrame:
         "whisker_lo": F.least(F.col("wlo"), F.col("q1")),
         "whisker_hi": F.greatest(F.col("whi"), F.col("q3")),
     })
-    box = small_table(box)
+    box = written(box)
     outliers = (join_keys(vc, box.select(*keys, "whisker_lo", "whisker_hi"), keys)
                 .where((F.col("x") < F.col("whisker_lo")) | (F.col("x") > F.col("whisker_hi")))
                 .groupBy(*keys).agg(F.sum("cnt").alias("n_outliers")))
@@ -318,7 +318,7 @@ def box_outliers(df: DataFrame, cols: list[str], by: str, key: str = "position_i
     Output: ``<by>, column_name, <key>, value``."""
     long = long_values(df, cols, by=[by], keep=[key])
     box = _box_table(long, [by, "column_name"])
-    fences = small_table(box.select(by, "column_name", "whisker_lo", "whisker_hi"))
+    fences = written(box.select(by, "column_name", "whisker_lo", "whisker_hi"))
     return (join_keys(long, fences, [by, "column_name"])
             .where((F.col("x") < F.col("whisker_lo")) | (F.col("x") > F.col("whisker_hi")))
             .select(by, "column_name", key, F.col("x").alias("value")))

@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gambit.functions.chess import keyed_fraction_test
+from gambit.operators.common import join_keys
+from gambit.session import written
 
 
-def sample_to_size(df: DataFrame, size: int = 10_000, seed: int = 1234) -> DataFrame:
-    """Bernoulli sample without replacement with an expected ``size`` rows.
+def keyed_uniform(key: Column, seed: int) -> Column:
+    """A number in [0, 1) that depends on the seed and the key alone."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / 2**32
 
-    Each row is kept independently with probability ``min(1, size / N)``;
-    with at most ``size`` rows the input comes back whole. The count is one
-    aggregate; the sample itself is a per-partition filter with no shuffle.
+
+def sample_to_size(df: DataFrame, key: str, size: int = 10_000, seed: int = 1234) -> DataFrame:
+    """Sample without replacement with an expected ``size`` rows.
+
+    Each row is kept with probability ``min(1, size / N)`` by a hash of the
+    seed, its key and its number among the rows of that key, so the same rows
+    come back however the table is split. Copies are drawn separately.
     """
     n = df.count()
     if n <= size:
         return df
-    return df.sample(withReplacement=False, fraction=size / n, seed=seed)
+    copy = lambda i: keyed_uniform(F.concat_ws("#", F.col(key).cast("string"), i), seed) < size / n
+    drawn = (df.groupBy(key).agg(F.count("*").alias("n"))
+             .select(key, F.filter(F.sequence(F.lit(1).cast("long"), "n"), copy).alias("__drawn")).where(F.size("__drawn") > 0))
+    order = Window.partitionBy(key).orderBy(F.xxhash64(*df.columns))
+    return (join_keys(df, drawn, [key]).withColumn("__copy", F.row_number().over(order).cast("long"))
+            .where(F.array_contains("__drawn", F.col("__copy"))).select(*df.columns))
 
 
 def keyed_split(df: DataFrame, key: str, train: float = 0.8, seed: int = 1234,
@@ -33,21 +46,12 @@ def keyed_split(df: DataFrame, key: str, train: float = 0.8, seed: int = 1234,
     return df.withColumn(out, F.when(is_train, F.lit("train")).otherwise(F.lit("test")))
 
 
-def train_test_split(df: DataFrame, key: str, train: float = 0.8,
-                     seed: int = 1234) -> tuple[DataFrame, DataFrame]:
-    """Disjoint, complete training and test sets by hashed key."""
-    sided = keyed_split(df, key, train, seed, out="__side")
-    return (sided.where(F.col("__side") == "train").drop("__side"),
-            sided.where(F.col("__side") == "test").drop("__side"))
-
-
-def stratified_sample(df: DataFrame, col: str, per_class: int = 1000,
+def stratified_sample(df: DataFrame, col: str, key: str, per_class: int = 1000,
                       seed: int = 1234) -> DataFrame:
-    """About ``per_class`` rows of each class, each row kept independently
-    with probability ``min(1, per_class / n_c)``. Class sizes are one grouped
-    count, bounded by the number of classes."""
-    counts = df.groupBy(col).count().collect()
-    fractions = {r[col]: min(1.0, per_class / r["count"]) for r in counts if r[col] is not None}
-    if not fractions:
-        return df.limit(0)
-    return df.sampleBy(col, fractions, seed)
+    """About ``per_class`` rows of each class of ``col``, chosen by a hash of the seed and ``key``.
+
+    Each row is kept with probability ``min(1, per_class / n_c)``; rows
+    without a class are left out.
+    """
+    sizes = written(df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("__n")))
+    return df.join(sizes, col).where(keyed_uniform(F.col(key), seed) < per_class / F.col("__n")).select(*df.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gambit.functions.chess import eval_number, is_number_text
 from gambit.operators.common import copies_by_key
-from gambit.session import output_dir
+from gambit.session import run_dir
 from gambit.sources.tables import (distinct_positions, eval_updates, games, one_row_per_key,
                                    players, positions, tournaments)
 
@@ -48,7 +48,7 @@ def merge_eval_updates(spark: SparkSession, tables_dir: str, out: str | None = N
     The merged table is rebuilt from the source tables and overwritten, so a
     rerun with the same feed gives the same table.
     """
-    out = out or output_dir(spark, "merge_eval_updates")
+    out = out or run_dir(spark, "merge_eval_updates")
     base = distinct_positions(positions(spark, tables_dir).select(
         "position_id", "game_id", "Eval", "engine_depth", "analysed_at", "Result"))
     win = latest_messages(eval_updates(spark, tables_dir)).select(

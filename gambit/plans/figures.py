@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gambit.functions.chess import FEATURES, TARGET
 from gambit.operators import distributions as dist
 from gambit.operators.profile import class_counts
-from gambit.session import output_dir
+from gambit.session import run_dir
 from gambit.sources.tables import distinct_positions, positions
 
 BOX_COLUMNS = ["Ply", "Eval"]
@@ -65,7 +65,7 @@ def distribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     a narrow copy. Returns an index: one row per figure with its row count
     and folder.
     """
-    base = output_dir(spark, "distribution_report")
+    base = run_dir(spark, "distribution_report")
     feats = _features(spark, tables_dir)
     feats.write.mode("overwrite").parquet(f"{base}/_features")
     feats = spark.read.parquet(f"{base}/_features")

@@ -146,10 +146,15 @@ def country_top_players(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "rating")
 
 
+def lower_each(text: Column) -> Column:
+    """Lower case character by character: a final sigma is a sigma, and a dotted I one letter."""
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))
+
+
 def duplicate_handles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players whose handle matches another's once case and surrounding white
     space are ignored."""
-    p = players(spark, tables_dir).select("player_id", F.lower(trim_ws("handle")).alias("norm"))
+    p = players(spark, tables_dir).select("player_id", lower_each(trim_ws("handle")).alias("norm"))
     shared = (p.groupBy("norm").agg(F.min("player_id").alias("keeper_id"),
                                     F.count(F.lit(1)).alias("n_accounts"))
               .where(F.col("n_accounts") > 1))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gambit.functions.chess import FEATURES
 from gambit.operators import evaluation, models, prepare, sampling
-from gambit.session import input_tag, output_dir
+from gambit.session import input_tag, output_dir, run_dir, source_dir
 from gambit.sources.tables import positions, table_path, write_csv
 
 log = logging.getLogger(__name__)
@@ -69,9 +69,12 @@ def fitted_model(spark: SparkSession, tables_dir: str, kind: str,
     return model
 
 
-def model_path(spark: SparkSession, tables_dir: str, kind: str, split: str = "by_position") -> str:
-    fitted_model(spark, tables_dir, kind, split)
-    return f"{_model_root(spark, tables_dir)}/{split}/{kind}"
+def published_model(spark: SparkSession, tables_dir: str, kind: str) -> PipelineModel:
+    """The model that serves new positions: fitted and published once, then loaded whatever has landed since."""
+    path = f"{source_dir(spark, 'published_models', table_path(tables_dir, 'positions'))}/{kind}"
+    if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        models.save_model(fitted_model(spark, tables_dir, kind), path)
+    return models.load_model(path)
 
 
 def test_predictions(spark: SparkSession, tables_dir: str, kind: str,
@@ -110,7 +113,7 @@ def forest_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_outcomes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Score every clean position with the random forest and write the scores."""
-    out = out or output_dir(spark, "predict_outcomes")
+    out = out or run_dir(spark, "predict_outcomes")
     model = fitted_model(spark, tables_dir, "random_forest")
     scored = models.predict(model, modelling_table(spark, tables_dir), keep=["position_id"])
     scored.write.mode("overwrite").parquet(out)
@@ -134,7 +137,7 @@ def train_compare_outcome_models(spark: SparkSession, tables_dir: str,
     sets. The table is saved as a CSV folder with a header, together with
     the training and test row counts.
     """
-    out = out or output_dir(spark, "train_compare_outcome_models")
+    out = out or run_dir(spark, "train_compare_outcome_models")
     scores = evaluation.evaluate(_all_test_predictions(spark, tables_dir), by=["model"])
     scores = scores.select("model", "metric", "value")
     scores.write.mode("overwrite").parquet(f"{out}/scores_table")
@@ -151,7 +154,7 @@ def model_diagnostics_report(spark: SparkSession, tables_dir: str,
                              out: str | None = None) -> DataFrame:
     """Test confusion counts of each model, and the forest's importances,
     saved as CSV folders."""
-    out = out or output_dir(spark, "model_diagnostics_report")
+    out = out or run_dir(spark, "model_diagnostics_report")
     counts = evaluation.confusion_matrix(_all_test_predictions(spark, tables_dir),
                                          by=["model"], classes=CLASSES)
     counts.write.mode("overwrite").parquet(f"{out}/confusion_table")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gambit.functions.chess import FEATURES, TARGET
 from gambit.operators import prepare, profile, sampling
-from gambit.session import output_dir
+from gambit.session import run_dir
 from gambit.sources.tables import distinct_positions, positions, write_csv
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_positions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Profile the five position columns before and after filling, and save the
     summary, missing-value counts and feature correlations as CSV folders."""
-    out = out or output_dir(spark, "profile_positions")
+    out = out or run_dir(spark, "profile_positions")
     raw = positions(spark, tables_dir).select("position_id", *PROFILE_COLUMNS)
     summary = profile.missing_profile(raw, PROFILE_COLUMNS)
     summary.write.mode("overwrite").parquet(f"{out}/summary_table")
@@ -96,7 +96,7 @@ def clean_positions(spark: SparkSession, tables_dir: str, out: str | None = None
     written, so the report costs no extra pass. The report is saved as JSON
     next to the table.
     """
-    out = out or output_dir(spark, "clean_positions")
+    out = out or run_dir(spark, "clean_positions")
     obs = Observation("clean_positions")
     clean = prepare.clean_positions_frame(positions(spark, tables_dir), FEATURES, obs)
     clean.write.mode("overwrite").parquet(f"{out}/table")
@@ -136,7 +136,7 @@ def sample_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About 10,000 position rows drawn uniformly without replacement, seed 1234."""
     df = positions(spark, tables_dir).select("position_id", "game_id", "Ply", "GamePly",
                                              "HasCastled", "Eval", TARGET)
-    return sampling.sample_to_size(df, 10_000, 1234)
+    return sampling.sample_to_size(df, "position_id", 10_000, 1234)
 
 
 def split_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def sample_per_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About 1,000 positions of each game result."""
     df = distinct_positions(positions(spark, tables_dir).select("position_id", TARGET))
     df = df.where(F.col(TARGET).isin(0.0, 0.5, 1.0))
-    return sampling.stratified_sample(df, TARGET, 1000, 1234)
+    return sampling.stratified_sample(df, TARGET, "position_id", 1000, 1234)
 
 
 # Reference SQL (DuckDB, tables as views) for the jobs above.
@@ -250,7 +250,7 @@ def save_profile_csv(spark: SparkSession, tables_dir: str, out: str | None = Non
     a header; returns the null counts read back with an explicit schema."""
     from gambit.sources.tables import read_csv
 
-    out = out or output_dir(spark, "profile_csv")
+    out = out or run_dir(spark, "profile_csv")
     raw = positions(spark, tables_dir)
     write_csv(profile.summary_stats(raw, SUMMARY_COLUMNS), f"{out}/summary")
     write_csv(profile.null_counts(raw), f"{out}/null_counts")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gambit.functions.chess import TARGET, eval_number, has_valid_result, is_number_text
 from gambit.operators import evaluation
-from gambit.session import output_dir
+from gambit.session import run_dir
 from gambit.sources.tables import distinct_positions, positions, write_csv
 
 RULE_THRESHOLDS = {"rule_10": 10, "rule_25": 25, "rule_100": 100}
@@ -74,7 +74,7 @@ def rule_model_comparison(spark: SparkSession, tables_dir: str,
     carries one prediction per rule, and one grouped count per rule and
     class pair feeds all twelve metrics.
     """
-    out = out or output_dir(spark, "model_comparison")
+    out = out or run_dir(spark, "model_comparison")
     base = scorable_positions(spark, tables_dir)
     preds = F.array(*[F.struct(F.lit(name).alias("model"), rule_prediction(t).alias("prediction"))
                       for name, t in RULE_THRESHOLDS.items()])

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.gambit.outputDir"
 
@@ -36,6 +37,27 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new output folder for one run of a job, so results of earlier runs stay readable."""
+    return output_dir(spark, job, uuid.uuid4().hex)
+
+
+def source_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where a job keeps its progress over one source, whatever lands there later."""
+    return output_dir(spark, job, hashlib.sha1(source.encode()).hexdigest()[:12])
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """The same rows, read from a compressed table in the shared checkpoint folder.
+
+    This cuts the lineage in a way that survives lost executors, and tells
+    Spark the table's size, from which it picks the joins.
+    """
+    path = f"{checkpoint_dir(rows.sparkSession).rstrip('/')}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def input_tag(spark: SparkSession, *paths: str) -> str:
     """A short tag that changes when an input path or its contents change.
 

@@ -31,14 +31,6 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(stream_source_path(path))
 
 
-def read_stream_path(spark: SparkSession, path: str, schema,
-                     files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_source_path(path))
-
-
 def run_available(writer, timeout_s: float | None = None):
     """Process everything available now, then stop; returns the finished query."""
     q = writer.trigger(availableNow=True).start()
@@ -61,15 +53,15 @@ def append_changes(updates: DataFrame, log: str, batch_id: int) -> None:
     updates.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
 
 
-def latest_changes(spark: SparkSession, log: str, key: str, columns: list[str]) -> DataFrame:
+def latest_changes(spark: SparkSession, log: str, keys: list[str], columns: list[str]) -> DataFrame:
     """The current table behind a change log: per key, the row of the latest batch.
 
-    One aggregation on ``key``, combined map-side before the shuffle, so a key
+    One aggregation on ``keys``, combined map-side before the shuffle, so a key
     changed in many batches costs one partial row per task.
     """
     from pyspark.sql import functions as F
 
-    rest = [c for c in columns if c != key]
-    per = (spark.read.parquet(log).groupBy(key)
+    rest = [c for c in columns if c not in keys]
+    per = (spark.read.parquet(log).groupBy(*keys)
            .agg(F.max(F.struct("batch_id", *rest)).alias("w")))
-    return per.select(key, *[F.col(f"w.{c}").alias(c) for c in rest])
+    return per.select(*keys, *[F.col(f"w.{c}").alias(c) for c in rest])

@@ -1,8 +1,10 @@
 """Continuous ingest of landed position CSV files.
 
 Landed files arrive as rows of (file_name, line_no, line). Each micro-batch
-is parsed with the same expressions as the batch ingest. A file seen in an
-earlier batch adds nothing; copies of a line within a batch collapse. The
+is parsed with the same expressions as the batch ingest. A line seen before,
+known by its file and number, adds nothing. A file's lines may come in several
+batches: its header is kept for later ones, and lines that come before their
+header wait for it. The
 outputs of a batch are written into partitions named by the batch id with
 partition overwrite, so replaying a batch after a failure rewrites the same
 files: no loss and no duplicates on restart.
@@ -13,46 +15,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gambit.plans.outcome_models import path_exists
-from gambit.session import input_tag, output_dir
+from gambit.session import source_dir
 from gambit.sources.tables import table_path
 from gambit.sources import landed_csv
 from gambit.streaming.common import read_stream, run_available
 
 
+#: Fixed, as the first batches may hold no complete line yet.
+ROWS_SCHEMA = "file_name string, line_no bigint, Ply int, GamePly int, HasCastled int, Eval string, Result double"
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
 def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out: str) -> None:
-    """Parse one micro-batch of landed lines into the three output tables."""
-    lines = lines.distinct()
-    files_path = f"{out}/files"
-    if path_exists(spark, files_path):
-        seen = spark.read.parquet(files_path).where(F.col("batch_id") < batch_id)
-        lines = lines.join(seen.select("file_name").distinct(), "file_name", "left_anti")
-    lines = lines.cache()
-    try:
-        classified = landed_csv.classified_lines(lines)
-        _write_batch(landed_csv.typed_rows(classified), f"{out}/rows", batch_id)
-        _write_batch(landed_csv.quarantined(classified), f"{out}/quarantine", batch_id)
-        _write_batch(lines.select("file_name").distinct(), files_path, batch_id)
-    finally:
-        lines.unpersist()
+    """Parse one micro-batch of new lines into the output tables."""
+    _write_batch(lines, f"{out}/lines", batch_id)
+    landed = spark.read.parquet(f"{out}/lines").where(F.col("batch_id") <= batch_id)
+    new, header = F.col("batch_id") == batch_id, F.col("line_no") == 1
+    started = landed.where(new & header).select("file_name").distinct()
+    waited = landed.where(~new & ~header).join(started, "file_name", "left_semi")
+    headers = landed.where(header)
+    ready = landed.where(new & ~header).join(headers.select("file_name"), "file_name", "left_semi").unionByName(waited)
+    classified = landed_csv.classified_lines(ready.unionByName(headers))
+    _write_batch(landed_csv.typed_rows(classified), f"{out}/rows", batch_id)
+    _write_batch(landed_csv.quarantined(classified), f"{out}/quarantine", batch_id)
 
 
 def stream_landed_csv(spark: SparkSession, tables_dir: str, out: str | None = None,
                       files_per_batch: int | None = 1) -> DataFrame:
     """Run the landed lines through the stream until caught up; returns all parsed rows."""
-    out = out or output_dir(spark, "stream_csv_landing",
-                              input_tag(spark, table_path(tables_dir, "csv_lines")))
-    lines = read_stream(spark, tables_dir, "csv_lines", files_per_batch)
+    out = out or source_dir(spark, "stream_csv_landing", table_path(tables_dir, "csv_lines"))
+    lines = read_stream(spark, tables_dir, "csv_lines", files_per_batch).dropDuplicates(["file_name", "line_no"])
     run_available(lines.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, out))
                   .option("checkpointLocation", f"{out}/_checkpoint"))
     return parsed_rows(spark, out)
 
 
 def parsed_rows(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/rows").select(
-        "file_name", "line_no", "Ply", "GamePly", "HasCastled", "Eval", "Result")
+    return spark.read.schema(ROWS_SCHEMA).parquet(f"{out}/rows")

@@ -2,13 +2,10 @@
 a stream.
 
 A message is on time when it arrives at most six hours after its event
-time; later messages go to a side table. On-time messages are de-duplicated
-on update_id within the watermark and counted in tumbling one-hour windows.
-The watermark trails the latest event time by the same six hours, so no
-on-time message is ever dropped while the feed arrives in arrival order.
-Windows are appended once closed; at the end of the input, the windows
-still open are read from the checkpointed state, so the returned table
-covers every window.
+time; later messages go to a side table. On-time messages are de-duplicated on
+update_id and counted in one-hour windows. Files may land in any order, so no
+watermark drops messages: each micro-batch logs the windows it changed, and the
+latest logged row of a window is its current count.
 """
 
 from __future__ import annotations
@@ -17,12 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.functions.chess import as_instant, as_wall_clock, epoch_micros
-from gambit.plans.outcome_models import path_exists
-from gambit.session import input_tag, output_dir
+from gambit.session import source_dir
 from gambit.sources.tables import table_path
-from gambit.streaming.common import read_stream, run_available
+from gambit.streaming.common import append_changes, latest_changes, read_stream, run_available
 
-LATE_AFTER = "6 hours"
 LATE_AFTER_US = 6 * 3600 * 1_000_000
 WINDOW = "1 hour"
 OUTPUT_COLUMNS = ["engine", "window_start", "n_analyses", "n_deletes", "max_depth"]
@@ -33,10 +28,9 @@ def on_time(feed: DataFrame):
 
 
 def windowed_counts(feed: DataFrame) -> DataFrame:
-    msgs = (feed.where(on_time(feed)).withColumn("event_ts", as_instant("event_time"))
-            .withWatermark("event_ts", LATE_AFTER)
-            .dropDuplicatesWithinWatermark(["update_id"]))
-    return msgs.groupBy("engine", F.window("event_ts", WINDOW)).agg(
+    msgs = feed.where(on_time(feed)).dropDuplicates(["update_id"])
+    window = F.window(as_instant("event_time"), WINDOW)
+    return msgs.groupBy("engine", window.alias("window")).agg(
         F.count(F.lit(1)).alias("n_analyses"),
         F.sum(F.when(F.col("op") == "delete", 1).otherwise(0)).alias("n_deletes"),
         F.max("depth").alias("max_depth"))
@@ -45,8 +39,7 @@ def windowed_counts(feed: DataFrame) -> DataFrame:
 def stream_engine_activity(spark: SparkSession, tables_dir: str, out: str | None = None,
                            files_per_batch: int | None = 1) -> DataFrame:
     """Run the feed through the stream until caught up; returns all windows."""
-    out = out or output_dir(spark, "engine_activity_stream",
-                              input_tag(spark, table_path(tables_dir, "eval_updates")))
+    out = out or source_dir(spark, "engine_activity_stream", table_path(tables_dir, "eval_updates"))
     feed = read_stream(spark, tables_dir, "eval_updates", files_per_batch)
     late = feed.where(~on_time(feed))
     run_available(late.writeStream.format("parquet").option("path", f"{out}/late")
@@ -54,34 +47,10 @@ def stream_engine_activity(spark: SparkSession, tables_dir: str, out: str | None
     counts = windowed_counts(feed).select(
         "engine", as_wall_clock(F.col("window.start")).alias("window_start"),
         "n_analyses", F.col("n_deletes").cast("bigint").alias("n_deletes"), "max_depth")
-    run_available(counts.writeStream.outputMode("append").format("parquet")
-                  .option("path", f"{out}/windows")
+    run_available(counts.writeStream.outputMode("update")
+                  .foreachBatch(lambda batch, batch_id: append_changes(batch, f"{out}/windows", batch_id))
                   .option("checkpointLocation", f"{out}/_checkpoint_windows"))
-    return all_windows(spark, out)
-
-
-def all_windows(spark: SparkSession, out: str) -> DataFrame:
-    """Closed windows from the sink plus windows still open in the state store."""
-    schema = ("engine string, window_start timestamp_ntz, n_analyses bigint, n_deletes bigint, "
-              "max_depth int")
-    closed = (spark.read.parquet(f"{out}/windows") if path_exists(spark, f"{out}/windows")
-              else spark.createDataFrame([], schema))
-    state = spark.read.format("statestore").option("operatorId", 0).load(
-        f"{out}/_checkpoint_windows")
-    value_fields = state.schema["value"].dataType.fieldNames()
-
-    def field(agg: str, position: int):
-        # State buffers are named after their aggregate function, in order.
-        names = [f for f in value_fields if f.startswith(agg)]
-        return F.col(f"value.`{names[position]}`")
-
-    open_windows = state.select(
-        F.col("key.engine").alias("engine"),
-        as_wall_clock(F.col("key.window.start")).alias("window_start"),
-        field("count", 0).cast("bigint").alias("n_analyses"),
-        field("sum", 0).cast("bigint").alias("n_deletes"),
-        field("max", 0).cast("int").alias("max_depth"))
-    return closed.select(*OUTPUT_COLUMNS).unionByName(open_windows)
+    return latest_changes(spark, f"{out}/windows", ["engine", "window_start"], OUTPUT_COLUMNS)
 
 
 # Reference SQL (DuckDB, tables as views) for the final result of the stream.

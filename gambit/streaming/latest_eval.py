@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gambit.session import input_tag, output_dir
+from gambit.session import source_dir
 from gambit.sources.tables import table_path
 from gambit.streaming.common import append_changes, latest_changes, read_stream, run_available
 
@@ -43,8 +43,7 @@ def start_latest_evals(spark: SparkSession, feed: DataFrame, log: str, checkpoin
 def stream_latest_evals(spark: SparkSession, tables_dir: str, out: str | None = None,
                         files_per_batch: int | None = 1) -> DataFrame:
     """Run the feed through the stream until caught up; returns the state table."""
-    out = out or output_dir(spark, "stream_eval_updates",
-                              input_tag(spark, table_path(tables_dir, "eval_updates")))
+    out = out or source_dir(spark, "stream_eval_updates", table_path(tables_dir, "eval_updates"))
     feed = read_stream(spark, tables_dir, "eval_updates", files_per_batch)
     run_available(start_latest_evals(spark, feed, f"{out}/changes", f"{out}/_checkpoint"))
-    return latest_changes(spark, f"{out}/changes", "position_id", STATE_COLUMNS)
+    return latest_changes(spark, f"{out}/changes", ["position_id"], STATE_COLUMNS)

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.functions.chess import FEATURES
-from gambit.operators import models, prepare
-from gambit.plans.outcome_models import model_path
-from gambit.session import input_tag, output_dir
+from gambit.operators import prepare
+from gambit.plans.outcome_models import published_model
+from gambit.session import source_dir
 from gambit.sources.tables import table_path
 from gambit.streaming.common import read_stream, run_available
 
@@ -39,9 +39,8 @@ def score_stream(model, positions_stream: DataFrame) -> DataFrame:
 def stream_position_scores(spark: SparkSession, tables_dir: str, out: str | None = None,
                            files_per_batch: int | None = 1) -> DataFrame:
     """Score the position stream with the saved forest; returns the score table."""
-    out = out or output_dir(spark, "score_positions_stream",
-                              input_tag(spark, table_path(tables_dir, "positions")))
-    model = models.load_model(model_path(spark, tables_dir, "random_forest"))
+    out = out or source_dir(spark, "score_positions_stream", table_path(tables_dir, "positions"))
+    model = published_model(spark, tables_dir, "random_forest")
     stream = read_stream(spark, tables_dir, "positions", files_per_batch)
     run_available(score_stream(model, stream).writeStream.format("parquet")
                   .option("path", f"{out}/scores")

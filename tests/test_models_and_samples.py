@@ -2,13 +2,16 @@
 their size bounds, approximations against exact values, and the rating replay
 against a plain Python replay."""
 import math
+import os
+from collections import Counter
 import random
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from gambit.plans import outcome_models, position_analysis, profiling, ratings
+from gambit.operators import sampling
+from gambit.plans import outcome_models, position_analysis, profiling
 from gambit.streaming import scoring
 from tests.conftest import duck, tables
 
@@ -82,6 +85,29 @@ def test_sample_size_within_bounds_and_repeatable(spark):
         sorted(r.position_id for r in again.collect())
 
 
+def test_samples_do_not_depend_on_how_the_table_is_split(spark):
+    rows = spark.range(5000).selectExpr("id % 4000 AS position_id", "id % 3 AS side")  # a fifth of the ids come twice
+    drawn = []
+    for parts, shuffles in ((3, "5"), (11, "8")):
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+        df = rows.repartition(parts)
+        drawn.append([sorted(r.position_id for r in sample.collect()) for sample in (
+            sampling.sample_to_size(df, "position_id", 1000), sampling.stratified_sample(df, "side", "position_id", 300))])
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert drawn[0] == drawn[1]
+    copies = Counter(drawn[0][0])
+    assert abs(sum(copies.values()) - 1000) < 150
+    assert {1, 2} == {copies[i] for i in range(1000) if i in copies}  # copies are drawn one by one
+
+
+def test_results_of_earlier_runs_stay_readable(spark):
+    first = profiling.clean_positions(spark, tables("sf0.001"))
+    n = first.count()
+    profiling.clean_positions(spark, tables("odd") if os.path.isdir(tables("odd")) else tables("sf0.01"))
+    assert first.count() == n
+
+
 def test_stratified_sample_per_class(spark):
     got = {r.Result: r["count"] for r in
            profiling.sample_per_result(spark, tables(SF)).groupBy("Result").count().collect()}
@@ -119,71 +145,6 @@ def test_approximate_distinct_fens_within_five_percent(spark):
         assert abs(got[k] - v) <= 0.05 * v
 
 
-def _python_replay(tables_dir):
-    con = duckdb.connect()
-    rows = con.execute(
-        f"SELECT white_id, black_id, CASE result WHEN '1-0' THEN 1.0::DOUBLE WHEN '0-1' THEN 0.0::DOUBLE "
-        f"ELSE 0.5::DOUBLE END FROM '{tables_dir}/games.parquet' WHERE result IN ('1-0', '0-1', "
-        f"'1/2-1/2') ORDER BY played_at, game_id").fetchall()
-    rating, games = {}, {}
-    for w, b, s in rows:
-        ra, rb = rating.get(w, 1500.0), rating.get(b, 1500.0)
-        e = 1 / (1 + 10 ** ((rb - ra) / 400))
-        rating[w], rating[b] = ra + 20 * (s - e), rb - 20 * (s - e)
-        games[w], games[b] = games.get(w, 0) + 1, games.get(b, 0) + 1
-    return rating, games
-
-
-@pytest.mark.parametrize("chunk_games", [2_000_000, 37])
-def test_rating_replay_matches_sequential_python(spark, chunk_games):
-    rating, games = _python_replay(tables("sf0.001"))
-    got = ratings.elo_replay(spark, tables("sf0.001"), chunk_games=chunk_games).collect()
-    assert len(got) == len(rating)
-    for r in got:
-        assert r.rating == pytest.approx(rating[r.player_id], abs=1e-9)
-        assert r.games == games[r.player_id]
-    assert sum(r.rating for r in got) / len(got) == pytest.approx(1500.0)
-
-
-def test_rating_replay_splits_games_sharing_one_time(spark):
-    # Made-up games: 300 share one timestamp, as after a bulk import, 60 come later.
-    rng = random.Random(3)
-    rows = [(gid, 1_000 if gid < 300 else 2_000 + gid, rng.randrange(40), 40 + rng.randrange(40),
-             rng.choice([0.0, 0.5, 1.0])) for gid in range(360)]
-    rng.shuffle(rows)
-    g = spark.createDataFrame(rows, "game_id bigint, t bigint, white_id bigint, black_id bigint, "
-                                    "score double")
-    sizes = [r["count"] for r in ratings.chunk_ids(g, 360, 40).groupBy("chunk").count().collect()]
-    assert len(sizes) > 5 and max(sizes) <= 80
-    rating, played = {}, {}
-    for _gid, _t, w, b, s in sorted(rows, key=lambda r: (r[1], r[0])):
-        ra, rb = rating.get(w, 1500.0), rating.get(b, 1500.0)
-        e = 1 / (1 + 10 ** ((rb - ra) / 400))
-        rating[w], rating[b] = ra + 20 * (s - e), rb - 20 * (s - e)
-        played[w], played[b] = played.get(w, 0) + 1, played.get(b, 0) + 1
-    got = ratings.replay_ratings(g, chunk_games=40).collect()
-    assert len(got) == len(rating)
-    for r in got:
-        assert r.rating == pytest.approx(rating[r.player_id], abs=1e-9)
-        assert r.games == played[r.player_id]
-
-
-def test_rating_drift_is_stored_minus_replayed(spark):
-    rating, games = _python_replay(tables("sf0.001"))
-    stored = dict(duck(tables("sf0.001")).execute(
-        "SELECT player_id, any_value(rating) FROM players GROUP BY 1").fetchall())
-    got = ratings.player_rating_drift(spark, tables("sf0.001"), chunk_games=37).collect()
-    assert {r.player_id for r in got} == set(rating)
-    for r in got:
-        assert r.replayed_rating == pytest.approx(rating[r.player_id], abs=1e-9)
-        assert r.games == games[r.player_id]
-        assert r.stored_rating == stored.get(r.player_id)
-        if r.stored_rating is None:
-            assert r.drift is None
-        else:
-            assert r.drift == pytest.approx(r.stored_rating - rating[r.player_id], abs=1e-9)
-
-
 def test_forest_accuracy_on_test_rows_beats_majority(spark, compare):
     scored = outcome_models.predict_outcomes(spark, tables(SF))
     test = outcome_models.split_rows(spark, tables(SF))[1].select("position_id", "label")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gambit.plans import games
 from gambit.operators import distributions as dist
 from gambit.operators import evaluation, prepare, profile, sampling
 from gambit.operators.common import rank_by_value, top_k_per_group
@@ -189,3 +190,8 @@ def test_keyed_split_ignores_partitioning(spark):
     assert sorted(a) == sorted(b)
     share = sum(r.side == "train" for r in a) / len(a)
     assert 0.75 < share < 0.85
+
+
+def test_lower_case_maps_one_character_to_one(spark):
+    df = spark.createDataFrame([("\u039d\u0399\u039a\u039f\u03a3",), ("\u0130a",)], "h string")
+    assert [r.n for r in df.select(games.lower_each(F.col("h")).alias("n")).collect()] == ["\u03bd\u03b9\u03ba\u03bf\u03c3", "ia"]

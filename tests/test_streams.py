@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gambit.plans import feed
+from gambit.session import source_dir
 from gambit.sources import landed_csv
 from gambit.streaming import csv_landing, engine_activity, latest_eval
 from tests.rows import assert_same_rows, spark_rows
@@ -76,8 +77,10 @@ def test_stream_matches_batch_merge_winners(spark, scratch):
 
 
 @pytest.mark.parametrize("parts", [1, 4])
-def test_engine_activity_sets_late_messages_aside(spark, scratch, parts):
-    land(spark, scratch, "eval_updates", FEED, FEED_SCHEMA, parts)
+@pytest.mark.parametrize("order", [1, -1])
+def test_engine_activity_sets_late_messages_aside(spark, scratch, parts, order):
+    far = [msg(50, 100, 60 * 24 * 30, engine="E3")]  # a month later: no earlier message may be lost for it
+    land(spark, scratch, "eval_updates", (FEED + far)[::order], FEED_SCHEMA, parts)
     out = f"{scratch}/out"
     got = {(r.engine, r.window_start): r for r in
            engine_activity.stream_engine_activity(spark, scratch, out=out).collect()}
@@ -87,7 +90,7 @@ def test_engine_activity_sets_late_messages_aside(spark, scratch, parts):
     assert hour0.n_analyses == 3 and hour0.n_deletes == 1
     assert got[("E1", T0 + dt.timedelta(hours=1))].n_analyses == 1
     assert got[("E2", T0 + dt.timedelta(hours=1))].n_analyses == 1
-    assert sum(r.n_analyses for r in got.values()) == 5
+    assert sum(r.n_analyses for r in got.values()) == 6
 
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
@@ -130,3 +133,26 @@ def test_line_audit_counts_every_line(spark):
     assert (a.n_blank, a.n_repeated_header, a.n_bad_fields, a.n_parsed) == (1, 1, 1, 2)
     for r in audit.values():
         assert r.n_lines - 1 == r.n_blank + r.n_repeated_header + r.n_bad_fields + r.n_parsed
+
+
+@pytest.mark.parametrize("header_last", [False, True])
+def test_csv_landing_keeps_a_file_split_over_parts(spark, scratch, header_last):
+    a = lines("b.csv", FILE_B)
+    parts = [a[:2], a[2:]] if not header_last else [a[2:], a[:2]]
+    for part in parts:
+        land(spark, scratch, "csv_lines", part, LINES_SCHEMA, 1)
+        got = csv_landing.stream_landed_csv(spark, scratch, out=f"{scratch}/out")
+    assert sorted(r.line_no for r in got.collect()) == [2, 3, 6]
+
+
+def test_streams_resume_in_their_own_folders(spark, scratch):
+    land(spark, scratch, "eval_updates", FEED[:4], FEED_SCHEMA, 1)
+    latest_eval.stream_latest_evals(spark, scratch)
+    engine_activity.stream_engine_activity(spark, scratch)
+    folder = source_dir(spark, "stream_eval_updates", f"{scratch}/eval_updates.parquet")
+    batches = spark.read.parquet(f"{folder}/changes").select("batch_id").distinct().count()
+    land(spark, scratch, "eval_updates", FEED[4:], FEED_SCHEMA, 1)
+    got = latest_eval.stream_latest_evals(spark, scratch)
+    assert spark.read.parquet(f"{folder}/changes").select("batch_id").distinct().count() == batches + 1
+    assert got.count() == len({m[1] for m in FEED})
+    assert sum(r.n_analyses for r in engine_activity.stream_engine_activity(spark, scratch).collect()) == 5
