@@ -27,8 +27,8 @@ def sample_to_size(df: DataFrame, key: str, size: int = 10_000, seed: int = 1234
     if n <= size:
         return df
     copy = lambda i: keyed_uniform(F.concat_ws("#", F.col(key).cast("string"), i), seed) < size / n
-    drawn = (df.groupBy(key).agg(F.count("*").alias("n"))
-             .select(key, F.filter(F.sequence(F.lit(1).cast("long"), "n"), copy).alias("__drawn")).where(F.size("__drawn") > 0))
+    drawn = written(df.groupBy(key).agg(F.count("*").alias("n"))
+                    .select(key, F.filter(F.sequence(F.lit(1).cast("long"), "n"), copy).alias("__drawn")).where(F.size("__drawn") > 0))
     order = Window.partitionBy(key).orderBy(F.xxhash64(*df.columns))
     return (join_keys(df, drawn, [key]).withColumn("__copy", F.row_number().over(order).cast("long"))
             .where(F.array_contains("__drawn", F.col("__copy"))).select(*df.columns))
