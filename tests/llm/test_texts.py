@@ -110,6 +110,24 @@ def test_repeated_passages_stay_once(spark):
     assert line_chunks.remove_repeated_chunks(empty(docs)).count() == 0
 
 
+def test_short_passages_are_removed_whole(spark):
+    rng = random.Random(8)
+    line = lambda words: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.choice([2, 6]))) for _ in range(words))
+    rows, want = [], {}
+    for n in (2, 3, 5, 10) * 5:
+        passage = [line(-(-50 // n)) for _ in range(n)] + [line(2)]
+        for keeps in (True, False):
+            before, after = [line(9) for _ in range(rng.randrange(1, 5))], [line(9) for _ in range(rng.randrange(1, 5))]
+            want[len(rows)] = "\n".join(before + passage * keeps + after)
+            rows.append((len(rows), "\n".join(before + passage + after)))
+    same = [line(9)] * 30
+    rows.append((len(rows), "\n".join(same)))
+    got = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    last = got.pop(len(rows) - 1)
+    assert got == want
+    assert 50 <= len(last.split()) < 100
+
+
 def test_sketches_recover_how_many_paragraphs_differ(spark):
     rng = random.Random(4)
     texts = ["\n".join(f"paragraph {rng.randrange(60)}" for _ in range(rng.choice([0, 1, 5, 40, 400]))) for _ in range(40)] + ["é🙂x" * 90, None]
