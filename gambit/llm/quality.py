@@ -71,6 +71,8 @@ class FactorisationMachine:
 
     def __init__(self, size: int, seed: int = 7):
         self.bias, self.weight = 0.0, np.zeros(size, np.float32)
+        #: Whether it has seen examples of both labels, without which it tells nothing apart.
+        self.fitted = False
         self.vectors = np.random.default_rng(seed).normal(0, 0.05, (size, RANK)).astype(np.float32)
 
     def _sums(self, i: np.ndarray, x: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,6 +89,7 @@ class FactorisationMachine:
         """Adaptive gradient steps over shuffled batches of documents."""
         rng, seen = np.random.default_rng(seed), np.full((len(self.weight), RANK + 1), 1e-2, np.float32)
         self.bias = float(np.log((label.mean() + 0.01) / (1.01 - label.mean())))
+        self.fitted = bool(0 < label.mean() < 1)
         for _ in range(EPOCHS):
             order = rng.permutation(len(label))
             for at in range(0, len(order), 128):
@@ -143,7 +146,12 @@ def quality_score(model: FactorisationMachine, docs: DataFrame) -> Column:
 
 
 def keep_good_documents(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """The documents that score at least GOOD, with all their columns."""
+    """The documents that score at least GOOD, with all their columns.
+
+    Every document stays if the model was not fitted on both good and bad ones.
+    """
+    if not model.fitted:
+        return docs
     return docs.where(quality_score(model, docs) >= GOOD)
 
 

@@ -159,6 +159,9 @@ def test_classifiers_on_held_out_documents(spark):
 def test_classifiers_take_odd_rows_and_no_labels(spark, odd):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert odd.select(quality.quality_score(quality.fit_quality(odd, labels), odd).alias("s")).where("s between 0 and 1").count() == len(ODD) + 2
+    one_sided = spark.createDataFrame([(i, 0) for i in range(len(ODD))], "doc_id long, quality int")
+    for useless in (labels, one_sided):
+        assert quality.keep_good_documents(odd, quality.fit_quality(odd, useless)).count() == len(ODD) + 2
     assert toxicity.score_toxicity(odd, toxicity.fit_toxicity(odd, labels)).where("score between 0 and 1").count() == len(ODD) + 2
     known = odd.withColumn("lang", F.lit("en"))
     found = {r.doc_id: r.lang_pred for r in language.predict_languages(odd, language.fit_languages(known)).collect()}
