@@ -9,9 +9,10 @@ still to come cannot lift the overlap to the threshold.
 One tree over a whole corpus would be one task, so sets are dealt out first:
 documents that share a mark meet in one group. A mark is the hash of the first
 ``MARK_ELEMENTS`` elements of a set under one of ``MARKS`` orders or, for sets
-of many elements, within one of ``MARKS`` stretches of the hash range. At a
-similarity of 0.85 two sets miss each other in all marks with a chance below
-1e-10 (at 0.8 about 1e-7); equal sets always meet.
+of many elements, within one of ``MARKS`` stretches of the hash range. In small
+sets a few elements more or less change the first five too often, so there the
+first two make a mark. At a similarity of 0.8 two sets miss each other in all
+marks with a chance below 1e-6, at 0.85 below 1e-8; equal sets always meet.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from gambit.llm.text_hash import mix, shingle_set, words_by_text
 from gambit.sources.tables import read_table
 
 MARKS = 40
-MARK_ELEMENTS = 5
+MARK_ELEMENTS, SMALL_MARK_ELEMENTS = 5, 2
+#: Sets of fewer elements have small marks, sets of more the others; between the two, both.
+SOME_ELEMENTS, SMALL_ELEMENTS = 24, 32
 #: Sets of fewer elements are marked under several orders, sets of more by stretches;
 #: between the two, both ways, so that alike sets on either side share a way.
 MANY_ELEMENTS, FEW_ELEMENTS = 512, 1024
@@ -42,13 +45,19 @@ _SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a
                      ("set_b", pa.int64()), ("marks", pa.list_(pa.int64()))])
 
 
+def _first_elements(elements: np.ndarray, k: int, tags: np.ndarray) -> np.ndarray:
+    """Hash of the first k elements under each order."""
+    first = np.partition(elements * _ORDERS, k - 1, axis=1)[:, :k]
+    return mix(mix(first).sum(1) + tags)
+
+
 def set_marks(elements: np.ndarray) -> np.ndarray:
     """Marks of a sorted set: the hash of a few of its elements per order or stretch."""
     marks, n, tags = [], len(elements), np.arange(1, MARKS + 1, dtype=np.uint64)
-    if 0 < n < FEW_ELEMENTS:
-        ordered, k = elements * _ORDERS, min(MARK_ELEMENTS, n)
-        first = np.partition(ordered, k - 1, axis=1)[:, :k]
-        marks.append(mix(mix(first).sum(1) + tags))
+    if 0 < n < SMALL_ELEMENTS:
+        marks.append(_first_elements(elements, min(SMALL_MARK_ELEMENTS, n), tags + np.uint64(2 * MARKS)))
+    if SOME_ELEMENTS <= n < FEW_ELEMENTS:
+        marks.append(_first_elements(elements, MARK_ELEMENTS, tags))
     if n >= MANY_ELEMENTS:
         starts = np.concatenate(([0], np.searchsorted(elements, _EDGES)))
         full = np.diff(np.append(starts, n)) >= MARK_ELEMENTS

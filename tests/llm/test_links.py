@@ -58,6 +58,16 @@ def test_document_links_equal_brute_force(spark):
         assert got == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+def test_short_texts_link_with_one_word_more(spark):
+    rows = []
+    for n in range(8, 45):
+        for k in range(3):
+            text = " ".join(f"w{n}x{k}x{i}" for i in range(n))
+            rows += [(len(rows), text), (len(rows) + 1, text + " more")]
+    got = link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_no_documents(spark):
     assert link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
