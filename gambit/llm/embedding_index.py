@@ -1,10 +1,10 @@
 """Link near-equal embeddings with an inverted multi-index.
 
 Vectors are cut in two halves, each with a codebook of its own; the pair of
-nearest codes is a vector's cell. A query visits cells in the order of how far
-it is from their border, until the share of true partners found reaches the
-target recall. That distance is measured on a set of queries compared with
-every vector. What the visited cells hold is verified by its exact cosine.
+nearest codes is a vector's cell. A query visits every cell whose border is
+near enough for the cell to hold a partner, so no link is lost. Small cells of
+a label are kept together, and a query goes there once for all of them. What
+the visited cells hold is verified by its exact cosine.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gambit import session
@@ -21,9 +21,8 @@ from gambit.llm.components import connected_components
 from gambit.sources.tables import read_table
 
 CODES = 16
-#: Vectors the codebooks are fitted on, and queries that measure the recall.
-FIT_ROWS, RECALL_QUERIES = 8192, 256
-TARGET_RECALL = 0.9999
+#: Vectors the codebooks are fitted on.
+FIT_ROWS = 8192
 #: Vectors of one side compared in one go.
 BLOCK_ROWS = 2048
 
@@ -60,31 +59,16 @@ def _cells(x: np.ndarray, books: list[np.ndarray]) -> tuple[np.ndarray, np.ndarr
     return a * len(books[1]) + b, bound
 
 
-def _reach(vectors: DataFrame, sample: pd.DataFrame, books: list[np.ndarray], cosine: float) -> float:
-    """How far queries must go to find TARGET_RECALL of their partners among all vectors."""
-    most, bins = np.sqrt(2 - 2 * cosine) + 1e-9, 200
-    queries = sample.head(RECALL_QUERIES)
-    q, groups = _unit(queries["embedding"]), queries["label"].to_numpy()
-    bound = _cells(q, books)[1]
-
-    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(bins + 1, np.int64)
-        for f in frames:
-            for at in range(0, len(f), 4096):
-                part = f.iloc[at : at + 4096]
-                x = _unit(part["embedding"])
-                hit = (q @ x.T >= cosine) & (groups[:, None] == part["label"].to_numpy())
-                i, j = np.nonzero(hit)
-                far = bound[i, _cells(x, books)[0][j]]
-                total += np.bincount(np.minimum(np.ceil(far / most * bins), bins).astype(int), minlength=bins + 1)
-        yield pd.DataFrame({"bin": np.flatnonzero(total), "n": total[total > 0]})
-
-    found = vectors.select("embedding", "label").mapInPandas(run, "bin long, n long").groupBy("bin").agg(
-        F.sum("n").alias("n")).toPandas().sort_values("bin")
-    if found["n"].sum() < 1000:  # too few partners to measure: visit every cell that can hold one
-        return most
-    share = found["n"].cumsum() / found["n"].sum()
-    return float(found["bin"][share >= TARGET_RECALL].min() + 1) / bins * most
+def _together(placed: DataFrame) -> DataFrame:
+    """Number the cells of each label anew, so that small neighbours share a number; ``home`` and ``visits`` follow."""
+    before = F.sum("n").over(Window.partitionBy("label").orderBy("home")) - F.col("n")
+    numbers = (placed.groupBy("label", "home").agg(F.count("*").alias("n"))
+               .withColumn("number", F.floor(before / BLOCK_ROWS).cast("int"))
+               .groupBy("label").agg(F.map_from_entries(F.collect_list(F.struct("home", "number"))).alias("known"))
+               .select("label", F.transform(F.sequence(F.lit(0), F.lit(CODES**2 - 1)), lambda c: F.try_element_at("known", c)).alias("numbers")))
+    number = lambda cell: F.get("numbers", cell)
+    visits = F.array_distinct(F.filter(F.transform("visits", number), lambda v: v.isNotNull()))
+    return placed.join(numbers, "label").withColumn("visits", visits).withColumn("home", number(F.col("home"))).drop("numbers")
 
 
 def _visits(books: list[np.ndarray], reach: float):
@@ -155,9 +139,10 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
             FIT_ROWS).toPandas()
         x, half = _unit(sample["embedding"]), common["d"] // 2
         books = [_codebook(x[:, :half], CODES), _codebook(x[:, half:], CODES)]
-        reach = _reach(alike, sample, books, cosine)
+        reach = float(np.sqrt(2 - 2 * cosine)) + 1e-9  # distance of two unit vectors with this cosine
         placed = alike.mapInPandas(_visits(books, reach), "vec_id long, label " + dict(first.dtypes)["label"]
                                    + ", copies long, embedding array<double>, home int, visits array<int>").checkpoint()
+        placed = _together(placed)
         visits = placed.withColumn("cell", F.explode("visits"))
         sizes = visits.groupBy("label", "cell").agg(
             F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("q_blocks"),

@@ -110,3 +110,16 @@ def test_embedding_links_equal_brute_force(spark):
         assert (got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (hit[i].sum(), want[i], want[i] == i)
     for i, *_ in odd:
         assert (got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True)
+
+
+def test_one_large_group_hides_no_other_links(spark):
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=16)
+    x = [base + rng.normal(size=16) * 1e-3 for _ in range(4000)]
+    for _ in range(60):
+        other = rng.normal(size=16)
+        x += [other, other + rng.normal(size=16) * 0.2]
+    unit = np.array(x) / np.linalg.norm(x, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(x)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.93).collect()
+    assert {r["vec_id"]: r["n_links"] for r in got} == dict(enumerate((unit @ unit.T >= 0.93).sum(1) - 1))
