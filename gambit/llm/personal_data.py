@@ -1,10 +1,14 @@
 """Find and redact personal data: mail and IP addresses, card and phone numbers.
 
 Strict patterns with validity checks give the base spans. Generators of high
-recall propose more spans, which may overlap. Boosted trees, trained on which
-proposals hold a base span, judge each by its format and its surroundings; one
-that scores like the known spans of its kind is added. Everything runs as SQL
-expressions inside the scan of the texts.
+recall propose more spans, which may overlap. Boosted trees judge each by its
+format and its surroundings. They learn from the base spans, rewritten without
+the marks that gave them away (a phone number without its plus, a mail address
+spelled out), against the proposals that hold no base span. Some of those are
+personal data too, so each way to rewrite a kind weighs as much as all its
+other proposals: a form then
+scores at least one half unless it is rarer among rewritten spans than among
+the other proposals. Everything runs as SQL expressions inside the scan.
 """
 
 from __future__ import annotations
@@ -18,8 +22,9 @@ from gambit.sources.tables import read_table
 
 #: Documents with candidates that the trees are fitted on at most.
 FIT_ROWS = 5000
-#: Share of the known spans of a kind that score above its threshold.
-KNOWN_SHARE = 0.95
+#: Proposals are added from this score on. One half is what a form gets that is just
+#: as common on both sides, as it is where every proposal is personal data.
+LEAST_SCORE = 0.45
 KINDS = ("email", "ip", "card", "phone")
 
 # Each pattern starts where a run of its first characters starts, or where the match before ended, and
@@ -30,6 +35,9 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: How "@" and "." may be spelled out, and what may stand for the plus of a phone number or its country code.
+SPELLINGS = ((" (at) ", " (dot) "), ("(at)", "(dot)"), (" [at] ", " [dot] "), ("[at]", "[dot]"), (" @ ", "."))
+PREFIXES = ((r"^\+", ""), (r"^\+", "00"), (r"^\+[0-9]{1,2}[\x20.-]*", ""), (r"^\+[0-9]{1,2}[\x20.-]*", "0"))
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 #: Proposals: written-out mail addresses, groups of digits with any separators, and digits in a row.
 GENERATORS = (
@@ -94,24 +102,45 @@ def _features(text: Column, m: Column) -> list[Column]:
             like(before, r"(?i)(?:tel|fon|phone|call|mail|card|visa|addr|ip)"), like(after, r"^[\p{L}]"), like(after, r"^[.,/-]?[0-9]")]
 
 
+def _kind(hit: Column) -> Column:
+    return (F.when(F.regexp_like(hit, F.lit("[@A-Za-z]")), 0).when(F.regexp_like(hit, F.lit(r"^[0-9]+(?:\.[0-9]+){3}$")), 1)
+            .when(F.regexp_count(hit, F.lit("[0-9]")) >= 13, 2).otherwise(3))
+
+
+def _rewritten(kind: Column, hit: Column) -> Column:
+    """Other ways to write a base span, without what the strict patterns look for."""
+    spelled = [F.replace(F.replace(hit, F.lit("."), F.lit(dot)), F.lit("@"), F.lit(at)) for at, dot in SPELLINGS]
+    phone = [F.regexp_replace(hit, start, new) for start, new in PREFIXES]
+    return F.when(kind == 0, F.array(*spelled)).when(kind == 3, F.array(*phone)).otherwise(F.array(hit))
+
+
+def _rewritten_features(b: Column) -> Column:
+    """Kind and features of each rewritten form of a base span, in its surroundings."""
+    text = F.col("text")
+    before = F.substr(text, F.greatest(b["start"] - 11, F.lit(1)), F.least(b["start"], F.lit(12)))
+    after = F.substr(text, b["end"] + 1, F.lit(2))
+
+    def described(hit: Column) -> Column:
+        m = {"hit": hit, "start": F.char_length(before), "end": F.char_length(before) + F.char_length(hit)}
+        return F.struct(b["kind"].alias("kind"), F.array(*[f.cast("double") for f in _features(F.concat(before, hit, after), m)]).alias("f"))
+    return F.transform(_rewritten(b["kind"], F.substr(text, b["start"] + 1, b["end"] - b["start"])), described)
+
+
 def with_proposals(rows: DataFrame) -> DataFrame:
     """Add ``proposals`` to texts with base spans: what the generators find, its kind, features and whether it holds a base span."""
     found = F.concat(*[matches(F.col("text"), g) for g in GENERATORS])
-    digits = lambda m: F.regexp_count(m["hit"], F.lit("[0-9]"))
-    kind = lambda m: (F.when(F.regexp_like(m["hit"], F.lit("[@A-Za-z]")), 0).when(F.regexp_like(m["hit"], F.lit(r"^[0-9]+(?:\.[0-9]+){3}$")), 1)
-                      .when(digits(m) >= 13, 2).otherwise(3))
     touches = lambda m: F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
     some = F.regexp_like("text", F.lit(r"[0-9@]|\(at\)|\[at\]"))
     return rows.withColumn("proposals", F.when(some, F.transform(found, lambda m: F.struct(
-        kind(m).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
+        _kind(m["hit"]).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
         F.array(*[f.cast("double") for f in _features(F.col("text"), m)]).alias("f"), touches(m).alias("known")))))
 
 
 class SpanJudge:
-    """Boosted trees as an SQL expression, and a threshold for each kind."""
+    """Boosted trees as an SQL expression."""
 
-    def __init__(self, model: GBTClassificationModel, thresholds: dict[int, float]):
-        self.model, self.thresholds = model, thresholds
+    def __init__(self, model: GBTClassificationModel):
+        self.model = model
 
     def score(self, f: Column) -> Column:
         def walk(node) -> Column:
@@ -122,31 +151,34 @@ class SpanJudge:
         total = sum((walk(t._call_java("rootNode")) * w for t, w in zip(self.model.trees, self.model.treeWeights)), F.lit(0.0))
         return 1 / (1 + F.exp(-2 * total))
 
-    def threshold(self, kind: Column) -> Column:
-        found = F.lit(2.0)
-        for k, t in self.thresholds.items():
-            found = F.when(kind == k, t).otherwise(found)
-        return found
-
 
 def fit_judge(docs: DataFrame) -> SpanJudge | None:
-    """Fit on proposals of up to FIT_ROWS documents; without examples of both classes there is nothing to learn."""
+    """Fit on up to FIT_ROWS documents; without examples of both classes there is nothing to learn.
+
+    Proposals of a kind that has no base span are no examples, as nothing tells what they are.
+    """
     rows = docs.select("doc_id", "text").where(F.regexp_like("text", F.lit(r"[0-9]{3}|@")))
     chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS).distinct()
-    proposals = with_proposals(with_base_spans(rows.join(F.broadcast(chosen), "doc_id", "left_semi"))).select(
-        F.explode("proposals").alias("p")).select("p.kind", "p.f", F.col("p.known").cast("double").alias("label"))
-    width = len(_features(F.lit(""), F.struct(F.lit("").alias("hit"), F.lit(0).alias("start"), F.lit(0).alias("end"))))
-    names = [f"f{i}" for i in range(width)]
-    examples = VectorAssembler(inputCols=names, outputCol="features").transform(
-        proposals.select("kind", "label", *[F.get("f", F.lit(i)).alias(n) for i, n in enumerate(names)])).select(
-        "kind", "label", "features", *names).cache()
-    if examples.select("label").distinct().count() < 2:
+    found = with_proposals(with_base_spans(rows.join(F.broadcast(chosen), "doc_id", "left_semi")))
+    other = F.transform(F.filter("proposals", lambda p: ~p["known"]), lambda p: F.struct(p["kind"].alias("kind"), p["f"].alias("f"), F.lit(0.0).alias("label")))
+    known = F.transform(F.flatten(F.transform("base", _rewritten_features)), lambda p: F.struct(p["kind"].alias("kind"), p["f"].alias("f"), F.lit(1.0).alias("label")))
+    none = F.array().cast("array<struct<kind:int,f:array<double>,label:double>>")
+    examples = found.select(F.explode(F.concat(F.coalesce(other, none), F.coalesce(known, none))).alias("p")).select("p.*").cache()
+    counts = {(r["kind"], r["label"]): r["count"] for r in examples.groupBy("kind", "label").count().collect()}
+    usable = {k: n for k, n in counts.items() if (k[0], 1.0) in counts}
+    if len({label for _, label in usable}) < 2:
+        examples.unpersist()
         return None
-    judge = SpanJudge(GBTClassifier(maxIter=10, maxDepth=3, seed=3).fit(examples), {})
-    scored = examples.where("label = 1").select("kind", judge.score(F.array(*names)).alias("score"))
-    levels = scored.groupBy("kind").agg(F.percentile("score", F.lit(1 - KNOWN_SHARE)).alias("t")).collect()
+    weight, ways = F.lit(None).cast("double"), {(0, 1.0): len(SPELLINGS), (3, 1.0): len(PREFIXES)}
+    for (kind, label), n in usable.items():
+        weight = F.when((F.col("kind") == kind) & (F.col("label") == label), 1000.0 * ways.get((kind, label), 1) / n).otherwise(weight)
+    width = len(_features(F.lit(""), {"hit": F.lit(""), "start": F.lit(0), "end": F.lit(0)}))
+    names = [f"f{i}" for i in range(width)]
+    weighed = VectorAssembler(inputCols=names, outputCol="features").transform(
+        examples.withColumn("weight", weight).where("weight is not null").select(
+            "label", "weight", *[F.get("f", F.lit(i)).alias(n) for i, n in enumerate(names)]))
+    judge = SpanJudge(GBTClassifier(maxIter=10, maxDepth=3, seed=3, weightCol="weight").fit(weighed))
     examples.unpersist()
-    judge.thresholds = {r["kind"]: max(0.5, r["t"]) for r in levels}
     return judge
 
 
@@ -163,7 +195,7 @@ def with_personal_data(rows: DataFrame, judge: SpanJudge | None) -> DataFrame:
     better = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"]) & (
         F.struct(a["score"], a["end"] - a["start"], -a["start"], -a["kind"]) > F.struct(b["score"], b["end"] - b["start"], -b["start"], -b["kind"]))
     rows = with_proposals(rows).withColumn("likely", F.filter(
-        F.transform(F.filter("proposals", lambda p: ~p["known"]), scored), lambda s: s["score"] >= judge.threshold(s["kind"])))
+        F.transform(F.filter("proposals", lambda p: ~p["known"]), scored), lambda s: s["score"] >= LEAST_SCORE))
     added = F.transform(F.filter(F.array_distinct("likely"), lambda s: ~F.exists("likely", lambda o: better(o, s))),
                         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return rows.withColumn("spans", F.array_sort(F.concat("base", F.coalesce(added, F.array().cast("array<struct<kind:int,start:int,end:int>>"))))

@@ -94,6 +94,21 @@ def test_personal_data_equals_plain_patterns_and_is_redacted(odd):
     assert personal_data.fit_judge(empty(odd)) is None
 
 
+def test_other_forms_of_personal_data_are_found(spark):
+    # Made-up addresses and numbers; the unmarked forms are as common as the strict ones.
+    rng = random.Random(3)
+    digits = lambda n: "".join(rng.choice("123456789") for _ in range(n))
+    name = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    rows = []
+    for i in range(100):
+        rows += [(f"write to {name()}@{name()}.org or call +49 {digits(3)} {digits(7)} today", 0),
+                 (f"write to {name()} (at) {name()} (dot) org please", 1), (f"you can call 49 {digits(3)} {digits(7)} today", 1),
+                 (f"built on 2024-0{digits(1)}-1{digits(1)} as planned", 2)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, form int")
+    found = personal_data.with_personal_data(docs, personal_data.fit_judge(docs)).groupBy("form").agg(F.avg(F.size("spans")).alias("n"))
+    assert {r.form: r.n for r in found.collect()} == {0: 2.0, 1: 1.0, 2: 0.0}
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "\n".join(f"shared line number {i} of the passage" for i in range(40))
     long_line = "a line of many words that says the same thing " * 8
