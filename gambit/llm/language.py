@@ -11,15 +11,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gambit.llm.text_hash import WordBlock, word_blocks
 from gambit.llm.training_rows import fold
 from gambit.sources.tables import read_table
 
-#: Documents the frequencies are counted on at most.
+#: Documents drawn from all languages together, on which frequencies are counted.
 FIT_ROWS = 10000
+#: Documents that are drawn from each language besides.
+LANGUAGE_ROWS = 200
 #: Lengths of n-grams, longest first; whole words stand under length 0.
 LENGTHS = (4, 3, 2, 1)
 #: A word or n-gram is known when it occurs this often.
@@ -103,9 +105,15 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
-    """Count words and n-grams of up to FIT_ROWS documents of a known language outside the held-out fold."""
-    chosen = (docs.where(F.col("lang").isNotNull() & (fold("doc_id", 3) != HELD_OUT_FOLD)).select("doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS).distinct())
+    """Count words and n-grams of documents of a known language outside the held-out fold.
+
+    Up to FIT_ROWS are drawn from all, and up to LANGUAGE_ROWS from each
+    language, so that rare ones are learned too.
+    """
+    known = docs.where(F.col("lang").isNotNull() & (fold("doc_id", 3) != HELD_OUT_FOLD)).select("doc_id", "lang")
+    drawn = (F.xxhash64("doc_id"), F.col("doc_id"))
+    each = known.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*drawn))).where(F.col("place") <= LANGUAGE_ROWS)
+    chosen = known.orderBy(*drawn).limit(FIT_ROWS).select("doc_id").union(each.select("doc_id")).distinct()
 
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:

@@ -160,6 +160,13 @@ def test_sketches_recover_how_many_paragraphs_differ(spark):
     assert text_sketch.fingerprint_documents(empty(docs)).count() == 0
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "FIT_ROWS", 20)
+    rows = [(i, "the words of a common language", "en") for i in range(2000)] + [(i, "rzadki jest ten drugi", "pl") for i in range(2000, 2010)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert list(language.fit_languages(docs).languages) == ["en", "pl"]
+
+
 def test_classifiers_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
