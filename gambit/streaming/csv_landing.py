@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.session import source_dir
-from gambit.sources.tables import table_path
+from gambit.sources.tables import CSV_LINES_SCHEMA, table_path
 from gambit.sources import landed_csv
 from gambit.streaming.common import read_stream, run_available
 
@@ -31,19 +31,31 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out: str) -> None:
-    """Parse one micro-batch of new lines into the output tables."""
+    """Parse one micro-batch of new lines into the output tables.
+
+    Besides its own lines a batch reads the headers so far, one line for each
+    file, and the lines that waited for a header.
+    """
     _write_batch(lines, f"{out}/lines", batch_id)
-    landed = spark.read.parquet(f"{out}/lines").where(F.col("batch_id") <= batch_id)
-    new, header = F.col("batch_id") == batch_id, F.col("line_no") == 1
-    started = landed.where(new & header).select("file_name").distinct()
-    waited = landed.where(~new & ~header).join(started, "file_name", "left_semi")
-    headers = landed.where(header)
-    ready = landed.where(new & ~header).join(headers.select("file_name"), "file_name", "left_semi").unionByName(waited)
+    new = _kept(spark, f"{out}/lines").where(F.col("batch_id") == batch_id).drop("batch_id")
+    is_header = F.col("line_no") == 1
+    _write_batch(new.where(is_header), f"{out}/headers", batch_id)
+    headers = _kept(spark, f"{out}/headers").where(F.col("batch_id") <= batch_id).drop("batch_id")
+    body = new.where(~is_header)
+    _write_batch(body.join(headers, "file_name", "left_anti"), f"{out}/waiting", batch_id)
+    waited = (_kept(spark, f"{out}/waiting").where(F.col("batch_id") < batch_id).drop("batch_id")
+              .join(new.where(is_header), "file_name", "left_semi"))
+    ready = body.join(headers, "file_name", "left_semi").unionByName(waited)
     classified = landed_csv.classified_lines(ready.unionByName(headers))
     _write_batch(landed_csv.typed_rows(classified), f"{out}/rows", batch_id)
     _write_batch(landed_csv.quarantined(classified), f"{out}/quarantine", batch_id)
 
 
+def _kept(spark: SparkSession, path: str) -> DataFrame:
+    """Lines that batches have kept, with their batch; a filter on it skips the folders of others."""
+    return spark.read.schema(f"{CSV_LINES_SCHEMA}, batch_id int").parquet(path)
+
+
 def stream_landed_csv(spark: SparkSession, tables_dir: str, out: str | None = None,
                       files_per_batch: int | None = 1) -> DataFrame:
     """Run the landed lines through the stream until caught up; returns all parsed rows."""
@@ -55,4 +67,4 @@ def stream_landed_csv(spark: SparkSession, tables_dir: str, out: str | None = No
 
 
 def parsed_rows(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(ROWS_SCHEMA).parquet(f"{out}/rows")
+    return spark.read.schema(ROWS_SCHEMA).parquet(f"{out}/rows").drop("batch_id")

@@ -125,6 +125,20 @@ def test_csv_landing_equals_batch_parse_with_redelivery(spark, scratch):
         [("a.csv", 6), ("b.csv", 4), ("b.csv", 5)]
 
 
+def test_a_landing_batch_reads_its_own_lines_and_headers_only(spark, scratch):
+    for i in range(3):
+        rows = lines(f"{i}.csv", FILE_B)
+        land(spark, scratch, "csv_lines", rows[1:] if i == 2 else rows, LINES_SCHEMA, 1)  # the last file waits for its header
+        got = csv_landing.stream_landed_csv(spark, scratch, out=f"{scratch}/out")
+        if i == 1:  # earlier lines and rows are not needed again
+            for name in ("lines", "rows"):
+                spark.createDataFrame([], LINES_SCHEMA).write.mode("overwrite").parquet(f"{scratch}/out/{name}")
+    assert got.count() == 0
+    land(spark, scratch, "csv_lines", lines("2.csv", FILE_B)[:1], LINES_SCHEMA, 1)
+    got = csv_landing.stream_landed_csv(spark, scratch, out=f"{scratch}/out")
+    assert sorted((r.file_name, r.line_no) for r in got.collect()) == [("2.csv", 2), ("2.csv", 3), ("2.csv", 6)]
+
+
 def test_line_audit_counts_every_line(spark):
     df = spark.createDataFrame(lines("a.csv", FILE_A) + lines("b.csv", FILE_B), LINES_SCHEMA)
     audit = {r.file_name: r for r in landed_csv.line_audit(df).collect()}
