@@ -121,15 +121,3 @@ def evaluate(scored: DataFrame, label: str = "label", prediction: str = "predict
              by: list[str] | None = None, metrics: list[str] | None = None) -> DataFrame:
     """Metrics of scored rows, one row per (by..., metric)."""
     return metrics_from_counts(confusion_counts(scored, label, prediction, by), by, metrics)
-
-
-def compare_models(scored_by_name: dict[str, DataFrame], label: str = "label",
-                   prediction: str = "prediction") -> DataFrame:
-    """Four metrics for each named model, in one grouped count over the
-    tagged union of their scored rows. Output: ``model, metric, value``."""
-    tagged = None
-    for name, df in scored_by_name.items():
-        part = df.select(F.lit(name).alias("model"), F.col(label).alias("label"),
-                         F.col(prediction).alias("prediction"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    return evaluate(tagged, by=["model"]).select("model", "metric", "value")

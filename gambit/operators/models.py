@@ -56,6 +56,17 @@ def predict(model: PipelineModel, df: DataFrame, keep: list[str] | None = None)
                          vector_to_array("probability").alias("probability"))
 
 
+def predict_each(fitted: dict[str, PipelineModel], df: DataFrame, keep: list[str]) -> DataFrame:
+    """Score rows with several named models in one scan: ``model, keep..., prediction int``."""
+    scored = df
+    for i, model in enumerate(fitted.values()):
+        scored = model.transform(scored).withColumnRenamed("prediction", f"__predicted_{i}").drop(
+            "features", "rawPrediction", "probability")
+    each = [F.struct(F.lit(name).alias("model"), F.col(f"__predicted_{i}").cast("int").alias("prediction"))
+            for i, name in enumerate(fitted)]
+    return scored.select(*keep, F.inline(F.array(*each))).select("model", *keep, "prediction")
+
+
 def feature_importances(model: PipelineModel, feature_cols: list[str] = FEATURES):
     """``(feature_index, feature, importance)`` tuples of a tree model."""
     tree = model.stages[-1]

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,18 +54,13 @@ def feature_array(cols: list[str] = FEATURES) -> Column:
                      for c in cols])
 
 
-def assemble_features(df: DataFrame, cols: list[str] = FEATURES, out: str = "features",
-                      on_invalid: str = "error") -> DataFrame:
-    """Pack the feature columns into an MLlib vector for training."""
-    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid=on_invalid).transform(df)
-
+def labelled_examples(raw: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """Rows with a valid result, their class label, and double features with missing values as 0.
 
-@dataclass
-class CleanReport:
-    rows_in: int
-    dropped_result: int
-    filled_values: int
-    rows_out: int
+    Every row counts, copies too; other columns stay as they are.
+    """
+    df = cast_double(raw, [*features, TARGET]).where(has_valid_result(TARGET))
+    return fill_missing(df, 0, features).withColumn("label", label_expr(TARGET))
 
 
 def clean_positions_frame(raw: DataFrame, features: list[str] = FEATURES,

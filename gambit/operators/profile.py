@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gambit.functions.chess import TARGET, encode_label
+from gambit.functions.chess import TARGET, encode_label, eval_number
 from gambit.operators.prepare import as_double
 
 
@@ -72,6 +72,38 @@ def missing_profile(df: DataFrame, cols: list[str]) -> DataFrame:
     return _long_form(wide, cols, fields)
 
 
+def filled_profile(df: DataFrame, cols: list[str], features: list[str]) -> DataFrame:
+    """Spread, range and correlations as models see the columns, with missing values as 0.
+
+    Output: ``statistic, column_name, other_column, value``; only correlations
+    have another column.
+    """
+    filled = df.select(*[F.coalesce(F.nanvl(as_double(df, c), F.lit(0.0)), F.lit(0.0)).alias(c) for c in cols])
+    each = F.array(*[F.struct(F.lit(label).alias("statistic"), F.col(name).cast("double").alias("value"))
+                     for label, name in (("count", "n"), ("mean", "mean"), ("stddev", "stddev"), ("min", "min"), ("max", "max"))])
+    single = summary_stats(filled, cols).select("column_name", F.inline(each)).select(
+        "statistic", "column_name", F.lit(None).cast("string").alias("other_column"), "value")
+    return single.unionByName(pairwise_corr(filled, features).select(
+        F.lit("correlation").alias("statistic"), F.col("column1").alias("column_name"),
+        F.col("column2").alias("other_column"), F.col("correlation").alias("value")))
+
+
+def text_summary(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Count, lowest and highest text of each column, and mean and spread of what reads as a number.
+
+    Output: ``column_name, n, min_text, max_text, n_numeric, mean, stddev``.
+    """
+    aggs = []
+    for c in cols:
+        x, number = F.col(c), eval_number(c)
+        aggs += [F.count(x).alias(f"n__{c}"), F.min(x).alias(f"min_text__{c}"), F.max(x).alias(f"max_text__{c}"),
+                 F.count(number).alias(f"n_numeric__{c}"), F.avg(number).alias(f"mean__{c}"),
+                 F.stddev_samp(number).alias(f"stddev__{c}")]
+    fields = {"n": "bigint", "min_text": "string", "max_text": "string", "n_numeric": "bigint",
+              "mean": "double", "stddev": "double"}
+    return _long_form(df.agg(*aggs), cols, fields)
+
+
 def null_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Rows whose value is null, per column: ``column_name, n_null``.
     Empty text and NaN are values, not nulls."""

@@ -62,7 +62,7 @@ def moves_length_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables as views) for the jobs above.
-_TOKENS_SQL = (
+HALF_MOVES_SQL = (
     "WITH t AS (SELECT game_id, n_plies, list_filter(string_split_regex(trim(moves), '\\s+'), "
     "lambda x: x <> '') AS tok FROM games), "
     "k AS (SELECT game_id, n_plies, list_filter(tok, lambda x, i: NOT regexp_full_match(x, "
@@ -70,17 +70,17 @@ _TOKENS_SQL = (
     "FROM t)")
 
 PARSE_GAME_MOVES_SQL = (
-    f"{_TOKENS_SQL} SELECT game_id, ply::INT AS ply, CASE WHEN ply % 2 = 1 THEN 'w' ELSE 'b' END "
+    f"{HALF_MOVES_SQL} SELECT game_id, ply::INT AS ply, CASE WHEN ply % 2 = 1 THEN 'w' ELSE 'b' END "
     f"AS side, san FROM (SELECT game_id, unnest(hm) AS san, "
     f"unnest(range(1, len(hm) + 1)) AS ply FROM k)")
 
 MOVE_TOKEN_COUNTS_SQL = (
-    f"{_TOKENS_SQL}, m AS (SELECT game_id, CASE WHEN ply % 2 = 1 THEN 'w' ELSE 'b' END AS side, "
+    f"{HALF_MOVES_SQL}, m AS (SELECT game_id, CASE WHEN ply % 2 = 1 THEN 'w' ELSE 'b' END AS side, "
     f"san FROM (SELECT game_id, unnest(hm) AS san, unnest(range(1, len(hm) + 1)) AS ply "
     f"FROM k)) SELECT side, san, count(*)::BIGINT AS n, count(DISTINCT game_id)::BIGINT AS "
     f"n_games, contains(san, 'x') AS is_capture, (suffix(san, '+') OR suffix(san, '#')) "
     f"AS is_check FROM m GROUP BY side, san")
 
 MOVES_LENGTH_CHECK_SQL = (
-    f"{_TOKENS_SQL} SELECT game_id, n_plies, len(hm)::INT AS n_written FROM k "
+    f"{HALF_MOVES_SQL} SELECT game_id, n_plies, len(hm)::INT AS n_written FROM k "
     f"WHERE n_plies IS DISTINCT FROM len(hm)")

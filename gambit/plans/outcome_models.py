@@ -120,13 +120,11 @@ def predict_outcomes(spark: SparkSession, tables_dir: str, out: str | None = Non
     return spark.read.parquet(out)
 
 
-def _all_test_predictions(spark: SparkSession, tables_dir: str, split: str = "by_position"):
-    tagged = None
-    for kind in models.MODEL_KINDS:
-        part = test_predictions(spark, tables_dir, kind, split).select(
-            F.lit(kind).alias("model"), "label", "prediction")
-        tagged = part if tagged is None else tagged.unionByName(part)
-    return tagged
+def _all_test_predictions(spark: SparkSession, tables_dir: str, split: str = "by_position") -> DataFrame:
+    """Predictions of all three models for the held-out rows, which are read once."""
+    fitted = {kind: fitted_model(spark, tables_dir, kind, split) for kind in models.MODEL_KINDS}
+    _, test = split_rows(spark, tables_dir, split)
+    return models.predict_each(fitted, test, ["label"])
 
 
 def train_compare_outcome_models(spark: SparkSession, tables_dir: str,

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from gambit.functions.chess import FEATURES, TARGET
 from gambit.operators import prepare, profile, sampling
-from gambit.session import run_dir
+from gambit.session import run_dir, written
 from gambit.sources.tables import distinct_positions, positions, write_csv
 
 log = logging.getLogger(__name__)
 
 PROFILE_COLUMNS = ["Ply", "GamePly", "HasCastled", "Eval", "Result"]
 SUMMARY_COLUMNS = PROFILE_COLUMNS + ["engine_depth"]
+TEXT_COLUMNS = ["Eval", "fen", "side_to_move"]
 
 
 def positions_as_double(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,6 +90,21 @@ def profile_positions(spark: SparkSession, tables_dir: str, out: str | None = No
     return summary
 
 
+def profile_after_filling(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Profile the five position columns after missing values were filled with 0,
+    and save the summary and the correlations as CSV folders."""
+    out = out or run_dir(spark, "profile_after_filling")
+    found = written(profile.filled_profile(positions(spark, tables_dir).select(*PROFILE_COLUMNS), PROFILE_COLUMNS, FEATURES))
+    write_csv(found.where("other_column is null").drop("other_column"), f"{out}/summary")
+    write_csv(found.where("other_column is not null").drop("statistic"), f"{out}/correlations")
+    return found
+
+
+def text_column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary of the raw text columns of the positions, before any cast."""
+    return profile.text_summary(positions(spark, tables_dir), TEXT_COLUMNS)
+
+
 def clean_positions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the modelling table and report dropped and filled counts.
 
@@ -136,7 +152,7 @@ def sample_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About 10,000 position rows drawn uniformly without replacement, seed 1234."""
     df = positions(spark, tables_dir).select("position_id", "game_id", "Ply", "GamePly",
                                              "HasCastled", "Eval", TARGET)
-    return sampling.sample_to_size(df, "position_id", 10_000, 1234)
+    return sampling.sample_to_size(df, 10_000, 1234)
 
 
 def split_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,6 +252,23 @@ PROFILE_POSITIONS_SQL = (
         f"(count(*) - count({c}))::BIGINT AS n_missing, count(*)::BIGINT AS n_after_fill, "
         f"avg(coalesce({c}, 0)) AS mean_after_fill FROM d" for c in PROFILE_COLUMNS))
 
+PROFILE_AFTER_FILLING_SQL = (
+    "WITH d AS (SELECT " + ", ".join(
+        f"CASE WHEN {x} IS NULL OR isnan({x}) THEN 0 ELSE {x} END AS {c}" for c, x in
+        ((c, EVAL_AS_DOUBLE_SQL if c == "Eval" else f"{c}::DOUBLE") for c in PROFILE_COLUMNS)) + " FROM positions) "
+    + " UNION ALL ".join(
+        f"SELECT '{label}' AS statistic, '{c}' AS column_name, NULL AS other_column, {f}({c})::DOUBLE AS value FROM d"
+        for c in PROFILE_COLUMNS
+        for label, f in (("count", "count"), ("mean", "avg"), ("stddev", "stddev_samp"), ("min", "min"), ("max", "max")))
+    + " UNION ALL " + " UNION ALL ".join(
+        f"SELECT 'correlation', '{a}', '{b}', CASE WHEN isnan(corr({a}, {b})) THEN NULL ELSE corr({a}, {b}) END FROM d"
+        for a in FEATURES for b in FEATURES if a != b))
+
+TEXT_COLUMN_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c})::BIGINT AS n, min({c}) AS min_text, max({c}) AS max_text, "
+    f"count({x})::BIGINT AS n_numeric, avg({x}) AS mean, stddev_samp({x}) AS stddev FROM positions"
+    for c, x in ((c, EVAL_AS_DOUBLE_SQL.replace("Eval", c)) for c in TEXT_COLUMNS))
+
 
 def feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The position id and the four raw feature columns (a pruned scan)."""

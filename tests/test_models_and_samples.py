@@ -1,6 +1,5 @@
 """Jobs without a fixed answer: models against quality bars, samples against
-their size bounds, approximations against exact values, and the rating replay
-against a plain Python replay."""
+their size bounds, and approximations against exact values."""
 import math
 import os
 from collections import Counter
@@ -86,14 +85,14 @@ def test_sample_size_within_bounds_and_repeatable(spark):
 
 
 def test_samples_do_not_depend_on_how_the_table_is_split(spark):
-    rows = spark.range(5000).selectExpr("id % 4000 AS position_id", "id % 3 AS side")  # a fifth of the ids come twice
+    rows = spark.range(5000).selectExpr("id % 4000 AS position_id", "id % 4000 % 3 AS side")  # a fifth of the rows come twice
     drawn = []
     for parts, shuffles in ((3, "5"), (11, "8")):
         before = spark.conf.get("spark.sql.shuffle.partitions")
         spark.conf.set("spark.sql.shuffle.partitions", shuffles)
         df = rows.repartition(parts)
         drawn.append([sorted(r.position_id for r in sample.collect()) for sample in (
-            sampling.sample_to_size(df, "position_id", 1000), sampling.stratified_sample(df, "side", "position_id", 300))])
+            sampling.sample_to_size(df, 1000), sampling.stratified_sample(df, "side", "position_id", 300))])
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert drawn[0] == drawn[1]
     copies = Counter(drawn[0][0])
@@ -101,6 +100,17 @@ def test_samples_do_not_depend_on_how_the_table_is_split(spark):
     assert {1, 2} == {copies[i] for i in range(1000) if i in copies}  # copies are drawn one by one
 
 
+def test_a_row_repeated_very_often_is_sampled_like_others(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "COPIES", 100)  # the copies are numbered in 200 stretches
+    rows = spark.range(60_000).selectExpr("if(id < 20000, -1, id) AS position_id", "null AS other")
+    for parts in (2, 9):
+        got = Counter(r.position_id for r in sampling.sample_to_size(rows.repartition(parts), 6000).collect())
+        assert abs(got[-1] - 2000) < 200 and abs(sum(got.values()) - 6000) < 350
+        assert max(n for i, n in got.items() if i != -1) == 1
+        drawn = got if parts == 2 else drawn
+    assert got == drawn
+
+
 def test_results_of_earlier_runs_stay_readable(spark):
     first = profiling.clean_positions(spark, tables("sf0.001"))
     n = first.count()

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from gambit.plans import feed, figures, games, moves, position_analysis, profiling, rule_scores
+from gambit.plans import feed, figures, game_context, games, moves, position_analysis, profiling, rule_scores
 from gambit.sources import landed_csv
 from gambit.streaming import engine_activity, latest_eval
 from tests.conftest import data_dir, duck
@@ -80,6 +80,14 @@ CASES = [
     (feed.pv_first_move_stats, feed.PV_FIRST_MOVE_STATS_SQL),
     (feed.resent_messages, feed.RESENT_MESSAGES_SQL),
     (feed.referential_audit, feed.REFERENTIAL_AUDIT_SQL),
+    (profiling.profile_after_filling, profiling.PROFILE_AFTER_FILLING_SQL),
+    (profiling.text_column_summary, profiling.TEXT_COLUMN_SUMMARY_SQL),
+    (profiling.feature_columns, profiling.FEATURE_COLUMNS_SQL),
+    (profiling.save_profile_csv, profiling.POSITION_NULL_COUNTS_SQL),
+    (game_context.enriched_positions, game_context.ENRICHED_POSITIONS_SQL),
+    (game_context.engine_move_match, game_context.ENGINE_MOVE_MATCH_SQL),
+    (game_context.player_move_quality, game_context.PLAYER_MOVE_QUALITY_SQL),
+    (game_context.opening_explorer, game_context.OPENING_EXPLORER_SQL),
     (engine_activity.stream_engine_activity, engine_activity.ENGINE_ACTIVITY_SQL),
 ]
 
