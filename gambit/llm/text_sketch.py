@@ -1,11 +1,15 @@
 """Fingerprint texts with invertible Bloom lookup sketches and compare versions.
 
-A text is a set of paragraph digests. Each digest falls into one block of the
-sketch and there into three of its cells; a cell holds how many digests it got
-and their exclusive or. Sketches of two versions subtract cell by cell, so what
-both share cancels. A cell left with a single digest reveals it; taking that
-digest out of its other cells reveals more, until the difference is known.
-Where that fails, both texts are sketched again with twice the blocks.
+A text is cut into paragraphs of a few words, and these into a set of digests.
+A sketch has three rows of cells, and each digest falls into one cell of every
+row; a cell holds how many digests it got and their exclusive or. Sketches of
+two versions subtract cell by cell, so what both share cancels. A cell left with
+a single digest reveals it; taking that digest out of its other cells reveals
+more, until the difference is known. Where that fails, the sketch is made again
+with twice the cells.
+
+Versions with many differences are sketched in several blocks. Their number
+follows from an estimate of the difference, not from the length of the texts.
 """
 
 from __future__ import annotations
@@ -18,19 +22,24 @@ from pyspark.sql import functions as F
 from gambit.session import written
 from gambit.sources.tables import read_table
 
-#: A line that is longer counts as several paragraphs of this many characters.
-PARAGRAPH_CHARS = 200
-#: Cells of a block, in three rows of which each digest hits one cell.
-ROWS, ROW_CELLS = 3, 32
-#: Digests for which a block is laid out, and times that cells are searched for single digests.
-BLOCK_DIGESTS, PEELINGS = 8, 8
+#: A paragraph ends with a word that ends like this, or after twelve words. Where it
+#: ends depends on its own words only, so an insertion changes the paragraphs around it alone.
+PARAGRAPH = r"(?:\S{1,40}+(?<![.,;:!?dy])\s++(?=\S)){0,11}+\S{1,40}+"
+#: Rows of a sketch, cells of a row at first, and how often they may double.
+ROWS, ROW_CELLS, DOUBLINGS = 3, 8, 12
+#: Differing digests for which a block is laid out, and one in how many digests is compared to estimate them.
+BLOCK_DIGESTS, SAMPLED = 4, 4
+#: Times that the cells are searched for single digests.
+PEELINGS = 16
 #: Low bits of a digest that check the others.
 CHECK = 0xFFFF
 
+_DIGESTS = "array<struct<digest:bigint,sign:int>>"
+
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's paragraphs, each with a checksum in its low bits."""
-    pieces = F.regexp_extract_all(text, F.lit(f"[^\\n]{{1,{PARAGRAPH_CHARS}}}"), F.lit(0))
+    pieces = F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0))
     return F.array_distinct(F.transform(F.transform(pieces, lambda p: F.xxhash64(p)), _checked))
 
 
@@ -44,78 +53,76 @@ def _checked(h: Column) -> Column:
     return upper.bitwiseOR(F.xxhash64(upper).bitwiseAND(F.lit(CHECK)))
 
 
-def _cell(digest: Column, row: Column) -> Column:
-    """Place of a digest within a row of its block."""
-    return F.call_function("shiftrightunsigned", digest, (row * 5 + 18).cast("int")).bitwiseAND(F.lit(ROW_CELLS - 1)).cast("int")
+def _signed(digests: Column, sign: int) -> Column:
+    return F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(sign).alias("sign")))
+
+
+def _hits(digest: Column, cell: Column, width: Column) -> Column:
+    """Whether a digest falls into a cell; each row looks at 16 bits of its own."""
+    row = (cell / width).cast("int")
+    bits = F.call_function("shiftrightunsigned", digest, row * 16 + 16)
+    return bits.bitwiseAND((width - 1).cast("long")) == cell % width
 
 
-def _cells(digests: DataFrame, keys: list[str]) -> DataFrame:
-    """Cells of each key's sketch; ``digests`` has ``digest``, ``sign`` and the number of ``blocks``."""
-    spread = digests.withColumn("block", F.pmod(F.xxhash64("digest", "blocks"), F.col("blocks")).cast("int")).withColumn(
-        "line", F.explode(F.array(*map(F.lit, range(ROWS)))))
-    return (spread.groupBy(*keys, "block", (F.col("line") * ROW_CELLS + _cell(F.col("digest"), F.col("line"))).cast("int").alias("cell"))
-            .agg(F.sum("sign").cast("int").alias("n"), F.bit_xor("digest").alias("x")))
+def _add(cell: Column, digests: Column, number: Column, width: Column, times: int) -> Column:
+    """A cell with the digests that fall into it put in, or taken out with ``times`` -1."""
+    return F.aggregate(F.filter(digests, lambda d: _hits(d["digest"], number, width)), cell, lambda c, d: F.struct(
+        (c["n"] + d["sign"] * times).alias("n"), c["x"].bitwiseXOR(d["digest"]).alias("x")))
 
 
-def _peel(cells: Column) -> Column:
-    """Struct of how many digests peeling finds in a block, and the cells it cannot empty."""
-    def search(state: Column, _: Column) -> Column:
+def sketch(digests: Column, width: Column) -> Column:
+    """Cells (count and exclusive or) of signed digests, ``width`` in each row; a power of two up to 2**16."""
+    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("x"))
+    return F.transform(F.sequence(F.lit(0), ROWS * width - 1), lambda i: _add(empty, digests, i, width, 1))
+
+
+def peel(cells: Column, width: Column) -> Column:
+    """Struct of the digests that peeling ``found``, and whether that emptied all cells (``whole``)."""
+    def step(state: Column, _: Column) -> Column:
         single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (_checked(c["x"]) == c["x"]))
-        found = F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["x"].alias("x"))))
-        placed = F.transform(found, lambda s: F.struct(s["n"].alias("n"), s["x"].alias("x"), F.array(
-            *[_cell(s["x"], F.lit(r)) + r * ROW_CELLS for r in range(ROWS)]).alias("at")))
-        return _with(placed, lambda p: F.struct(
-            _without(state["cells"], p).alias("cells"), (state["found"] + F.size(p)).alias("found")))
+        new = F.array_distinct(F.transform(single, lambda c: F.struct(c["x"].alias("digest"), c["n"].alias("sign"))))
+        return F.when(state["over"], state).otherwise(_with(new, lambda s: F.struct(
+            F.transform(state["cells"], lambda c, i: _add(c, s, i, width, -1)).alias("cells"),
+            F.concat(state["found"], s).alias("found"), (F.size(s) == 0).alias("over"))))
+
+    start = F.struct(cells.alias("cells"), F.array().cast(_DIGESTS).alias("found"), F.lit(False).alias("over"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), start, step, lambda s: F.struct(
+        s["found"].alias("found"), F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["x"] == 0)).alias("whole")))
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), start, search)
 
+def recover(digests: Column) -> Column:
+    """The signed digests that do not cancel, peeled from a sketch that doubles until it gives all of them."""
+    def attempt(state: Column, doubled: Column) -> Column:
+        width = ROW_CELLS * F.pow(F.lit(2), doubled).cast("int")
+        return F.when(state["whole"], state).otherwise(_with(width, lambda w: peel(sketch(digests, w), w)))
 
-def _without(cells: Column, found: Column) -> Column:
-    """The cells that still hold something once the found digests are taken out."""
-    taken = lambda c: F.aggregate(F.filter(found, lambda s: F.array_contains(s["at"], c["cell"])), c, lambda a, s: F.struct(
-        a["cell"].alias("cell"), (a["n"] - s["n"]).alias("n"), a["x"].bitwiseXOR(s["x"]).alias("x")))
-    return F.filter(F.transform(cells, taken), lambda c: (c["n"] != 0) | (c["x"] != 0))
+    start = F.struct(F.array().cast(_DIGESTS).alias("found"), F.lit(False).alias("whole"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(DOUBLINGS)), start, attempt, lambda s: F.when(s["whole"], s["found"]))
 
 
-def differences(pairs: DataFrame) -> DataFrame:
-    """How many paragraph digests differ between the two versions of each pair.
+def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """The paragraph digests that differ between the two versions of each pair.
 
-    ``pairs`` has a unique ``pair`` and the digest arrays ``a`` and ``b``.
-    Returns ``pair`` and ``n_differ``. Pairs whose sketches do not peel are
-    tried again with twice the blocks, and other places, until none is left.
+    ``pairs`` has ``keys`` and the digest arrays ``a`` and ``b``; rows with equal
+    keys are copies. Returns the keys and ``differing``, an array of ``digest``
+    and ``sign`` (1: only in a, -1: only in b). Rows that are already dealt out
+    by one of the keys are not shuffled again.
     """
-    blocks = F.greatest(F.lit(1), F.ceil((F.size("a") + F.size("b")) / BLOCK_DIGESTS)).cast("int")
-    left, done = pairs.withColumn("blocks", blocks), None
-    while True:
-        signed = left.select("pair", "blocks", F.explode(F.concat(
-            F.transform("a", lambda d: F.struct(d.alias("digest"), F.lit(1).alias("sign"))),
-            F.transform("b", lambda d: F.struct(d.alias("digest"), F.lit(-1).alias("sign"))))).alias("d")).select("pair", "blocks", "d.*")
-        held = _cells(signed, ["pair"]).where("n <> 0 or x <> 0")
-        peeled = held.groupBy("pair", "block").agg(F.collect_list(F.struct("cell", "n", "x")).alias("cells")).select(
-            "pair", _peel(F.col("cells")).alias("p"))
-        result = peeled.groupBy("pair").agg(
-            F.sum("p.found").alias("n_differ"),
-            F.bool_and(F.size("p.cells") == 0).alias("whole"))
-        result = written(left.select("pair").join(result, "pair", "left").select(
-            "pair", F.coalesce("n_differ", F.lit(0)).alias("n_differ"), F.coalesce("whole", F.lit(True)).alias("whole")))
-        found = result.where("whole").select("pair", "n_differ")
-        done = found if done is None else done.unionByName(found)
-        failed = result.where("not whole").select("pair")
-        if failed.isEmpty():
-            return done
-        left = written(left.join(failed, "pair", "left_semi").withColumn("blocks", F.col("blocks") * 2))
-
-
-def fingerprints(versions: DataFrame) -> DataFrame:
-    """``fingerprint`` and ``edited_fingerprint`` of each ``row``: its filled cells as cell:count:content."""
-    digests = versions.select("row", F.lit(1).alias("blocks"), F.explode(F.concat(
-        F.transform("own", lambda d: F.struct(d.alias("digest"), F.lit(0).alias("side"))),
-        F.transform("edited", lambda d: F.struct(d.alias("digest"), F.lit(1).alias("side"))))).alias("d"))
-    cells = _cells(digests.select("row", "blocks", "d.*").withColumn("sign", F.lit(1)), ["row", "side"])
-    shown = F.concat_ws(":", "cell", "n", F.lower(F.hex("x")))
-    of = lambda side: F.array_join(F.array_sort(F.collect_list(F.when(F.col("side") == side, shown))), ",")
-    return cells.groupBy("row").agg(of(0).alias("fingerprint"), of(1).alias("edited_fingerprint"))
+    sample = lambda c: F.filter(c, lambda d: F.call_function("shiftrightunsigned", d, F.lit(16)) % SAMPLED == 0)
+    differ = lambda a, b: F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
+    expected = differ(sample(F.col("a")), sample(F.col("b"))) * SAMPLED
+    signed = pairs.select(*keys, (F.floor(expected / BLOCK_DIGESTS) + 1).cast("int").alias("blocks"),
+                          F.explode_outer(F.concat(_signed(F.col("a"), 1), _signed(F.col("b"), -1))).alias("d"))
+    block = F.pmod(F.xxhash64("d.digest"), F.col("blocks")).alias("block")
+    blocks = signed.groupBy(*keys, block).agg(F.collect_set("d").alias("digests"))
+    return blocks.select(*keys, recover(F.col("digests")).alias("found")).groupBy(*keys).agg(
+        F.flatten(F.collect_list("found")).alias("differing"))
+
+
+def fingerprint(digests: Column) -> Column:
+    """A text's sketch written out: count and content of its cells."""
+    cells = sketch(_signed(digests, 1), F.lit(ROW_CELLS))
+    return F.array_join(F.transform(cells, lambda c: F.concat_ws(":", c["n"], F.lower(F.hex(c["x"])))), ",")
 
 
 def next_ids(docs: DataFrame) -> DataFrame:
@@ -130,29 +137,12 @@ def next_ids(docs: DataFrame) -> DataFrame:
         "doc_id", F.coalesce("next_id", "next_head", F.lit(top)).alias("next_id"))
 
 
-def likeness(a: str, b: str, differ: Column) -> Column:
+def _likeness(differ: Column, a: Column, b: Column) -> Column:
     """Share of all paragraphs that both have, from the set sizes and how many differ; 1 if both are empty."""
-    either = (F.size(a) + F.size(b) + differ) / 2
+    either = (a + b + differ) / 2
     return F.when(either == 0, 1.0).otherwise(1 - differ / either)
 
 
-def compare_versions(versions: DataFrame) -> DataFrame:
-    """Add fingerprints and likenesses to texts given as digests of ``own``, ``edited`` and ``next`` versions.
-
-    ``versions`` has a unique ``row`` and these three arrays.
-    """
-    pairs = versions.select("row", F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), F.col("own").alias("a"), F.col("edited").alias("b")),
-        F.struct(F.lit(1).alias("side"), F.col("own").alias("a"), F.col("next").alias("b")))).alias("p"))
-    counted = differences(pairs.select((F.col("row") * 2 + F.col("p.side")).alias("pair"), "p.a", "p.b"))
-    by_row = counted.groupBy(F.shiftright("pair", 1).alias("row")).agg(
-        *[F.max(F.when(F.col("pair") % 2 == side, F.col("n_differ"))).alias(name) for side, name in enumerate(("d_edited", "d_next"))])
-    return versions.join(by_row, "row").join(fingerprints(versions), "row", "left").fillna(
-        "", ["fingerprint", "edited_fingerprint"]).select(
-        *versions.columns, "fingerprint", "edited_fingerprint",
-        likeness("own", "edited", F.col("d_edited")).alias("near_edited"), likeness("own", "next", F.col("d_next")).alias("near_next"))
-
-
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Fingerprint every document and a version whose last third comes from the next document.
 
@@ -161,19 +151,26 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     one is taken. Rows without doc_id are left out, as they have no place.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    follows = texts.join(next_ids(texts).select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("of")), "doc_id")
-    sizes = texts.groupBy(F.col("doc_id").alias("of")).agg(F.floor(F.max(F.char_length("text")) / 3).cast("int").alias("most"))
-    third = (follows.join(sizes, "of").select(F.col("of").alias("doc_id"), F.left("text", F.col("most")).alias("start"),
-                                              paragraph_digests(F.col("text")).alias("next")).dropDuplicates(["doc_id"]))
+    sizes = texts.groupBy("doc_id").agg(F.floor(F.max(F.char_length("text")) / 3).cast("int").alias("most"))
+    follows = written(next_ids(texts).join(sizes, "doc_id").select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("of"), "most"))
+    third = (texts.join(follows, "doc_id").select(F.col("of").alias("doc_id"), F.left("text", F.col("most")).alias("start"),
+                                                  paragraph_digests(F.col("text")).alias("next")).dropDuplicates(["doc_id"]))
     n = F.char_length("text")
     cut = F.floor(n / 3).cast("int")
-    edited = F.concat(F.left("text", n - cut), F.left("start", cut))
-    versions = written(texts.join(third, "doc_id").withColumn("edited_text", edited).select(
-        "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"), "next",
-        paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited_text")).alias("edited"),
-        F.monotonically_increasing_id().alias("row")))
-    return compare_versions(versions).select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    both = texts.join(third, "doc_id").select("doc_id", F.xxhash64("text").alias("version"), "text", "next", F.concat(
+        F.left("text", n - cut), F.left("start", cut)).alias("edited_text"))
+    own, edited = paragraph_digests(F.col("text")), paragraph_digests(F.col("edited_text"))
+    keys = ["doc_id", "version", "other"]
+    pairs = both.select("doc_id", "version", own.alias("a"), F.inline(F.array(
+        F.struct(F.lit("edited").alias("other"), edited.alias("b")), F.struct(F.lit("next").alias("other"), F.col("next").alias("b")))))
+    count = lambda other: F.max(F.when(F.col("other") == other, F.size("differing"))).alias(f"d_{other}")
+    differ = differences(pairs, keys).groupBy("doc_id", "version").agg(count("edited"), count("next"))
+    described = both.select("doc_id", "version", n.cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
+                            own.alias("own"), edited.alias("edited"), F.size("next").alias("n_next"))
+    return described.join(differ, ["doc_id", "version"]).select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        _likeness(F.col("d_edited"), F.size("own"), F.size("edited")).alias("near_edited"),
+        _likeness(F.col("d_next"), F.size("own"), F.col("n_next")).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

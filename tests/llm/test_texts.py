@@ -143,12 +143,26 @@ def test_short_passages_are_removed_whole(spark):
     assert 50 <= len(last.split()) < 100
 
 
-def test_sketches_recover_how_many_paragraphs_differ(spark):
+def pieces(text):
+    """Runs of up to twelve words that end with a telling word, worked out word by word."""
+    found, run = set(), []
+    for m in re.finditer(r"\S{1,40}", text):
+        run.append(m)
+        ends = m[0][-1] in ".,;:!?dy" or len(run) == 12 or not text[m.end():m.end() + 1].isspace() or not text[m.end():].strip()
+        if ends:
+            found.add(text[run[0].start():m.end()])
+            run = []
+    return found
+
+
+def test_sketches_recover_which_paragraphs_differ(spark):
     rng = random.Random(4)
-    texts = ["\n".join(f"paragraph {rng.randrange(60)}" for _ in range(rng.choice([0, 1, 5, 40, 400]))) for _ in range(40)] + ["é🙂x" * 90, None]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r for r in text_sketch.fingerprint_documents(docs).collect()}
-    pieces = lambda t: {line[i:i + 200] for line in t.split("\n") for i in range(0, len(line), 200)}
+    word = lambda: "".join(rng.choice("abdlmny,") for _ in range(3))
+    texts = [" ".join(word() for _ in range(rng.choice([0, 1, 5, 40, 400, 3000]))) + rng.choice(["", "\n "]) for _ in range(40)] + ["é🙂x" * 90, None]
+    docs = spark.createDataFrame([*enumerate(texts), (3, texts[3]), (None, "x")], "doc_id long, text string")
+    rows = text_sketch.fingerprint_documents(docs).collect()
+    got = {r.doc_id: r for r in rows}
+    assert len(rows) == len(texts) + 1 and len(got) == len(texts)
     for i, text in enumerate(texts):
         text, following = text or "", texts[i - 1] or ""  # the smallest id is followed by the largest
         cut = len(text) // 3
@@ -160,6 +174,17 @@ def test_sketches_recover_how_many_paragraphs_differ(spark):
     assert text_sketch.fingerprint_documents(empty(docs)).count() == 0
 
 
+def test_differing_digests_are_returned(spark):
+    sets = [(range(0), range(0)), (range(5), range(5)), (range(300), range(100, 320)), (range(0), range(2000)), (range(3000), range(1, 3000))]
+    rows = spark.createDataFrame([(i, list(map(str, a)), list(map(str, b))) for i, (a, b) in enumerate(sets)], "pair int, x array<string>, y array<string>")
+    digest = lambda c: F.transform(c, lambda x: text_sketch._checked(F.xxhash64(x)))
+    got = {r.pair: r for r in text_sketch.differences(rows.select("pair", digest("x").alias("a"), digest("y").alias("b")), ["pair"])
+           .join(rows.select("pair", digest("x").alias("a"), digest("y").alias("b")), "pair").collect()}
+    for i in range(len(sets)):
+        a, b = set(got[i].a), set(got[i].b)
+        assert sorted((d.digest, d.sign) for d in got[i].differing) == sorted([(d, 1) for d in a - b] + [(d, -1) for d in b - a])
+
+
 def test_rare_languages_are_learned(spark, monkeypatch):
     monkeypatch.setattr(language, "FIT_ROWS", 20)
     rows = [(i, "the words of a common language", "en") for i in range(2000)] + [(i, "rzadki jest ten drugi", "pl") for i in range(2000, 2010)]
