@@ -6,7 +6,7 @@ row; a cell holds how many digests it got and their exclusive or. Sketches of
 two versions subtract cell by cell, so what both share cancels. A cell left with
 a single digest reveals it; taking that digest out of its other cells reveals
 more, until the difference is known. Where that fails, the sketch is made again
-with twice the cells.
+with more cells.
 
 Versions with many differences are sketched in several blocks. Their number
 follows from an estimate of the difference, not from the length of the texts.
@@ -25,12 +25,14 @@ from gambit.sources.tables import read_table
 #: A paragraph ends with a word that ends like this, or after twelve words. Where it
 #: ends depends on its own words only, so an insertion changes the paragraphs around it alone.
 PARAGRAPH = r"(?:\S{1,40}+(?<![.,;:!?dy])\s++(?=\S)){0,11}+\S{1,40}+"
-#: Rows of a sketch, cells of a row at first, and how often they may double.
-ROWS, ROW_CELLS, DOUBLINGS = 3, 8, 12
+#: Rows of a sketch, and cells of a row at each attempt.
+ROWS, ROW_CELLS = 3, (4, 16, 64, 256, 1024, 4096, 16384, 65536)
+#: Cells of a row in a text's fingerprint.
+FINGERPRINT_CELLS = 4
 #: Differing digests for which a block is laid out, and one in how many digests is compared to estimate them.
-BLOCK_DIGESTS, SAMPLED = 4, 4
+BLOCK_DIGESTS, SAMPLED = 5, 4
 #: Times that the cells are searched for single digests.
-PEELINGS = 16
+PEELINGS = 5
 #: Low bits of a digest that check the others.
 CHECK = 0xFFFF
 
@@ -57,23 +59,26 @@ def _signed(digests: Column, sign: int) -> Column:
     return F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(sign).alias("sign")))
 
 
-def _hits(digest: Column, cell: Column, width: Column) -> Column:
-    """Whether a digest falls into a cell; each row looks at 16 bits of its own."""
-    row = (cell / width).cast("int")
-    bits = F.call_function("shiftrightunsigned", digest, row * 16 + 16)
-    return bits.bitwiseAND((width - 1).cast("long")) == cell % width
+def _placed(digests: Column, width: Column) -> Column:
+    """Signed digests with the numbers of the cells they fall into; each row looks at 16 bits of its own."""
+    last = (width - 1).cast("long")
+    cells = lambda h: [(F.call_function("shiftrightunsigned", h, F.lit(16 * r + 16)).bitwiseAND(last).cast("int") + width * r).alias(f"cell{r}")
+                       for r in range(ROWS)]
+    return F.transform(digests, lambda d: F.struct(d["digest"].alias("digest"), d["sign"].alias("sign"), *cells(d["digest"])))
 
 
-def _add(cell: Column, digests: Column, number: Column, width: Column, times: int) -> Column:
+def _add(cell: Column, placed: Column, number: Column, times: int) -> Column:
     """A cell with the digests that fall into it put in, or taken out with ``times`` -1."""
-    return F.aggregate(F.filter(digests, lambda d: _hits(d["digest"], number, width)), cell, lambda c, d: F.struct(
+    falls = lambda d: (d["cell0"] == number) | (d["cell1"] == number) | (d["cell2"] == number)
+    return F.aggregate(F.filter(placed, falls), cell, lambda c, d: F.struct(
         (c["n"] + d["sign"] * times).alias("n"), c["x"].bitwiseXOR(d["digest"]).alias("x")))
 
 
 def sketch(digests: Column, width: Column) -> Column:
     """Cells (count and exclusive or) of signed digests, ``width`` in each row; a power of two up to 2**16."""
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("x"))
-    return F.transform(F.sequence(F.lit(0), ROWS * width - 1), lambda i: _add(empty, digests, i, width, 1))
+    return _with(_placed(digests, width), lambda p: F.transform(
+        F.sequence(F.lit(0), ROWS * width - 1), lambda i: _add(empty, p, i, 1)))
 
 
 def peel(cells: Column, width: Column) -> Column:
@@ -81,9 +86,11 @@ def peel(cells: Column, width: Column) -> Column:
     def step(state: Column, _: Column) -> Column:
         single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (_checked(c["x"]) == c["x"]))
         new = F.array_distinct(F.transform(single, lambda c: F.struct(c["x"].alias("digest"), c["n"].alias("sign"))))
-        return F.when(state["over"], state).otherwise(_with(new, lambda s: F.struct(
-            F.transform(state["cells"], lambda c, i: _add(c, s, i, width, -1)).alias("cells"),
-            F.concat(state["found"], s).alias("found"), (F.size(s) == 0).alias("over"))))
+        return F.when(state["over"], state).otherwise(_with(_placed(new, width), lambda s: F.when(
+            F.size(s) == 0, F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("over"))).otherwise(F.struct(
+                F.transform(state["cells"], lambda c, i: _add(c, s, i, -1)).alias("cells"),
+                F.concat(state["found"], F.transform(s, lambda d: F.struct(d["digest"].alias("digest"), d["sign"].alias("sign")))).alias("found"),
+                F.lit(False).alias("over")))))
 
     start = F.struct(cells.alias("cells"), F.array().cast(_DIGESTS).alias("found"), F.lit(False).alias("over"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), start, step, lambda s: F.struct(
@@ -91,13 +98,12 @@ def peel(cells: Column, width: Column) -> Column:
 
 
 def recover(digests: Column) -> Column:
-    """The signed digests that do not cancel, peeled from a sketch that doubles until it gives all of them."""
-    def attempt(state: Column, doubled: Column) -> Column:
-        width = ROW_CELLS * F.pow(F.lit(2), doubled).cast("int")
-        return F.when(state["whole"], state).otherwise(_with(width, lambda w: peel(sketch(digests, w), w)))
+    """The signed digests that do not cancel, peeled from a sketch that grows until it gives all of them."""
+    def attempt(state: Column, width: Column) -> Column:
+        return F.when(state["whole"], state).otherwise(peel(sketch(digests, width), width))
 
     start = F.struct(F.array().cast(_DIGESTS).alias("found"), F.lit(False).alias("whole"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(DOUBLINGS)), start, attempt, lambda s: F.when(s["whole"], s["found"]))
+    return F.aggregate(F.array(*map(F.lit, ROW_CELLS)), start, attempt, lambda s: F.when(s["whole"], s["found"]))
 
 
 def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -111,8 +117,10 @@ def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
     sample = lambda c: F.filter(c, lambda d: F.call_function("shiftrightunsigned", d, F.lit(16)) % SAMPLED == 0)
     differ = lambda a, b: F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
     expected = differ(sample(F.col("a")), sample(F.col("b"))) * SAMPLED
-    signed = pairs.select(*keys, (F.floor(expected / BLOCK_DIGESTS) + 1).cast("int").alias("blocks"),
-                          F.explode_outer(F.concat(_signed(F.col("a"), 1), _signed(F.col("b"), -1))).alias("d"))
+    # All that a row needs once is worked out before its digests are listed.
+    sized = pairs.select(*keys, (F.floor(expected / BLOCK_DIGESTS) + 1).cast("int").alias("blocks"),
+                         F.concat(_signed(F.col("a"), 1), _signed(F.col("b"), -1)).alias("signed"))
+    signed = sized.select(*keys, "blocks", F.explode_outer("signed").alias("d"))
     block = F.pmod(F.xxhash64("d.digest"), F.col("blocks")).alias("block")
     blocks = signed.groupBy(*keys, block).agg(F.collect_set("d").alias("digests"))
     return blocks.select(*keys, recover(F.col("digests")).alias("found")).groupBy(*keys).agg(
@@ -121,7 +129,7 @@ def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 def fingerprint(digests: Column) -> Column:
     """A text's sketch written out: count and content of its cells."""
-    cells = sketch(_signed(digests, 1), F.lit(ROW_CELLS))
+    cells = sketch(_signed(digests, 1), F.lit(FINGERPRINT_CELLS))
     return F.array_join(F.transform(cells, lambda c: F.concat_ws(":", c["n"], F.lower(F.hex(c["x"])))), ",")
 
 
@@ -161,16 +169,19 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         F.left("text", n - cut), F.left("start", cut)).alias("edited_text"))
     own, edited = paragraph_digests(F.col("text")), paragraph_digests(F.col("edited_text"))
     keys = ["doc_id", "version", "other"]
-    pairs = both.select("doc_id", "version", own.alias("a"), F.inline(F.array(
-        F.struct(F.lit("edited").alias("other"), edited.alias("b")), F.struct(F.lit("next").alias("other"), F.col("next").alias("b")))))
+    sets = both.select("doc_id", "version", own.alias("a"), F.array(
+        F.struct(F.lit("edited").alias("other"), edited.alias("b")), F.struct(F.lit("next").alias("other"), F.col("next").alias("b"))).alias("others"))
+    pairs = sets.select("doc_id", "version", "a", F.inline_outer("others"))  # the outer form adds no filter that builds the sets again
     count = lambda other: F.max(F.when(F.col("other") == other, F.size("differing"))).alias(f"d_{other}")
     differ = differences(pairs, keys).groupBy("doc_id", "version").agg(count("edited"), count("next"))
     described = both.select("doc_id", "version", n.cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
-                            own.alias("own"), edited.alias("edited"), F.size("next").alias("n_next"))
+                            own.alias("own"), edited.alias("edited"), F.size("next").alias("n_next")).select(
+        "doc_id", "version", "n_chars", "edited_sha256", F.size("own").alias("n_own"), F.size("edited").alias("n_edited"), "n_next",
+        fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"))
     return described.join(differ, ["doc_id", "version"]).select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        _likeness(F.col("d_edited"), F.size("own"), F.size("edited")).alias("near_edited"),
-        _likeness(F.col("d_next"), F.size("own"), F.col("n_next")).alias("near_next"))
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        _likeness(F.col("d_edited"), F.col("n_own"), F.col("n_edited")).alias("near_edited"),
+        _likeness(F.col("d_next"), F.col("n_own"), F.col("n_next")).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
