@@ -4,6 +4,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from gambit.llm import components as graph
 from gambit.llm.embedding_index import link_vectors
 from gambit.llm.ngram_join import PrefixTree, link_documents
 
@@ -46,6 +47,17 @@ def made_up_documents():
     return rows + [(i, None), (i + 1, ""), (i + 2, " \n\t "), (i + 3, "One"), (i + 4, "oNE"), (i + 5, "one two")]
 
 
+def test_components_of_a_graph_of_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_EDGES", 40)
+    rng = random.Random(9)
+    edges = [(i, i + 1) for i in range(60)] + [(500, 501 + i) for i in range(70)] + [(rng.randrange(1000, 1400), rng.randrange(1000, 1400)) for _ in range(150)]
+    edges += [(7, 7), (b := 900, a := 800), (a, b)]
+    got = {r["id"]: r["component_id"] for r in graph.connected_components(spark.createDataFrame(edges, "a long, b long").repartition(7)).collect()}
+    ids = {i for e in edges for i in e if e[0] != e[1]}
+    assert got == components(ids, edges)
+    assert graph.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_document_links_equal_brute_force(spark):
     rows = made_up_documents()
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_shingles", F.lit("clash"))
