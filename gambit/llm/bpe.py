@@ -25,7 +25,7 @@ from gambit.llm.text_hash import CharacterSums
 from gambit.sources.tables import read_table
 
 #: Characters of text split into words in one go, and whose words are encoded together.
-BLOCK_CHARS, GROUP_CHARS = 1 << 21, 1 << 25
+BLOCK_CHARS, GROUP_CHARS = 1 << 20, 1 << 24
 
 
 def byte_letters() -> list[str]:
