@@ -35,7 +35,7 @@ PRIOR_WORDS = 300.0
 BLOCK_CHARS = 1 << 23
 
 _END = np.uint64(0x656E64)  # the token that closes every text
-_ASKED = "block int, size int, bucket int, grams array<long>, n array<long>"
+_ASKED = "block int, size int, bucket int, grams array<long>, n array<int>"
 _ANSWERED = "block int, size int, bucket int, n array<long>, total long, distinct long"
 _SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
@@ -128,7 +128,7 @@ def _ask(order: int, buckets: int):
             parts.append(pa.table({
                 "block": pa.array([table["block"][0].as_py()] * buckets, pa.int32()), "size": pa.array([size] * buckets, pa.int32()),
                 "bucket": pa.array(range(buckets), pa.int32()), "grams": pa.ListArray.from_arrays(cuts, pa.array(distinct.view(np.int64))),
-                "n": pa.ListArray.from_arrays(cuts, pa.array(n.astype(np.int64)))}))
+                "n": pa.ListArray.from_arrays(cuts, pa.array(n.astype(np.int32)))}))
         return pa.concat_tables(parts)
     return run
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gambit.llm.text_hash import CharacterSums, mix
+from gambit.operators.common import top_k_per_group
 from gambit.session import written
 from gambit.sources.tables import read_table
 
@@ -229,9 +230,9 @@ def mine_phrases(docs: DataFrame, least: int = 10, top: int = 2000, subsumed_per
              .join(word("third", "n3", "w3"), ["lang", "third"])
              .select("lang", F.concat_ws(" ", "w1", "w2", "w3").alias("phrase"), "a",
                      F.least(_score("a", "n1", "n23", 1), _score("a", "n12", "n3", 2)).alias("s")))
-    best = Window.partitionBy("lang").orderBy(F.desc("s.score"), F.desc("a"), "phrase")
-    return (two.unionByName(three).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).join(totals, "lang")
-            .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "s.l", "s.r", F.col("total").alias("n"), "s.score"))
+    order = [F.desc("s.score"), F.desc("a"), F.col("phrase")]
+    best = top_k_per_group(two.unionByName(three), ["lang"], order, top, "rank", salt_key="phrase")
+    return (best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "s.l", "s.r", F.col("total").alias("n"), "s.score"))
 
 
 def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
