@@ -32,7 +32,7 @@ ORDER = 2
 #: Words that the shorter n-gram's distribution counts for in the longer one's.
 PRIOR_WORDS = 300.0
 #: Characters of text in a block, whose part of the automaton is held in memory.
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 3 << 22
 
 _END = np.uint64(0x656E64)  # the token that closes every text
 _ASKED = "block int, size int, bucket int, grams array<long>, n array<int>"
