@@ -6,8 +6,11 @@ Design for large inputs:
 - Per-column edges and bandwidths come from one global aggregate, which is
   tiny and saved as a table whose size lets Spark pick the join.
 - Counts are partial aggregates, so each task ships at most one row per bin.
-- Densities are computed from value counts, which is exact and collapses
-  repeated values before the grid expansion.
+- Every figure is computed from counted values, so the same code draws it from
+  rows, each counting once, or from a table of counts (``count_table``).
+- Densities are exact by default, as value counts collapse repeated values
+  before the grid expansion. For continuous columns, which hardly repeat a
+  value, ``steps`` shares the values out to a fine grid with a bounded error.
 - Quartiles are exact without holding a group in one task: value counts are
   binned finely, the bins that hold each wanted rank are located from bin
   totals, and only the values in those bins are ranked.
@@ -58,7 +61,7 @@ def bin_index(x: Column, lo0: Column, hi0: Column, bins: int) -> Column:
 
 def column_ranges(long: DataFrame, keys: list[str]) -> DataFrame:
     return _edges(long.groupBy(*keys).agg(F.min("x").alias("vmin"), F.max("x").alias("vmax"),
-                                          F.count(F.lit(1)).alias("n")))
+                                          F.sum("cnt").alias("n")))
 
 
 def histogram(df: DataFrame, cols: list[str], bins: int = 50) -> DataFrame:
@@ -66,12 +69,16 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 50) -> DataFrame:
 
     Output: ``column_name, bin, lo, hi, n``. A column without values has no rows.
     """
-    long = long_values(df, cols)
-    edges = written(column_ranges(long, ["column_name"]))
-    counts = (long.join(edges.select("column_name", "lo0", "hi0"), "column_name")
+    return histogram_of_counts(long_values(df, cols).withColumn("cnt", F.lit(1)), bins)
+
+
+def histogram_of_counts(counted: DataFrame, bins: int = 50) -> DataFrame:
+    """The histograms of ``column_name, x, cnt``."""
+    edges = written(column_ranges(counted, ["column_name"]))
+    counts = (counted.join(edges.select("column_name", "lo0", "hi0"), "column_name")
               .groupBy("column_name", bin_index(F.col("x"), F.col("lo0"), F.col("hi0"), bins)
                        .alias("bin"))
-              .agg(F.count(F.lit(1)).alias("n")))
+              .agg(F.sum("cnt").alias("n")))
     width = (F.col("hi0") - F.col("lo0")) / F.lit(bins)
     grid = edges.select("column_name", "lo0", "hi0",
                         F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -95,12 +102,33 @@ def value_counts(long: DataFrame, keys: list[str], materialise: bool = False) ->
     return vc
 
 
-def _density(long: DataFrame, keys: list[str], points: int, cut: float) -> DataFrame:
-    stats = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("sd"),
-        F.min("x").alias("vmin"), F.max("x").alias("vmax"))
-    stats = stats.where((F.col("n") >= 2) & (F.col("sd") > 0))
-    stats = stats.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+def density_of_counts(vc: DataFrame, keys: list[str], points: int, cut: float,
+                      steps: int | None = None) -> DataFrame:
+    """Gaussian density of value counts ``keys..., x, cnt`` within each key.
+
+    Bandwidth and grid are those of ``kde``. With ``steps``, every value is shared
+    between its two neighbours on a grid of ``steps`` steps per bandwidth, in
+    proportion to how near they are. That moves no point of the curve by more than
+    ``0.55 / steps**2`` of the curve's highest density, and the work no longer
+    grows with the number of distinct values. Keys with fewer than two rows or a
+    single value have no curve. Output: ``keys..., point, x, density``.
+    """
+    centre = written(vc.groupBy(*keys).agg(
+        F.sum("cnt").alias("n"), (F.sum(F.col("cnt") * F.col("x")) / F.sum("cnt")).alias("mean"),
+        F.min("x").alias("vmin"), F.max("x").alias("vmax")).where("vmin < vmax"))
+    off = F.col("x") - F.col("mean")
+    stats = join_keys(vc, centre, keys).groupBy(*keys, "n", "vmin", "vmax").agg(
+        F.sqrt(F.sum(F.col("cnt") * off * off) / (F.col("n") - 1)).alias("sd"))
+    stats = written(stats.select(*keys, "n", "vmin", "vmax", (
+        F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h")))
+    if steps is not None:
+        place = (F.col("x") - F.col("vmin")) * steps / F.col("h")
+        below = F.floor(place)
+        shares = F.array(F.struct(below.alias("step"), (F.col("cnt") * (1 - place + below)).alias("part")),
+                         F.struct((below + 1).alias("step"), (F.col("cnt") * (place - below)).alias("part")))
+        vc = (join_keys(vc, stats, keys).select(*keys, "vmin", "h", F.inline(shares))
+              .groupBy(*keys, "vmin", "h", "step").agg(F.sum("part").alias("cnt"))
+              .select(*keys, (F.col("vmin") + F.col("step") * F.col("h") / steps).alias("x"), "cnt"))
     lo = F.col("vmin") - F.lit(cut) * F.col("h")
     hi = F.col("vmax") + F.lit(cut) * F.col("h")
     grid = stats.select(
@@ -109,7 +137,6 @@ def _density(long: DataFrame, keys: list[str], points: int, cut: float) -> DataF
     grid = grid.withColumn(
         "gx", F.col("glo") + F.col("point") * (F.col("ghi") - F.col("glo")) / F.lit(points - 1))
     grid = written(grid.select(*keys, "point", "gx", "n", "h"))
-    vc = value_counts(long, keys)
     z = (F.col("gx") - F.col("x")) / F.col("h")
     contrib = F.col("cnt") * F.exp(F.lit(-0.5) * z * z) / (F.lit(SQRT_2PI) * F.col("n") * F.col("h"))
     return (join_keys(vc, grid, keys)
@@ -117,19 +144,23 @@ def _density(long: DataFrame, keys: list[str], points: int, cut: float) -> DataF
             .agg(F.first("gx").alias("x"), F.sum(contrib).alias("density")))
 
 
-def kde(df: DataFrame, cols: list[str], points: int = 200, cut: float = 0.0) -> DataFrame:
+def kde(df: DataFrame, cols: list[str], points: int = 200, cut: float = 0.0,
+        steps: int | None = None) -> DataFrame:
     """Gaussian kernel density of each column with Scott's bandwidth
     ``h = sd * n^(-1/5)`` on ``points`` even steps from ``min - cut*h`` to
-    ``max + cut*h``. Output: ``column_name, point, x, density``."""
-    out = _density(long_values(df, cols), ["column_name"], points, cut)
+    ``max + cut*h``; ``steps`` as in ``density_of_counts``.
+    Output: ``column_name, point, x, density``."""
+    vc = value_counts(long_values(df, cols), ["column_name"], materialise=True)
+    out = density_of_counts(vc, ["column_name"], points, cut, steps)
     return out.select("column_name", "point", "x", "density")
 
 
 def violin_density(df: DataFrame, cols: list[str], by: str, points: int = 100,
-                   cut: float = 2.0) -> DataFrame:
+                   cut: float = 2.0, steps: int | None = None) -> DataFrame:
     """Density of each column within each group, not scaled by group size.
     Output: ``<by>, column_name, point, x, density``."""
-    out = _density(long_values(df, cols, by=[by]), [by, "column_name"], points, cut)
+    vc = value_counts(long_values(df, cols, by=[by]), [by, "column_name"], materialise=True)
+    out = density_of_counts(vc, [by, "column_name"], points, cut, steps)
     return out.select(by, "column_name", "point", "x", "density")
 
 
@@ -174,8 +205,13 @@ def scatter_density(df: DataFrame, x: str, y: str, by: str, bins: int = 50) -> D
     so the counting pass is a single scan with partial aggregation. Output:
     ``<by>, x_bin, y_bin, x_mid, y_mid, n`` for occupied cells.
     """
-    d = df.select(by, as_double(df, x).alias("vx"), as_double(df, y).alias("vy"))
-    d = d.where(finite("vx") & finite("vy"))
+    return scatter_of_counts(df.select(by, as_double(df, x).alias("vx"), as_double(df, y).alias("vy"),
+                                       F.lit(1).alias("cnt")), by, bins)
+
+
+def scatter_of_counts(counted: DataFrame, by: str, bins: int = 50) -> DataFrame:
+    """The joint counts of ``<by>, vx, vy, cnt``."""
+    d = counted.where(finite("vx") & finite("vy"))
     edges = _ranges(d, ["vx", "vy"])
     if edges["vx"] is None:
         return (d.select(by, F.lit(0).alias("x_bin"), F.lit(0).alias("y_bin"),
@@ -183,7 +219,7 @@ def scatter_density(df: DataFrame, x: str, y: str, by: str, bins: int = 50) -> D
                          F.lit(0).cast("bigint").alias("n")).limit(0))
     cells = (d.groupBy(by, _lit_bin("vx", edges["vx"], bins).alias("x_bin"),
                        _lit_bin("vy", edges["vy"], bins).alias("y_bin"))
-             .agg(F.count(F.lit(1)).alias("n")))
+             .agg(F.sum("cnt").alias("n")))
     return cells.select(by, "x_bin", "y_bin", _mid(F.col("x_bin"), edges["vx"], bins).alias("x_mid"),
                         _mid(F.col("y_bin"), edges["vy"], bins).alias("y_mid"), "n")
 
@@ -211,6 +247,30 @@ def pair_grid(df: DataFrame, cols: list[str], bins: int = 20) -> DataFrame:
              .where(F.col("x_bin").isNotNull() & F.col("y_bin").isNotNull())
              .groupBy("x_column", "y_column", "x_bin", "y_bin")
              .agg(F.sum("cnt").alias("n")))
+    return _whole_grid(cells, edges, cols, bins)
+
+
+def pair_grid_of_counts(counted: DataFrame, pairs: DataFrame, cols: list[str], bins: int = 20) -> DataFrame:
+    """The pair grid of single values ``column_name, x, cnt`` and of the values of
+    two columns, ``x_column, y_column, x, y, cnt``, the earlier column first."""
+    found = {r.column_name: (r.lo0, r.hi0) for r in column_ranges(counted, ["column_name"]).collect()}
+    edges = {c: found.get(c) for c in cols}
+
+    def binned(column: str, value: str) -> Column:
+        return F.coalesce(*[F.when((F.col(column) == c) & finite(value), bin_index(F.col(value), F.lit(lo), F.lit(hi), bins))
+                            for c, (lo, hi) in found.items()], F.lit(None).cast("int"))
+
+    one = counted.select(F.col("column_name").alias("x_column"), F.col("column_name").alias("y_column"),
+                         "x", F.col("x").alias("y"), "cnt")
+    cells = (one.unionByName(pairs.select(*one.columns))
+             .select("x_column", "y_column", binned("x_column", "x").alias("x_bin"), binned("y_column", "y").alias("y_bin"), "cnt")
+             .where("x_bin is not null and y_bin is not null")
+             .groupBy("x_column", "y_column", "x_bin", "y_bin").agg(F.sum("cnt").alias("n")))
+    return _whole_grid(cells, edges, cols, bins)
+
+
+def _whole_grid(cells: DataFrame, edges: dict, cols: list[str], bins: int) -> DataFrame:
+    """Cells of column pairs with the mirrored pairs and the middles of their bins."""
     mirrored = cells.where(F.col("x_column") != F.col("y_column")).select(
         F.col("y_column").alias("x_column"), F.col("x_column").alias("y_column"),
         F.col("y_bin").alias("x_bin"), F.col("x_bin").alias("y_bin"), "n")
@@ -275,8 +335,7 @@ def exact_quantiles(vc: DataFrame, keys: list[str], probs: list[float],
                          .alias("value"))
 
 
-def _box_table(long: DataFrame, keys: list[str]) -> DataFrame:
-    vc = value_counts(long, keys, materialise=True)
+def _box_table(vc: DataFrame, keys: list[str]) -> DataFrame:
     qs = exact_quantiles(vc, keys, [0.25, 0.5, 0.75])
     box = (qs.groupBy(*keys)
            .agg(*[F.max(F.when(F.col("q") == p, F.col("value"))).alias(name)
@@ -308,7 +367,13 @@ def box_stats(df: DataFrame, cols: list[str], by: str) -> DataFrame:
     n_outliers``. Whiskers reach the furthest values within 1.5 IQR of the box
     and never retreat inside it.
     """
-    box = _box_table(long_values(df, cols, by=[by]), [by, "column_name"])
+    keys = [by, "column_name"]
+    return box_stats_of_counts(value_counts(long_values(df, cols, by=[by]), keys, materialise=True), by)
+
+
+def box_stats_of_counts(vc: DataFrame, by: str) -> DataFrame:
+    """The box statistics of value counts ``<by>, column_name, x, cnt``."""
+    box = _box_table(vc, [by, "column_name"])
     return box.select(by, "column_name", F.col("n").cast("bigint").alias("n"), "q1", "median",
                       "q3", "whisker_lo", "whisker_hi", "n_outliers")
 
@@ -317,7 +382,8 @@ def box_outliers(df: DataFrame, cols: list[str], by: str, key: str = "position_i
     """The rows outside the whiskers of their group, one per row and column.
     Output: ``<by>, column_name, <key>, value``."""
     long = long_values(df, cols, by=[by], keep=[key])
-    box = _box_table(long, [by, "column_name"])
+    keys = [by, "column_name"]
+    box = _box_table(value_counts(long, keys, materialise=True), keys)
     fences = written(box.select(by, "column_name", "whisker_lo", "whisker_hi"))
     return (join_keys(long, fences, [by, "column_name"])
             .where((F.col("x") < F.col("whisker_lo")) | (F.col("x") > F.col("whisker_hi")))

@@ -4,15 +4,17 @@ position table: histograms, densities, joint counts, boxes and violins."""
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.functions.chess import FEATURES, TARGET
 from gambit.operators import distributions as dist
+from gambit.operators.count_table import add_counts, column_counts, count_pairs, read_counts
 from gambit.operators.profile import class_counts
-from gambit.session import run_dir
-from gambit.sources.tables import distinct_positions, positions
+from gambit.session import run_dir, written
+from gambit.sources.tables import positions
 
 BOX_COLUMNS = ["Ply", "Eval"]
 
@@ -57,39 +59,59 @@ def violins_by_result(spark: SparkSession, tables_dir: str) -> DataFrame:
                                points=100, cut=2.0)
 
 
+def figure_count_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Counts of positions per pair of features, result and values, written as a table.
+
+    Any figure can be drawn from it at any bin width. Counts of new positions
+    are added with ``count_table.add_counts``, which reads the new ones only.
+    """
+    path = path or run_dir(spark, "figure_count_table")
+    add_counts(count_pairs(positions(spark, tables_dir), FEATURES, TARGET), path, "first")
+    return read_counts(spark, path, TARGET)
+
+
+def figures_from_counts(table: DataFrame) -> dict[str, DataFrame]:
+    """Every figure of the position features, drawn from their count table alone."""
+    by_result = written(column_counts(table, FEATURES, TARGET))
+    overall = written(by_result.groupBy("column_name", "x").agg(F.sum("cnt").alias("cnt")))
+    boxed = by_result.where(F.col("column_name").isin(BOX_COLUMNS))
+    ply_eval = table.where("x_column = 'Ply' and y_column = 'Eval'")
+    return {
+        "histogram": dist.histogram_of_counts(overall, bins=50),
+        "kde": dist.density_of_counts(overall, ["column_name"], points=200, cut=0.0),
+        "scatter_density": dist.scatter_of_counts(
+            ply_eval.select(TARGET, F.col("x").alias("vx"), F.col("y").alias("vy"), F.col("n").alias("cnt")), TARGET, bins=50),
+        "pair_grid": dist.pair_grid_of_counts(overall, table.withColumnRenamed("n", "cnt"), FEATURES, bins=20),
+        "box_stats": dist.box_stats_of_counts(boxed, TARGET),
+        "violin_density": dist.density_of_counts(boxed, [TARGET, "column_name"], points=100, cut=2.0),
+    }
+
+
 def distribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every figure table in one job, written under the output folder.
 
-    The projected feature table is written once as Parquet and every figure
-    reads it back, so the raw table is scanned once and each figure works on
-    a narrow copy. Returns an index: one row per figure with its row count
-    and folder.
+    Positions are scanned once, into one row per position with its number of
+    copies. From these come the class counts, in which a position counts once,
+    and the count table, in which every row counts; the other figures are drawn
+    from the count table. Returns an index: one row per figure with its row
+    count and folder.
     """
     base = run_dir(spark, "distribution_report")
     feats = _features(spark, tables_dir)
-    feats.write.mode("overwrite").parquet(f"{base}/_features")
-    feats = spark.read.parquet(f"{base}/_features")
-    builders = {
-        "histogram": lambda: dist.histogram(feats, FEATURES, bins=50),
-        "kde": lambda: dist.kde(feats, FEATURES, points=200, cut=0.0),
-        "scatter_density": lambda: dist.scatter_density(feats, "Ply", "Eval", TARGET, bins=50),
-        "pair_grid": lambda: dist.pair_grid(feats, FEATURES, bins=20),
-        "box_stats": lambda: dist.box_stats(feats, BOX_COLUMNS, TARGET),
-        "violin_density": lambda: dist.violin_density(feats, ["Eval", "Ply"], TARGET,
-                                                      points=100, cut=2.0),
-        "class_counts": lambda: class_counts(distinct_positions(feats)),
-    }
+    once = written(feats.groupBy(*feats.columns).agg(F.count("*").alias("copies")))
+    add_counts(count_pairs(once, FEATURES, TARGET, F.col("copies")), f"{base}/counts", "first")
+    tables = figures_from_counts(read_counts(spark, f"{base}/counts", TARGET)) | {"class_counts": class_counts(once)}
 
     def write(item):
-        name, build = item
+        name, table = item
         path = f"{base}/{name}"
-        build().write.mode("overwrite").parquet(path)
+        table.write.mode("overwrite").parquet(path)
         return name, spark.read.parquet(path).count(), path
 
     # The figure tables are independent; submitting them from a few threads
     # lets their small jobs share the cluster instead of queueing.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        rows = list(pool.map(write, builders.items()))
+        rows = list(pool.map(write, tables.items()))
     return spark.createDataFrame(rows, "figure string, n_rows bigint, path string")
 
 
@@ -198,3 +220,8 @@ BOX_OUTLIERS_BY_RESULT_SQL = (
     f"{_BOX_SQL} SELECT f.Result, f.c AS column_name, position_id, x AS value "
     "FROM w JOIN f ON f.c = w.c AND f.Result IS NOT DISTINCT FROM w.Result "
     "WHERE x < whisker_lo OR x > whisker_hi")
+
+FIGURE_COUNT_TABLE_SQL = (
+    f"WITH {_FEATURE_VALUES_SQL}, p AS (" + " UNION ALL ".join(
+        f"SELECT '{a}' AS x_column, '{b}' AS y_column, Result, {a} AS x, {b} AS y FROM d" for a, b in combinations(FEATURES, 2))
+    + ") SELECT *, count(*)::BIGINT AS n FROM p GROUP BY ALL")

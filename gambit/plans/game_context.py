@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gambit.functions.chess import eval_number, is_finished, white_points
+from gambit.functions.chess import eval_number, is_finished, trim_ws, white_points
+from gambit.operators.distributions import density_of_counts
 from gambit.plans.moves import HALF_MOVES_SQL, half_moves
 from gambit.plans.profiling import DISTINCT_POSITIONS_SQL, EVAL_AS_DOUBLE_SQL
 from gambit.session import run_dir, written
@@ -13,6 +14,8 @@ from gambit.sources.tables import distinct_positions, eval_updates, games, playe
 
 #: Loss of engine score from which a half-move counts as a blunder.
 BLUNDER = 300
+#: Lead that a forced mate counts as.
+MATE_LEAD = 10000.0
 
 
 def enriched_positions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -56,23 +59,62 @@ def engine_move_match(spark: SparkSession, tables_dir: str) -> DataFrame:
         "match_share", F.col("n_matched") / F.col("n_compared"))
 
 
-def player_move_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Average engine score that each player's half-moves lost, and how many were blunders."""
+def rated_half_moves(spark: SparkSession, tables_dir: str, *about: str) -> DataFrame:
+    """Half-moves with a score before and after them: ``game_id, white, loss`` and columns ``about`` their game.
+
+    The loss is what the engine score fell by from the mover's side, 0 at least.
+    """
     scored = positions(spark, tables_dir).select("game_id", "Ply", "position_id", eval_number("Eval").alias("score")).where(
         "game_id is not null and Ply is not null and score is not null")
     one = scored.groupBy("game_id", "Ply").agg(F.max(F.struct("position_id", "score")).alias("p")).select("game_id", "Ply", "p.score")
     before = Window.partitionBy("game_id").orderBy("Ply")
     fell = F.lag("score").over(before) - F.col("score")
     rated = one.select("game_id", "Ply", fell.alias("fell"), F.lag("Ply").over(before).alias("previous")).where("previous = Ply - 1")
-    sides = games(spark, tables_dir).select("game_id", "white_id", "black_id")
     white = F.col("Ply") % 2 != 0
-    lost = rated.join(sides, "game_id").select(
-        F.when(white, F.col("white_id")).otherwise(F.col("black_id")).alias("player_id"),
-        F.greatest(F.lit(0.0), F.when(white, F.col("fell")).otherwise(-F.col("fell"))).alias("loss"))
-    return lost.groupBy("player_id").agg(
+    return rated.join(games(spark, tables_dir).select("game_id", *about), "game_id").select(
+        "game_id", white.alias("white"), F.greatest(F.lit(0.0), F.when(white, F.col("fell")).otherwise(-F.col("fell"))).alias("loss"), *about)
+
+
+def player_move_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average engine score that each player's half-moves lost, and how many were blunders."""
+    lost = rated_half_moves(spark, tables_dir, "white_id", "black_id")
+    player = F.when(F.col("white"), F.col("white_id")).otherwise(F.col("black_id")).alias("player_id")
+    return lost.groupBy(player).agg(
         F.count("*").alias("n_moves"), F.avg("loss").alias("mean_loss"), F.count_if(F.col("loss") >= BLUNDER).alias("n_blunders"))
 
 
+def move_quality_density(spark: SparkSession, tables_dir: str, steps: int = 16) -> DataFrame:
+    """How winners, losers and drawing players differ in the score they lose per half-move in a game.
+
+    One density curve per outcome. The averages hardly ever repeat, so they are
+    shared out to a grid of ``steps`` steps per bandwidth (see ``density_of_counts``).
+    """
+    lost = rated_half_moves(spark, tables_dir, "result").where(is_finished())
+    sides = lost.groupBy("game_id", "white", white_points().alias("points")).agg(F.avg("loss").alias("x"))
+    won = F.when(F.col("points") == 0.5, "draw").when((F.col("points") == 1) == F.col("white"), "win").otherwise("loss")
+    values = written(sides.select(won.alias("outcome"), "x", F.lit(1).alias("cnt")))
+    return density_of_counts(values, ["outcome"], points=200, cut=0.0, steps=steps).select("outcome", "point", "x", "density")
+
+
+def turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each won game was decided: from which half-move on the winner stayed ahead, and how far behind they had been.
+
+    A forced mate counts as a lead of MATE_LEAD.
+    """
+    text = trim_ws("Eval")
+    mate = F.when(text.rlike(r"^#-[0-9]+$"), -MATE_LEAD).when(text.rlike("^#[0-9]+$"), MATE_LEAD)
+    scored = positions(spark, tables_dir).select("game_id", "Ply", "position_id", F.coalesce(eval_number("Eval"), mate).alias("score")).where(
+        "game_id is not null and Ply is not null and score is not null")
+    won = games(spark, tables_dir).where("result in ('1-0', '0-1')").select("game_id", "result")
+    one = scored.groupBy("game_id", "Ply").agg(F.max(F.struct("position_id", "score")).alias("p")).join(won, "game_id")
+    lead = F.when(F.col("result") == "1-0", F.col("p.score")).otherwise(-F.col("p.score"))
+    behind = F.max(F.when(F.col("lead") <= 0, F.col("Ply"))).over(Window.partitionBy("game_id"))
+    return (one.select("game_id", "result", "Ply", lead.alias("lead")).withColumn("behind", behind)
+            .groupBy("game_id", F.when(F.col("result") == "1-0", "w").otherwise("b").alias("winner"))
+            .agg(F.min(F.when(F.col("behind").isNull() | (F.col("Ply") > F.col("behind")), F.col("Ply"))).alias("turning_ply"),
+                 F.min("lead").alias("worst_lead")))
+
+
 def opening_explorer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every beginning that at least two finished games share, with how White scored.
 
@@ -114,18 +156,40 @@ ENGINE_MOVE_MATCH_SQL = (
     "SELECT player_id, count(*)::BIGINT AS n_compared, (count(*) FILTER (WHERE choice = move))::BIGINT AS n_matched, "
     "n_matched / n_compared AS match_share FROM m WHERE move IS NOT NULL GROUP BY player_id")
 
-PLAYER_MOVE_QUALITY_SQL = (
-    f"WITH s AS (SELECT game_id, Ply, {EVAL_AS_DOUBLE_SQL} AS score FROM {DISTINCT_POSITIONS_SQL} "
+_RATED_HALF_MOVES_SQL = (
+    f"s AS (SELECT game_id, Ply, {EVAL_AS_DOUBLE_SQL} AS score FROM {DISTINCT_POSITIONS_SQL} "
     f"WHERE game_id IS NOT NULL AND Ply IS NOT NULL AND {EVAL_AS_DOUBLE_SQL} IS NOT NULL "
     "QUALIFY row_number() OVER (PARTITION BY game_id, Ply ORDER BY position_id DESC) = 1), "
-    "l AS (SELECT CASE WHEN b.Ply % 2 <> 0 THEN white_id ELSE black_id END AS player_id, "
+    "l AS (SELECT g.*, b.Ply % 2 <> 0 AS white, "
     "greatest(0, CASE WHEN b.Ply % 2 <> 0 THEN a.score - b.score ELSE b.score - a.score END) AS loss "
-    "FROM s a JOIN s b ON a.game_id = b.game_id AND a.Ply = b.Ply - 1 JOIN games g ON g.game_id = b.game_id) "
-    f"SELECT player_id, count(*)::BIGINT AS n_moves, avg(loss) AS mean_loss, "
-    f"(count(*) FILTER (WHERE loss >= {BLUNDER}))::BIGINT AS n_blunders FROM l GROUP BY player_id")
+    "FROM s a JOIN s b ON a.game_id = b.game_id AND a.Ply = b.Ply - 1 JOIN games g ON g.game_id = b.game_id)")
+
+PLAYER_MOVE_QUALITY_SQL = (
+    f"WITH {_RATED_HALF_MOVES_SQL} SELECT CASE WHEN white THEN white_id ELSE black_id END AS player_id, "
+    "count(*)::BIGINT AS n_moves, avg(loss) AS mean_loss, "
+    f"(count(*) FILTER (WHERE loss >= {BLUNDER}))::BIGINT AS n_blunders FROM l GROUP BY 1")
+
+MOVE_QUALITY_DENSITY_SQL = (
+    f"WITH {_RATED_HALF_MOVES_SQL}, v AS (SELECT CASE WHEN result = '1/2-1/2' THEN 'draw' WHEN (result = '1-0') = white THEN 'win' "
+    "ELSE 'loss' END AS outcome, avg(loss) AS v FROM l WHERE result IN ('1-0', '0-1', '1/2-1/2') GROUP BY game_id, white, outcome), "
+    "w AS (SELECT outcome, count(*) AS n, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) AS lo, max(v) AS hi FROM v "
+    "GROUP BY outcome HAVING min(v) < max(v)), "
+    "g AS (SELECT *, unnest(range(200))::INT AS point, lo + point * (hi - lo) / 199 AS x FROM w) "
+    "SELECT outcome, point, x, sum(exp(-0.5 * ((x - v) / h) ^ 2)) / (n * h * sqrt(2 * pi())) AS density "
+    "FROM g JOIN v USING (outcome) GROUP BY outcome, point, x, n, h")
 
 OPENING_EXPLORER_SQL = (
     f"{HALF_MOVES_SQL}, b AS (SELECT hm, unnest(range(1, len(hm) + 1)) AS ply, CASE result WHEN '1-0' THEN 1 WHEN '0-1' THEN 0 ELSE 0.5 END "
     "AS points FROM k JOIN games USING (game_id) WHERE result IN ('1-0', '0-1', '1/2-1/2')) "
     "SELECT array_to_string(hm[1:ply], ' ') AS line, ply::INT AS ply, count(*)::BIGINT AS games, avg(points) AS white_score, "
     "avg((points = 0.5)::INT) AS draw_share FROM b GROUP BY ALL HAVING count(*) > 1")
+
+TURNING_POINTS_SQL = (
+    f"WITH e AS (SELECT game_id, Ply, position_id, coalesce({EVAL_AS_DOUBLE_SQL}, CASE WHEN regexp_full_match(trim(Eval), '#[0-9]+') "
+    f"THEN {MATE_LEAD} WHEN regexp_full_match(trim(Eval), '#-[0-9]+') THEN -{MATE_LEAD} END) AS score FROM {DISTINCT_POSITIONS_SQL}), "
+    "s AS (SELECT game_id, result, Ply, CASE result WHEN '1-0' THEN score ELSE -score END AS lead FROM e JOIN games USING (game_id) "
+    "WHERE Ply IS NOT NULL AND score IS NOT NULL AND result IN ('1-0', '0-1') "
+    "QUALIFY row_number() OVER (PARTITION BY game_id, Ply ORDER BY position_id DESC) = 1) "
+    "SELECT game_id, CASE result WHEN '1-0' THEN 'w' ELSE 'b' END AS winner, min(Ply) FILTER (WHERE NOT EXISTS ("
+    "SELECT 1 FROM s later WHERE later.game_id = s.game_id AND later.Ply >= s.Ply AND later.lead <= 0)) AS turning_ply, "
+    "min(lead) AS worst_lead FROM s GROUP BY game_id, result")

@@ -32,6 +32,7 @@ CASES = [
     (figures.feature_pair_grid, figures.FEATURE_PAIR_GRID_SQL),
     (figures.box_stats_by_result, figures.BOX_STATS_BY_RESULT_SQL),
     (figures.box_outliers_by_result, figures.BOX_OUTLIERS_BY_RESULT_SQL),
+    (figures.figure_count_table, figures.FIGURE_COUNT_TABLE_SQL),
     (games.player_records, games.PLAYER_RECORDS_SQL),
     (games.head_to_head, games.HEAD_TO_HEAD_SQL),
     (games.opening_stats, games.OPENING_STATS_SQL),
@@ -87,6 +88,7 @@ CASES = [
     (game_context.enriched_positions, game_context.ENRICHED_POSITIONS_SQL),
     (game_context.engine_move_match, game_context.ENGINE_MOVE_MATCH_SQL),
     (game_context.player_move_quality, game_context.PLAYER_MOVE_QUALITY_SQL),
+    (game_context.turning_points, game_context.TURNING_POINTS_SQL),
     (game_context.opening_explorer, game_context.OPENING_EXPLORER_SQL),
     (engine_activity.stream_engine_activity, engine_activity.ENGINE_ACTIVITY_SQL),
 ]
