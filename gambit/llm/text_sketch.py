@@ -26,11 +26,11 @@ from gambit.sources.tables import read_table
 #: ends depends on its own words only, so an insertion changes the paragraphs around it alone.
 PARAGRAPH = r"(?:\S{1,40}+(?<![.,;:!?dy])\s++(?=\S)){0,11}+\S{1,40}+"
 #: Rows of a sketch, and cells of a row at each attempt.
-ROWS, ROW_CELLS = 3, (4, 16, 64, 256, 1024, 4096, 16384, 65536)
+ROWS, ROW_CELLS = 3, (4, 8, 32, 128, 512, 2048, 8192, 65536)
 #: Cells of a row in a text's fingerprint.
 FINGERPRINT_CELLS = 4
 #: Differing digests for which a block is laid out, and one in how many digests is compared to estimate them.
-BLOCK_DIGESTS, SAMPLED = 5, 4
+BLOCK_DIGESTS, SAMPLED = 3, 4
 #: Times that the cells are searched for single digests.
 PEELINGS = 5
 #: Low bits of a digest that check the others.
@@ -60,41 +60,43 @@ def _signed(digests: Column, sign: int) -> Column:
 
 
 def _placed(digests: Column, width: Column) -> Column:
-    """Signed digests with the numbers of the cells they fall into; each row looks at 16 bits of its own."""
+    """Signed digests with the number of their cell in every row; each row looks at 16 bits of its own."""
     last = (width - 1).cast("long")
-    cells = lambda h: [(F.call_function("shiftrightunsigned", h, F.lit(16 * r + 16)).bitwiseAND(last).cast("int") + width * r).alias(f"cell{r}")
-                       for r in range(ROWS)]
+    cells = lambda h: [F.call_function("shiftrightunsigned", h, F.lit(16 * r + 16)).bitwiseAND(last).cast("int").alias(f"cell{r}") for r in range(ROWS)]
     return F.transform(digests, lambda d: F.struct(d["digest"].alias("digest"), d["sign"].alias("sign"), *cells(d["digest"])))
 
 
-def _add(cell: Column, placed: Column, number: Column, times: int) -> Column:
+def _add(cell: Column, placed: Column, row: int, number: Column, times: int) -> Column:
     """A cell with the digests that fall into it put in, or taken out with ``times`` -1."""
-    falls = lambda d: (d["cell0"] == number) | (d["cell1"] == number) | (d["cell2"] == number)
-    return F.aggregate(F.filter(placed, falls), cell, lambda c, d: F.struct(
-        (c["n"] + d["sign"] * times).alias("n"), c["x"].bitwiseXOR(d["digest"]).alias("x")))
+    return F.aggregate(placed, cell, lambda c, d: F.when(d[f"cell{row}"] != number, c).otherwise(F.struct(
+        (c["n"] + d["sign"] * times).alias("n"), c["x"].bitwiseXOR(d["digest"]).alias("x"))))
 
 
 def sketch(digests: Column, width: Column) -> Column:
-    """Cells (count and exclusive or) of signed digests, ``width`` in each row; a power of two up to 2**16."""
+    """Rows of cells (count and exclusive or) of signed digests, ``width`` in each; a power of two up to 2**16."""
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("x"))
-    return _with(_placed(digests, width), lambda p: F.transform(
-        F.sequence(F.lit(0), ROWS * width - 1), lambda i: _add(empty, p, i, 1)))
+    return _with(_placed(digests, width), lambda p: F.struct(*[
+        F.transform(F.sequence(F.lit(0), width - 1), lambda i: _add(empty, p, r, i, 1)).alias(f"row{r}") for r in range(ROWS)]))
 
 
-def peel(cells: Column, width: Column) -> Column:
+def _cells(rows: Column) -> Column:
+    return F.concat(*[rows[f"row{r}"] for r in range(ROWS)])
+
+
+def peel(rows: Column, width: Column) -> Column:
     """Struct of the digests that peeling ``found``, and whether that emptied all cells (``whole``)."""
     def step(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (_checked(c["x"]) == c["x"]))
+        single = F.filter(_cells(state["rows"]), lambda c: (F.abs(c["n"]) == 1) & (_checked(c["x"]) == c["x"]))
         new = F.array_distinct(F.transform(single, lambda c: F.struct(c["x"].alias("digest"), c["n"].alias("sign"))))
         return F.when(state["over"], state).otherwise(_with(_placed(new, width), lambda s: F.when(
-            F.size(s) == 0, F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("over"))).otherwise(F.struct(
-                F.transform(state["cells"], lambda c, i: _add(c, s, i, -1)).alias("cells"),
+            F.size(s) == 0, F.struct(state["rows"].alias("rows"), state["found"].alias("found"), F.lit(True).alias("over"))).otherwise(F.struct(
+                F.struct(*[F.transform(state["rows"][f"row{r}"], lambda c, i: _add(c, s, r, i, -1)).alias(f"row{r}") for r in range(ROWS)]).alias("rows"),
                 F.concat(state["found"], F.transform(s, lambda d: F.struct(d["digest"].alias("digest"), d["sign"].alias("sign")))).alias("found"),
                 F.lit(False).alias("over")))))
 
-    start = F.struct(cells.alias("cells"), F.array().cast(_DIGESTS).alias("found"), F.lit(False).alias("over"))
+    start = F.struct(rows.alias("rows"), F.array().cast(_DIGESTS).alias("found"), F.lit(False).alias("over"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), start, step, lambda s: F.struct(
-        s["found"].alias("found"), F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["x"] == 0)).alias("whole")))
+        s["found"].alias("found"), F.forall(_cells(s["rows"]), lambda c: (c["n"] == 0) & (c["x"] == 0)).alias("whole")))
 
 
 def recover(digests: Column) -> Column:
@@ -129,7 +131,7 @@ def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 def fingerprint(digests: Column) -> Column:
     """A text's sketch written out: count and content of its cells."""
-    cells = sketch(_signed(digests, 1), F.lit(FINGERPRINT_CELLS))
+    cells = _cells(sketch(_signed(digests, 1), F.lit(FINGERPRINT_CELLS)))
     return F.array_join(F.transform(cells, lambda c: F.concat_ws(":", c["n"], F.lower(F.hex(c["x"])))), ",")
 
 
