@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gambit.functions.chess import eval_number, is_finished, trim_ws, white_points
+from gambit.functions.chess import eval_number, has_valid_result, is_finished, trim_ws, white_points
 from gambit.operators.distributions import density_of_counts
+from gambit.plans.games import player_sides
 from gambit.plans.moves import HALF_MOVES_SQL, half_moves
 from gambit.plans.profiling import DISTINCT_POSITIONS_SQL, EVAL_AS_DOUBLE_SQL
 from gambit.session import run_dir, written
@@ -115,6 +116,39 @@ def turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.min("lead").alias("worst_lead")))
 
 
+def position_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each board was reached, in how many games, and with what result and engine score.
+
+    The move counters at the end of a board string make no difference.
+    """
+    rows = distinct_positions(positions(spark, tables_dir).select("position_id", "game_id", "fen", "Eval", "Result").where("fen is not null"))
+    return rows.groupBy(F.substring_index("fen", " ", 4).alias("book_key")).agg(
+        F.count("*").alias("n_positions"), F.count_distinct("game_id").alias("n_games"),
+        F.avg(F.when(has_valid_result("Result"), F.col("Result"))).alias("mean_result"), F.avg(eval_number("Eval")).alias("mean_eval"))
+
+
+def player_profiles(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The table behind every player's page: record, favourite opening, best win, rating trend and quality of moves.
+
+    Games are first summed up per player and opening, from which all figures of a player follow.
+    """
+    out = out or run_dir(spark, "player_profiles")
+    sides = player_sides(games(spark, tables_dir).where(is_finished()), ["eco", "played_at"], elo=True).where("player_id <> opponent_id")
+    rated = F.when(F.col("player_elo").isNotNull(), F.struct("played_at", "game_id", "player_elo"))
+    by_opening = sides.groupBy("player_id", "eco").agg(
+        F.count("*").alias("n"), F.sum("points").alias("points"), F.max(F.when(F.col("points") == 1, F.col("opponent_elo"))).alias("best"),
+        F.min(rated).alias("first"), F.max(rated).alias("last"))
+    played = by_opening.groupBy("player_id").agg(
+        F.sum("n").alias("games"), (F.sum("points") / F.sum("n")).alias("score_rate"),
+        F.min(F.when(F.col("eco").isNotNull(), F.struct(-F.col("n"), "eco"))).getField("eco").alias("favourite_eco"),
+        F.max("best").alias("best_win_elo"),
+        (F.max("last").getField("player_elo") - F.min("first").getField("player_elo")).alias("rating_change"))
+    quality = player_move_quality(spark, tables_dir).select("player_id", "mean_loss")
+    (players(spark, tables_dir).select("player_id", "handle").join(played, "player_id", "left").join(quality, "player_id", "left")
+     .withColumn("games", F.coalesce("games", F.lit(0).cast("bigint"))).write.mode("overwrite").parquet(out))
+    return spark.read.parquet(out)
+
+
 def opening_explorer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every beginning that at least two finished games share, with how White scored.
 
@@ -193,3 +227,22 @@ TURNING_POINTS_SQL = (
     "SELECT game_id, CASE result WHEN '1-0' THEN 'w' ELSE 'b' END AS winner, min(Ply) FILTER (WHERE NOT EXISTS ("
     "SELECT 1 FROM s later WHERE later.game_id = s.game_id AND later.Ply >= s.Ply AND later.lead <= 0)) AS turning_ply, "
     "min(lead) AS worst_lead FROM s GROUP BY game_id, result")
+
+POSITION_BOOK_SQL = (
+    "SELECT array_to_string(string_split(fen, ' ')[1:4], ' ') AS book_key, count(*)::BIGINT AS n_positions, "
+    "count(DISTINCT game_id)::BIGINT AS n_games, avg(Result) FILTER (WHERE Result IN (0, 0.5, 1)) AS mean_result, "
+    f"avg({EVAL_AS_DOUBLE_SQL}) AS mean_eval FROM {DISTINCT_POSITIONS_SQL} WHERE fen IS NOT NULL GROUP BY 1")
+
+PLAYER_PROFILES_SQL = (
+    f"WITH {_RATED_HALF_MOVES_SQL}, q AS (SELECT CASE WHEN white THEN white_id ELSE black_id END AS player_id, avg(loss) AS mean_loss "
+    "FROM l GROUP BY 1), f AS (SELECT *, CASE result WHEN '1-0' THEN 1 WHEN '0-1' THEN 0 ELSE 0.5 END::DOUBLE AS won FROM games "
+    "WHERE result IN ('1-0', '0-1', '1/2-1/2') AND white_id <> black_id), "
+    "p AS (SELECT white_id AS player_id, white_elo AS own, black_elo AS other, won, eco, played_at, game_id FROM f UNION ALL "
+    "SELECT black_id, black_elo, white_elo, 1 - won, eco, played_at, game_id FROM f), "
+    "e AS (SELECT player_id, eco AS favourite_eco FROM p WHERE eco IS NOT NULL GROUP BY player_id, eco "
+    "QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY count(*) DESC, eco) = 1), "
+    "r AS (SELECT DISTINCT player_id, last_value(own) OVER w - first_value(own) OVER w AS rating_change FROM p WHERE own IS NOT NULL "
+    "WINDOW w AS (PARTITION BY player_id ORDER BY played_at, game_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)), "
+    "t AS (SELECT player_id, count(*) AS games, avg(won) AS score_rate, max(other) FILTER (WHERE won = 1) AS best_win_elo FROM p GROUP BY 1) "
+    "SELECT player_id, handle, coalesce(games, 0)::BIGINT AS games, score_rate, favourite_eco, best_win_elo, rating_change, mean_loss "
+    "FROM players LEFT JOIN t USING (player_id) LEFT JOIN e USING (player_id) LEFT JOIN r USING (player_id) LEFT JOIN q USING (player_id)")

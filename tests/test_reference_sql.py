@@ -89,6 +89,8 @@ CASES = [
     (game_context.engine_move_match, game_context.ENGINE_MOVE_MATCH_SQL),
     (game_context.player_move_quality, game_context.PLAYER_MOVE_QUALITY_SQL),
     (game_context.turning_points, game_context.TURNING_POINTS_SQL),
+    (game_context.position_book, game_context.POSITION_BOOK_SQL),
+    (game_context.player_profiles, game_context.PLAYER_PROFILES_SQL),
     (game_context.opening_explorer, game_context.OPENING_EXPLORER_SQL),
     (engine_activity.stream_engine_activity, engine_activity.ENGINE_ACTIVITY_SQL),
 ]
