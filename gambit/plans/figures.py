@@ -3,6 +3,7 @@ position table: histograms, densities, joint counts, boxes and violins."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
@@ -70,20 +71,20 @@ def figure_count_table(spark: SparkSession, tables_dir: str, path: str | None =
     return read_counts(spark, path, TARGET)
 
 
-def figures_from_counts(table: DataFrame) -> dict[str, DataFrame]:
-    """Every figure of the position features, drawn from their count table alone."""
+def figures_from_counts(table: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """How to draw every figure of the position features from their count table alone."""
     by_result = written(column_counts(table, FEATURES, TARGET))
     overall = written(by_result.groupBy("column_name", "x").agg(F.sum("cnt").alias("cnt")))
     boxed = by_result.where(F.col("column_name").isin(BOX_COLUMNS))
     ply_eval = table.where("x_column = 'Ply' and y_column = 'Eval'")
     return {
-        "histogram": dist.histogram_of_counts(overall, bins=50),
-        "kde": dist.density_of_counts(overall, ["column_name"], points=200, cut=0.0),
-        "scatter_density": dist.scatter_of_counts(
+        "histogram": lambda: dist.histogram_of_counts(overall, bins=50),
+        "kde": lambda: dist.density_of_counts(overall, ["column_name"], points=200, cut=0.0),
+        "scatter_density": lambda: dist.scatter_of_counts(
             ply_eval.select(TARGET, F.col("x").alias("vx"), F.col("y").alias("vy"), F.col("n").alias("cnt")), TARGET, bins=50),
-        "pair_grid": dist.pair_grid_of_counts(overall, table.withColumnRenamed("n", "cnt"), FEATURES, bins=20),
-        "box_stats": dist.box_stats_of_counts(boxed, TARGET),
-        "violin_density": dist.density_of_counts(boxed, [TARGET, "column_name"], points=100, cut=2.0),
+        "pair_grid": lambda: dist.pair_grid_of_counts(overall, table.withColumnRenamed("n", "cnt"), FEATURES, bins=20),
+        "box_stats": lambda: dist.box_stats_of_counts(boxed, TARGET),
+        "violin_density": lambda: dist.density_of_counts(boxed, [TARGET, "column_name"], points=100, cut=2.0),
     }
 
 
@@ -100,18 +101,18 @@ def distribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = _features(spark, tables_dir)
     once = written(feats.groupBy(*feats.columns).agg(F.count("*").alias("copies")))
     add_counts(count_pairs(once, FEATURES, TARGET, F.col("copies")), f"{base}/counts", "first")
-    tables = figures_from_counts(read_counts(spark, f"{base}/counts", TARGET)) | {"class_counts": class_counts(once)}
+    builders = figures_from_counts(read_counts(spark, f"{base}/counts", TARGET)) | {"class_counts": lambda: class_counts(once)}
 
     def write(item):
-        name, table = item
+        name, build = item
         path = f"{base}/{name}"
-        table.write.mode("overwrite").parquet(path)
+        build().write.mode("overwrite").parquet(path)
         return name, spark.read.parquet(path).count(), path
 
     # The figure tables are independent; submitting them from a few threads
     # lets their small jobs share the cluster instead of queueing.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        rows = list(pool.map(write, tables.items()))
+        rows = list(pool.map(write, builders.items()))
     return spark.createDataFrame(rows, "figure string, n_rows bigint, path string")
 
 
