@@ -115,50 +115,39 @@ def resent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def referential_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """References that point nowhere across the five tables, one row per check."""
-    g = games(spark, tables_dir)
-    pl = players(spark, tables_dir).select("player_id")
-    t = tournaments(spark, tables_dir).select("tournament_id")
-    pos = positions(spark, tables_dir)
-    feed = eval_updates(spark, tables_dir)
+    """References that point nowhere across the five tables, one row per check.
 
-    def missing(df: DataFrame, ref: DataFrame, left_key: str, right_key: str) -> DataFrame:
-        flagged = df.join(ref.select(F.col(right_key).alias("__k"), F.lit(1).alias("__hit"))
-                          .distinct(), F.col(left_key) == F.col("__k"), "left")
-        return flagged
-
-    checks = []
-    wp = missing(g.select("game_id", "white_id"), pl, "white_id", "player_id")
-    checks.append(wp.agg(F.lit("game_white_player").alias("check"),
-                         F.count(F.lit(1)).alias("n_checked"),
-                         F.count_if(F.col("__hit").isNull()).alias("n_missing")))
-    bp = missing(g.select("game_id", "black_id"), pl, "black_id", "player_id")
-    checks.append(bp.agg(F.lit("game_black_player").alias("check"),
-                         F.count(F.lit(1)).alias("n_checked"),
-                         F.count_if(F.col("__hit").isNull()).alias("n_missing")))
-    gt = missing(g.where(F.col("tournament_id").isNotNull()).select("game_id", "tournament_id"),
-                 t, "tournament_id", "tournament_id")
-    checks.append(gt.agg(F.lit("game_tournament").alias("check"),
-                         F.count(F.lit(1)).alias("n_checked"),
-                         F.count_if(F.col("__hit").isNull()).alias("n_missing")))
-    dpos = distinct_positions(pos.select("position_id", "game_id"))
-    pg = missing(dpos.where(F.col("game_id").isNotNull()), g.select("game_id"), "game_id",
-                 "game_id")
-    checks.append(pg.agg(F.lit("position_game").alias("check"),
-                         F.count(F.lit(1)).alias("n_checked"),
-                         F.count_if(F.col("__hit").isNull()).alias("n_missing")))
-    checks.append(dpos.agg(F.lit("position_null_game").alias("check"),
-                           F.count(F.lit(1)).alias("n_checked"),
-                           F.count_if(F.col("game_id").isNull()).alias("n_missing")))
-    msgs = unique_messages(feed.select("update_id", "position_id"))
-    up = missing(msgs, pos.select("position_id"), "position_id", "position_id")
-    checks.append(up.agg(F.lit("update_position").alias("check"),
-                         F.count(F.lit(1)).alias("n_checked"),
-                         F.count_if(F.col("__hit").isNull()).alias("n_missing")))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    References are counted per key before they are looked up, so a player or
+    game that is named very often is one row in the join. Checks that look up
+    the same table share a scan and a join.
+    """
+    g = games(spark, tables_dir)
+    anything, unknown = F.lit(True), F.col("known").isNull()
+
+    def look_up(keys: DataFrame, table: DataFrame, key: str, checks: dict) -> DataFrame:
+        """Per check, the references it is about and those among them that fail."""
+        known = table.select(F.col(key).alias("key")).distinct().withColumn("known", F.lit(True))
+        total = lambda c: F.coalesce(F.sum(F.when(c, F.col("n"))), F.lit(0)).cast("bigint")
+        rows = [F.struct(F.lit(name).alias("check"), total(about).alias("n_checked"), total(about & fails).alias("n_missing"))
+                for name, (about, fails) in checks.items()]
+        return keys.join(known, "key", "left").agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+    white = F.col("white")
+    seats = g.select(F.inline(F.array(F.struct(F.col("white_id").alias("key"), F.lit(True).alias("white")),
+                                      F.struct(F.col("black_id").alias("key"), F.lit(False).alias("white")))))
+    count = F.count("*").alias("n")
+    of_players = look_up(seats.groupBy("key", "white").agg(count), players(spark, tables_dir), "player_id",
+                         {"game_white_player": (white, unknown), "game_black_player": (~white, unknown)})
+    of_tournaments = look_up(g.where("tournament_id is not null").groupBy(F.col("tournament_id").alias("key")).agg(count),
+                             tournaments(spark, tables_dir), "tournament_id", {"game_tournament": (anything, unknown)})
+    named = distinct_positions(positions(spark, tables_dir).select("position_id", "game_id"))
+    no_game = F.col("key").isNull()
+    of_games = look_up(named.groupBy(F.col("game_id").alias("key")).agg(count), g, "game_id",
+                       {"position_game": (~no_game, unknown), "position_null_game": (anything, no_game)})
+    messages = unique_messages(eval_updates(spark, tables_dir).select("update_id", "position_id"))
+    of_positions = look_up(messages.groupBy(F.col("position_id").alias("key")).agg(count), positions(spark, tables_dir), "position_id",
+                           {"update_position": (anything, unknown)})
+    return of_players.unionByName(of_tournaments).unionByName(of_games).unionByName(of_positions)
 
 
 def engine_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
