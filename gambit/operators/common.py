@@ -28,8 +28,9 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int,
     """The first ``k`` rows of each group under ``order`` (a total order),
     numbered 1..k in ``pos``.
 
-    A group may be very large, so candidates are first cut to ``k`` per group
-    and hash salt of ``salt_key``; only those ``k * salts`` rows per group
+    For ``k`` up to 1000 Spark cuts every group before the shuffle by itself
+    (``spark.sql.optimizer.windowGroupLimitThreshold``). For larger ``k`` give a
+    ``salt_key``: candidates are first cut to ``k`` per group and hash salt of it; only those ``k * salts`` rows per group
     meet in the final ranking. The answer is exact because every overall
     top-k row is in the top k of its salt.
     """

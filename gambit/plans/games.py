@@ -141,7 +141,7 @@ def country_top_players(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("rating").isNotNull() & F.col("country").isNotNull() & ~F.col("is_bot"))
     p = p.withColumn("country", F.upper(trim_ws("country")))
     top = top_k_per_group(p, ["country"], [F.col("rating").desc(), F.col("player_id").asc()],
-                          10, pos="pos", salt_key="player_id")
+                          10, pos="pos")  # Spark cuts each country to ten in every task before the shuffle
     return top.select("country", F.col("pos").cast("int").alias("pos"), "player_id", "handle",
                       "rating")
 
