@@ -1,10 +1,10 @@
 """Link documents whose word n-gram sets overlap, with a prefix tree.
 
-Every set is ordered by n-gram hash, the same order for all documents. Sets
-that may be alike are brought together, stored in a prefix tree, and each new
-set walks the tree once: what it shares with a common beginning is counted a
-single time for all sets below, and a branch is left as soon as the elements
-still to come cannot lift the overlap to the threshold.
+Sets that may be alike are brought together, their n-grams ordered from rare to
+frequent, and stored in a prefix tree. Each new set walks only the branches of
+sets that share one of its first elements: what it shares with a common
+beginning is counted a single time for all sets below, and a branch is left as
+soon as the elements still to come cannot lift the overlap to the threshold.
 
 One tree over a whole corpus would be one task, so sets are dealt out first:
 documents that share a mark meet in one group. A mark is the hash of the first
@@ -17,6 +17,7 @@ marks with a chance below 1e-6, at 0.85 below 1e-8; equal sets always meet.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -84,103 +85,129 @@ def _sign(words: int):
 
 
 class _Node:
-    __slots__ = ("part", "next", "ends", "least", "most", "depth", "one")
+    __slots__ = ("part", "above", "next", "ends", "depth")
 
-    def __init__(self, part: np.ndarray, depth: int):
-        self.part, self.depth = part, depth
+    def __init__(self, part: np.ndarray, depth: int, above: _Node | None = None):
+        self.part, self.depth, self.above = part, depth, above
         self.next: dict[int, _Node] = {}
         self.ends: list[int] = []
-        self.least, self.most = 1 << 62, 0
-        #: A set below, if all sets below are known to be linked with each other.
-        self.one = -1
 
 
 class PrefixTree:
-    """Ordered sets in a tree; adding one links it with every group of sets like it."""
+    """Ordered sets in a tree; adding one links it with every group of sets like it.
+
+    Alike sets share one of their first elements, so an index of those names
+    the branches that a new set has to walk. A group that it is linked with
+    already is left out.
+    """
 
     def __init__(self, percent: int):
-        self.percent, self.root, self.up = percent, _Node(np.zeros(0, np.uint64), 0), []
+        self.percent, self.root = percent, _Node(np.zeros(0, np.uint64), 0)
         self.links: list[tuple[int, int]] = []
-
-    def find(self, i: int) -> int:
-        while self.up[i] != i:
-            self.up[i] = self.up[self.up[i]]
-            i = self.up[i]
-        return i
+        self._first: dict[int, array] = {}
+        self._leaves: list[_Node] = []
+        #: Number of elements of each set, and the group it is linked with.
+        self._sizes, self._groups = np.zeros(64, np.int64), np.zeros(64, np.int64)
 
     def _need(self, a: int, b: int) -> int:
         """Least overlap of sets of a and b elements that are alike."""
         return -(-self.percent * (a + b) // (100 + self.percent))
 
-    def _probe(self, i: int, s: np.ndarray) -> None:
+    def _others(self, i: int, sets: np.ndarray) -> np.ndarray:
+        """Those of the sets that are not linked with set i yet."""
+        return sets[self._groups[sets] != self._groups[i]]
+
+    def _probe(self, i: int, s: np.ndarray, first: list[int]) -> None:
         n = len(s)
-        stack: list[tuple[_Node, int, int, bool]] = [(self.root, 0, 0, False)]
+        met = [np.array(self._first[e]) for e in first if e in self._first]
+        if not met:
+            return
+        newest = np.unique([x[-1] for x in met])
+        _, one = np.unique(self._groups[newest], return_index=True)
+        self._walk(i, s, newest[one])
+        # A group may fill most of the index, so it is taken out as soon as one of its sets is alike.
+        left = np.unique(np.concatenate([self._others(i, x) for x in met]))
+        left, some = left[self._alike_in_size(left, n)], 4
+        while len(left):
+            self._walk(i, s, left[-some:])
+            left, some = self._others(i, left[:-some]), some * 4
+
+    def _alike_in_size(self, sets: np.ndarray, n: int) -> np.ndarray:
+        sizes = self._sizes[sets]
+        return (sizes * 100 >= self.percent * n) & (sizes * self.percent <= n * 100)
+
+    def _walk(self, i: int, s: np.ndarray, sets: np.ndarray) -> None:
+        """Link set i with those of the sets that are like it; common beginnings are counted once."""
+        n, below, wanted = len(s), {}, set(sets.tolist())
+        for x in wanted:
+            node = self._leaves[x]
+            while node.above is not None:
+                known = below.setdefault(node.above, set())
+                if node in known:
+                    break
+                known.add(node)
+                node = node.above
+        stack = [(self.root, 0, 0)] if wanted else []
+        least = -(-self.percent * n // 100)
         while stack:
-            node, at, shared, done = stack.pop()
-            if done:
-                below = [self.find(x) for x in node.ends[:1]] + [self.find(x.one) if x.one >= 0 else -1
-                                                                for x in node.next.values()]
-                if below and below[0] >= 0 and below.count(below[0]) == len(below) and all(
-                        self.find(x) == below[0] for x in node.ends):
-                    node.one = below[0]
-                continue
-            if node.one >= 0 and self.find(node.one) == self.find(i):
-                continue
-            if node.most * 100 < self.percent * n or node.least * self.percent > n * 100:
-                continue
-            need, start, width = self._need(n, max(node.least, -(-self.percent * n // 100))), 0, 32
-            depth = node.depth - len(node.part)
+            node, at, shared = stack.pop()
+            start, width = 0, 32
             while start < len(node.part):
                 part = node.part[start : start + width]
                 where = np.searchsorted(s[at:], part)
                 inside = where < n - at
                 shared += int((s[at:][where[inside]] == part[inside]).sum())
-                start, depth = start + len(part), depth + len(part)
+                start += len(part)
                 at += int(np.searchsorted(s[at:], part[-1], side="right"))
-                if shared + min(n - at, node.most - depth) < need:
+                if shared + n - at < least:
                     break
                 width *= 4
             else:
                 for x in node.ends:
-                    if shared >= self._need(n, node.depth) and self.find(x) != self.find(i):
+                    if x in wanted and shared >= self._need(n, node.depth) and self._groups[x] != self._groups[i]:
                         self.links.append((x, i))
-                        self.up[self.find(i)] = self.find(x)
-                stack.append((node, 0, 0, True))
-                first = node.next.get(int(s[at])) if at < n else None
-                stack += [(x, at, shared, False) for x in node.next.values() if x is not first]
-                if first:
-                    stack.append((first, at, shared, False))
-
-    def _insert(self, i: int, s: np.ndarray) -> None:
+                        groups = self._groups[: i + 1]
+                        groups[groups == groups[i]] = groups[x]
+                stack += [(x, at, shared) for x in below.get(node, ())]
+
+    def _insert(self, i: int, s: np.ndarray) -> _Node:
         node, at, n = self.root, 0, len(s)
-        while True:
-            node.least, node.most, node.one = min(node.least, n), max(node.most, n), -1
-            if at == n:
-                node.ends.append(i)
-                return
+        while at < n:
             child = node.next.get(int(s[at]))
             if child is None:
-                child = node.next[int(s[at])] = _Node(s[at:], n)
-                child.least = child.most = n
-                child.ends.append(i)
-                child.one = i
-                return
+                child = node.next[int(s[at])] = _Node(s[at:], n, node)
+                node = child
+                break
             m = min(len(child.part), n - at)
             differ = np.flatnonzero(child.part[:m] != s[at : at + m])
             k = int(differ[0]) if len(differ) else m
             if k < len(child.part):
-                upper = _Node(child.part[:k], child.depth - len(child.part) + k)
-                upper.least, upper.most = child.least, child.most
-                child.part = child.part[k:]
+                upper = _Node(child.part[:k], child.depth - len(child.part) + k, node)
+                child.part, child.above = child.part[k:], upper
                 upper.next[int(child.part[0])] = child
                 node.next[int(s[at])] = child = upper
             node, at = child, at + k
+        node.ends.append(i)
+        return node
 
     def add(self, s: np.ndarray) -> None:
-        i = len(self.up)
-        self.up.append(i)
-        self._probe(i, s)
-        self._insert(i, s)
+        i, n = len(self._leaves), len(s)
+        if i == len(self._sizes):
+            self._sizes, self._groups = np.tile(self._sizes, 2), np.tile(self._groups, 2)
+        self._sizes[i], self._groups[i] = n, i
+        first = s[: n + 1 - -(-self.percent * n // 100)].tolist()
+        self._probe(i, s, first)
+        self._leaves.append(self._insert(i, s))
+        for e in first:
+            self._first.setdefault(e, array("q")).append(i)
+
+
+def rarest_first(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """The sets with numbers for elements, ordered so that an element of few sets comes before one of many."""
+    elements, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.empty(len(elements), np.int64)
+    number[np.argsort(counts, kind="stable")] = np.arange(len(elements))
+    return [np.sort(x) for x in np.split(number[at], np.cumsum([len(s) for s in sets])[:-1])]
 
 
 def _join_groups(words: int, percent: int):
@@ -188,8 +215,8 @@ def _join_groups(words: int, percent: int):
     def links(ids: list[int], texts: list[str]) -> Iterator[tuple[int, int]]:
         hashes, bounds = words_by_text(texts)
         tree = PrefixTree(percent)
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            tree.add(shingle_set(hashes[a:b], words))
+        for s in rarest_first([shingle_set(hashes[a:b], words) for a, b in zip(bounds[:-1], bounds[1:])]):
+            tree.add(s)
         return ((ids[x], ids[y]) for x, y in tree.links)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

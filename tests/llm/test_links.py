@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gambit.llm import components as graph
 from gambit.llm.embedding_index import link_vectors
-from gambit.llm.ngram_join import PrefixTree, link_documents
+from gambit.llm.ngram_join import PrefixTree, link_documents, rarest_first
 
 
 def components(ids, linked):
@@ -101,6 +101,20 @@ def test_prefix_tree_connects_what_brute_force_links():
     assert components(range(len(sets)), linked) == components(range(len(sets)), tree.links)
 
 
+def test_sets_are_compared_with_few_others(monkeypatch):
+    """Sets in a chain of slight overlaps, and copies of one set, cost a few comparisons each."""
+    compared = []
+    walk = PrefixTree._walk
+    monkeypatch.setattr(PrefixTree, "_walk", lambda tree, i, s, sets: compared.append(len(sets)) or walk(tree, i, s, sets))
+    chain = [np.arange(20 * i, 20 * i + 24, dtype=np.uint64) for i in range(2000)]
+    copies = [np.append(np.arange(100_000, 100_100, dtype=np.uint64), np.uint64(200_000 + i)) for i in range(500)]
+    tree = PrefixTree(85)
+    for s in rarest_first(chain + copies):
+        tree.add(s)
+    assert len(tree.links) == 499 and {i >= 2000 for link in tree.links for i in link} == {True}
+    assert sum(compared) < 5 * len(chain + copies)
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = []
