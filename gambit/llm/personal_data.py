@@ -219,11 +219,11 @@ def redact(docs: DataFrame, judge: SpanJudge | None) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts and places of personal data in every document."""
+    """Counts of strictly matched personal data in every document, and the places of all that was found."""
     docs = read_table(spark, tables_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     written_out = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", F.get(F.array(*map(F.lit, KINDS)), s["kind"]), s["start"], s["end"])), ",")
-    count = lambda i: F.size(F.filter("spans", lambda s: s["kind"] == i)).cast("long")
+    count = lambda i: F.size(F.filter("base", lambda s: s["kind"] == i)).cast("long")
     return with_personal_data(docs, fit_judge(docs)).select(
         "doc_id", *[count(i).alias(f"n_{k}") for i, k in enumerate(KINDS)],
         F.sha2(written_out("base"), 256).alias("base_sha256"), written_out("spans").alias("spans"))

@@ -109,6 +109,17 @@ def test_other_forms_of_personal_data_are_found(spark):
     assert {r.form: r.n for r in found.collect()} == {0: 2.0, 1: 1.0, 2: 0.0}
 
 
+def test_counts_are_of_strict_matches(spark, scratch):
+    # Made-up numbers; every other text leaves the plus out.
+    rng = random.Random(4)
+    rows = [(i, f"you can call {'+' * (i % 2)}49 {rng.randrange(100, 999)} {rng.randrange(10 ** 6, 10 ** 7)} today") for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r for r in personal_data.personal_data(spark, scratch).collect()}
+    assert any("phone" in got[i].spans for i in range(0, 200, 2))
+    for i, text in rows:
+        assert (got[i].n_email, got[i].n_ip, got[i].n_card, got[i].n_phone) == (0, 0, 0, i % 2)
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "\n".join(f"shared line number {i} of the passage" for i in range(40))
     long_line = "a line of many words that says the same thing " * 8
