@@ -20,14 +20,21 @@ def stream_source_path(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+#: Bytes of files that one micro-batch takes in. Each batch has fixed costs for its state and its
+#: files, so they must not be many; its rows are spread over all tasks.
+BATCH_BYTES = 1 << 30
+
+
 def read_stream(spark: SparkSession, tables_dir: str, name: str,
                 files_per_batch: int | None = None) -> DataFrame:
-    """A table read as a stream of its files, with the schema fixed up front."""
+    """A table read as a stream of its files, with the schema fixed up front.
+
+    Without ``files_per_batch``, micro-batches are cut by ``BATCH_BYTES``.
+    """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     return reader.parquet(stream_source_path(path))
 
 

@@ -47,7 +47,7 @@ def land(spark, root, name, rows, schema, parts):
 @pytest.mark.parametrize("parts", [1, 3, 8])
 def test_latest_eval_state_independent_of_batches(spark, scratch, parts):
     land(spark, scratch, "eval_updates", FEED, FEED_SCHEMA, parts)
-    got = latest_eval.stream_latest_evals(spark, scratch, out=f"{scratch}/out")
+    got = latest_eval.stream_latest_evals(spark, scratch, out=f"{scratch}/out", files_per_batch=1)
     want = latest_eval.latest_eval_state(spark.createDataFrame(FEED, FEED_SCHEMA))
     assert_same_rows(spark_rows(got), spark_rows(want.select(*got.columns)))
     row = {r.position_id: r for r in got.collect()}
@@ -59,10 +59,10 @@ def test_latest_eval_survives_restart_and_resends(spark, scratch):
     first, second = FEED[:4], FEED[4:] + [FEED[0]]
     land(spark, scratch, "eval_updates", first, FEED_SCHEMA, 2)
     out = f"{scratch}/out"
-    latest_eval.stream_latest_evals(spark, scratch, out=out)
+    latest_eval.stream_latest_evals(spark, scratch, out=out, files_per_batch=1)
     land(spark, scratch, "eval_updates", second, FEED_SCHEMA, 2)
-    got = latest_eval.stream_latest_evals(spark, scratch, out=out)
-    again = latest_eval.stream_latest_evals(spark, scratch, out=out)
+    got = latest_eval.stream_latest_evals(spark, scratch, out=out, files_per_batch=1)
+    again = latest_eval.stream_latest_evals(spark, scratch, out=out, files_per_batch=1)
     want = latest_eval.latest_eval_state(spark.createDataFrame(FEED, FEED_SCHEMA))
     assert_same_rows(spark_rows(got), spark_rows(want.select(*got.columns)))
     assert_same_rows(spark_rows(again), spark_rows(got))
@@ -70,7 +70,7 @@ def test_latest_eval_survives_restart_and_resends(spark, scratch):
 
 def test_stream_matches_batch_merge_winners(spark, scratch):
     land(spark, scratch, "eval_updates", FEED, FEED_SCHEMA, 4)
-    got = latest_eval.stream_latest_evals(spark, scratch, out=f"{scratch}/out")
+    got = latest_eval.stream_latest_evals(spark, scratch, out=f"{scratch}/out", files_per_batch=1)
     batch = feed.latest_messages(spark.createDataFrame(FEED, FEED_SCHEMA))
     assert sorted((r.position_id, r.op, r.n_messages) for r in got.collect()) == \
         sorted((r.position_id, r.op, r.n_messages) for r in batch.collect())
@@ -83,7 +83,7 @@ def test_engine_activity_sets_late_messages_aside(spark, scratch, parts, order):
     land(spark, scratch, "eval_updates", (FEED + far)[::order], FEED_SCHEMA, parts)
     out = f"{scratch}/out"
     got = {(r.engine, r.window_start): r for r in
-           engine_activity.stream_engine_activity(spark, scratch, out=out).collect()}
+           engine_activity.stream_engine_activity(spark, scratch, out=out, files_per_batch=1).collect()}
     late = spark.read.parquet(f"{out}/late")
     assert sorted(r.update_id for r in late.collect()) == [4, 7]
     hour0 = got[("E1", T0)]
@@ -110,9 +110,9 @@ def test_csv_landing_equals_batch_parse_with_redelivery(spark, scratch):
     a, b = lines("a.csv", FILE_A), lines("b.csv", FILE_B)
     land(spark, scratch, "csv_lines", a, LINES_SCHEMA, 1)
     out = f"{scratch}/out"
-    csv_landing.stream_landed_csv(spark, scratch, out=out)
+    csv_landing.stream_landed_csv(spark, scratch, out=out, files_per_batch=1)
     land(spark, scratch, "csv_lines", b + a, LINES_SCHEMA, 2)
-    got = csv_landing.stream_landed_csv(spark, scratch, out=out)
+    got = csv_landing.stream_landed_csv(spark, scratch, out=out, files_per_batch=1)
     batch = landed_csv.typed_rows(landed_csv.classified_lines(
         spark.createDataFrame(a + b, LINES_SCHEMA)))
     assert_same_rows(spark_rows(got), spark_rows(batch.select(*got.columns)))
@@ -129,13 +129,13 @@ def test_a_landing_batch_reads_its_own_lines_and_headers_only(spark, scratch):
     for i in range(3):
         rows = lines(f"{i}.csv", FILE_B)
         land(spark, scratch, "csv_lines", rows[1:] if i == 2 else rows, LINES_SCHEMA, 1)  # the last file waits for its header
-        got = csv_landing.stream_landed_csv(spark, scratch, out=f"{scratch}/out")
+        got = csv_landing.stream_landed_csv(spark, scratch, out=f"{scratch}/out", files_per_batch=1)
         if i == 1:  # earlier lines and rows are not needed again
             for name in ("lines", "rows"):
                 spark.createDataFrame([], LINES_SCHEMA).write.mode("overwrite").parquet(f"{scratch}/out/{name}")
     assert got.count() == 0
     land(spark, scratch, "csv_lines", lines("2.csv", FILE_B)[:1], LINES_SCHEMA, 1)
-    got = csv_landing.stream_landed_csv(spark, scratch, out=f"{scratch}/out")
+    got = csv_landing.stream_landed_csv(spark, scratch, out=f"{scratch}/out", files_per_batch=1)
     assert sorted((r.file_name, r.line_no) for r in got.collect()) == [("2.csv", 2), ("2.csv", 3), ("2.csv", 6)]
 
 
@@ -155,18 +155,26 @@ def test_csv_landing_keeps_a_file_split_over_parts(spark, scratch, header_last):
     parts = [a[:2], a[2:]] if not header_last else [a[2:], a[:2]]
     for part in parts:
         land(spark, scratch, "csv_lines", part, LINES_SCHEMA, 1)
-        got = csv_landing.stream_landed_csv(spark, scratch, out=f"{scratch}/out")
+        got = csv_landing.stream_landed_csv(spark, scratch, out=f"{scratch}/out", files_per_batch=1)
     assert sorted(r.line_no for r in got.collect()) == [2, 3, 6]
 
 
 def test_streams_resume_in_their_own_folders(spark, scratch):
     land(spark, scratch, "eval_updates", FEED[:4], FEED_SCHEMA, 1)
-    latest_eval.stream_latest_evals(spark, scratch)
-    engine_activity.stream_engine_activity(spark, scratch)
+    latest_eval.stream_latest_evals(spark, scratch, files_per_batch=1)
+    engine_activity.stream_engine_activity(spark, scratch, files_per_batch=1)
     folder = source_dir(spark, "stream_eval_updates", f"{scratch}/eval_updates.parquet")
     batches = spark.read.parquet(f"{folder}/changes").select("batch_id").distinct().count()
     land(spark, scratch, "eval_updates", FEED[4:], FEED_SCHEMA, 1)
-    got = latest_eval.stream_latest_evals(spark, scratch)
+    got = latest_eval.stream_latest_evals(spark, scratch, files_per_batch=1)
     assert spark.read.parquet(f"{folder}/changes").select("batch_id").distinct().count() == batches + 1
     assert got.count() == len({m[1] for m in FEED})
-    assert sum(r.n_analyses for r in engine_activity.stream_engine_activity(spark, scratch).collect()) == 5
+    assert sum(r.n_analyses for r in engine_activity.stream_engine_activity(spark, scratch, files_per_batch=1).collect()) == 5
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    land(spark, scratch, "eval_updates", FEED, FEED_SCHEMA, 8)
+    for name, stream in (("changes", latest_eval.stream_latest_evals), ("windows", engine_activity.stream_engine_activity)):
+        stream(spark, scratch, out=f"{scratch}/{name}")
+        batches = {r[0] for r in spark.read.parquet(f"{scratch}/{name}/{name}").select("batch_id").distinct().collect()}
+        assert batches == {0}
