@@ -57,7 +57,7 @@ def test_predictions_are_probable_classes(spark, compare):
 
 
 def test_scoring_stream_matches_batch_predictions(spark, compare, scratch):
-    streamed = scoring.stream_position_scores(spark, tables(SF), out=f"{scratch}/scores")
+    streamed = scoring.stream_position_scores(spark, tables(SF), out=f"{scratch}/scores", files_per_batch=1)
     batch = outcome_models.predict_outcomes(spark, tables(SF)).select(
         "position_id", F.col("prediction").alias("batch_prediction"))
     joined = streamed.join(batch, "position_id")
@@ -184,3 +184,12 @@ def test_distribution_report_writes_every_figure_table(spark):
     direct = figures.feature_histograms(spark, tables("sf0.001"))
     assert sorted(map(tuple, hist.collect())) == sorted(map(tuple, direct.collect()))
     assert index["histogram"].n_rows == 200
+
+
+def test_training_rows_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(models, "TASK_ROWS", 100)
+    rows = spark.range(0, 1000, 1, 1)
+    dealt = models.spread_rows(rows)
+    assert max(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()) <= 120
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+    assert models.spread_rows(rows.limit(100)).groupBy(F.spark_partition_id()).count().count() == 1
