@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from gambit.operators import sampling
+from gambit.operators import models, sampling
 from gambit.plans import outcome_models, position_analysis, profiling
 from gambit.streaming import scoring
 from tests.conftest import duck, tables
