@@ -73,10 +73,11 @@ class Automaton:
     """
 
     def __init__(self, grams: Grams, counts: list[np.ndarray], total: int, distinct: int):
-        self.words = len(grams.distinct[0])
+        self.grams, self.words = grams, len(grams.distinct[0])
         self.base = (counts[0] + 0.5) / (total + 0.5 * (distinct + 1))
-        self.weight, self.fail = [0.0], [0]
-        keys, gains, ends = [np.arange(self.words)], [np.log10(self.base)], []
+        self.before = np.zeros(len(grams.at[0]), np.int64)  # the state in which each token is read
+        weight, fail = [np.zeros(1)], [np.zeros(1, np.int64)]
+        keys, gains = [np.arange(self.words)], [np.log10(self.base)]
         chance, context, offset = self.base, np.zeros(self.words, np.int64), 1
         for size, n in enumerate(counts, start=1):
             seen = n > 0
@@ -89,28 +90,29 @@ class Automaton:
                 context = shorter + previous
             if size < len(counts):
                 # Every n-gram is the state of its words; its failure arc leads to the state without the first.
-                self.weight += np.log10(PRIOR_WORDS / (n + PRIOR_WORDS)).tolist()
-                self.fail += context.tolist()
-                target, previous = np.arange(len(n)) + offset, offset
-                offset += len(n)
-            else:
-                target = context
-            ends.append(np.where(seen, target, 0) if size == 1 else target[seen])
-        self.gain, self.end = np.concatenate(gains).tolist(), np.concatenate(ends).tolist()
-        self.arcs = dict(zip(np.concatenate(keys).tolist(), range(len(self.gain))))
-
-    def score(self, tokens: list[int]) -> float:
-        """Log10 probability of a text, given as the numbers of its words."""
-        arcs, gain, end, weight, fail, width = self.arcs, self.gain, self.end, self.weight, self.fail, self.words
-        state, total = 0, 0.0
-        for token in tokens:
-            arc = arcs.get(state * width + token)
-            while arc is None:
-                total += weight[state]
-                state = fail[state]
-                arc = arcs.get(state * width + token)
-            total += gain[arc]
-            state = end[arc]
+                weight.append(np.log10(PRIOR_WORDS / (n + PRIOR_WORDS)))
+                fail.append(context)
+                held = np.flatnonzero((grams.at[size - 1][:-1] >= 0) & seen[grams.at[size - 1][:-1]])
+                self.before[held + 1] = grams.at[size - 1][held] + offset
+                previous, offset = offset, offset + len(n)
+        self.before[grams.bounds[:-1]] = 0
+        self.weight, self.fail = np.concatenate(weight), np.concatenate(fail)
+        arcs = np.concatenate(keys)
+        order = np.argsort(arcs)
+        self.arcs, self.gain = arcs[order], np.concatenate(gains)[order]
+
+    def score(self) -> np.ndarray:
+        """Log10 probability of every token after those before it in its text."""
+        state, word = self.before, self.grams.at[0]
+        left, total = np.arange(len(word)), np.zeros(len(word))
+        while len(left):
+            wanted = state * self.words + word[left]
+            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            fits = self.arcs[arc] == wanted
+            total[left[fits]] += self.gain[arc[fits]]
+            left, state = left[~fits], state[~fits]
+            total[left] += self.weight[state]
+            state = self.fail[state]
         return total
 
 
@@ -159,7 +161,7 @@ def _score(order: int):
         automaton = Automaton(grams, counts, total, distinct)
         word, starts = grams.at[0], grams.bounds[:-1]
         rows = len(texts)
-        scores = [automaton.score(word[i:j].tolist()) for i, j in zip(starts, grams.bounds[1:])]
+        scores = np.add.reduceat(automaton.score(), starts)
         return pa.table({
             "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": np.diff(grams.bounds),
             "n_known": np.add.reduceat((counts[0] > 0)[word].astype(np.int64), starts), "train_tokens": pa.array([total] * rows, pa.int64()),

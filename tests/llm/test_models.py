@@ -3,6 +3,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -112,6 +113,17 @@ def plain_phrases(rows, least, top):
     return sorted(result)
 
 
+def test_the_automaton_takes_few_bytes_for_each_arc():
+    rng = np.random.default_rng(3)
+    grams = language_model.Grams([" ".join(map(str, rng.integers(0, 20_000, 100_000)))], 2)
+    counts = [np.ones(len(d), np.int64) for d in grams.distinct]
+    tracemalloc.start()
+    automaton = language_model.Automaton(grams, counts, 100_001, 20_000)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 60 * sum(map(len, counts)) and automaton.words == len(grams.distinct[0])
+
+
 def test_phrases_equal_plain_counts(spark, monkeypatch):
     monkeypatch.setattr(phrases, "BLOCK_CHARS", 3000)
     monkeypatch.setattr(phrases, "BUCKET_CHARS", 8000)
