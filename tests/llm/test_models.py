@@ -158,3 +158,12 @@ def test_vectors_are_whitened(spark):
         assert all(int(d) == exact[i] for i, d in zip(got["vec_id"], got["deviation"]))
     assert whitening.whiten_vectors(docs.limit(0)).count() == 0
     assert whitening.whiten_vectors(docs.where("vec_id < 120")).count() == 0
+
+
+def test_merged_stripes_are_dealt_to_small_buckets(spark, monkeypatch):
+    seen, count = [], phrases.count_phrases
+    monkeypatch.setattr(phrases, "common_prefixes", lambda texts, chars: np.zeros(0, np.uint64))
+    monkeypatch.setattr(phrases, "count_phrases", lambda texts, buckets, *rest: seen.append(buckets) or count(texts, buckets, *rest))
+    docs = spark.createDataFrame([("en",)], "lang string").withColumn("text", F.expr("repeat('red fox. ', 1000000)"))
+    row, = phrases.mine_phrases(docs).collect()
+    assert (row.phrase, row.a, row.n) == ("red fox", 1_000_000, 2_000_000) and seen == [3]
