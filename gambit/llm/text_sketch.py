@@ -25,12 +25,12 @@ from gambit.sources.tables import read_table
 #: A paragraph ends with a word that ends like this, or after twelve words. Where it
 #: ends depends on its own words only, so an insertion changes the paragraphs around it alone.
 PARAGRAPH = r"(?:\S{1,40}+(?<![.,;:!?dy])\s++(?=\S)){0,11}+\S{1,40}+"
-#: Rows of a sketch, and cells of a row at each attempt.
-ROWS, ROW_CELLS = 3, (4, 8, 32, 128, 512, 2048, 8192, 65536)
-#: Cells of a row in a text's fingerprint.
-FINGERPRINT_CELLS = 4
+#: Rows of a sketch, and cells of a row at each attempt after the first.
+ROWS, ROW_CELLS = 3, (8, 32, 128, 512, 2048, 8192, 65536)
+#: Cells of a row in a text's fingerprint and in the first sketch of a block; a power of two.
+FIRST_CELLS = 4
 #: Differing digests for which a block is laid out, and one in how many digests is compared to estimate them.
-BLOCK_DIGESTS, SAMPLED = 3, 4
+BLOCK_DIGESTS, SAMPLED = 2, 4
 #: Times that the cells are searched for single digests.
 PEELINGS = 5
 #: Low bits of a digest that check the others.
@@ -95,8 +95,10 @@ def peel(rows: Column, width: Column) -> Column:
                 F.lit(False).alias("over")))))
 
     start = F.struct(rows.alias("rows"), F.array().cast(_DIGESTS).alias("found"), F.lit(False).alias("over"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), start, step, lambda s: F.struct(
-        s["found"].alias("found"), F.forall(_cells(s["rows"]), lambda c: (c["n"] == 0) & (c["x"] == 0)).alias("whole")))
+    # A mixed cell that passes the check gives a wrong digest, which is found again with the other sign.
+    once = lambda found: F.size(F.array_distinct(F.transform(found, lambda d: d["digest"]))) == F.size(found)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), start, step, lambda s: F.struct(s["found"].alias("found"), (
+        F.forall(_cells(s["rows"]), lambda c: (c["n"] == 0) & (c["x"] == 0)) & once(s["found"])).alias("whole")))
 
 
 def recover(digests: Column) -> Column:
@@ -108,6 +110,46 @@ def recover(digests: Column) -> Column:
     return F.aggregate(F.array(*map(F.lit, ROW_CELLS)), start, attempt, lambda s: F.when(s["whole"], s["found"]))
 
 
+_FIRST = [(f"n{r}{c}", f"x{r}{c}") for r in range(ROWS) for c in range(FIRST_CELLS)]
+
+
+def _first_sketch() -> list[Column]:
+    """Aggregates that sketch rows of ``digest`` and ``sign``.
+
+    Each cell has a column for its count and one for its exclusive or. ``n`` and
+    ``x`` are those of all digests, ``check`` is the exclusive or of their hashes.
+    """
+    cell = lambda r: F.call_function("shiftrightunsigned", F.col("digest"), F.lit(16 * r + 16)).bitwiseAND(F.lit(FIRST_CELLS - 1))
+    here = [cell(r) == c for r in range(ROWS) for c in range(FIRST_CELLS)]
+    none = F.lit(0).cast("long")
+    xor = lambda c: F.coalesce(F.bit_xor(c), none)
+    return [*(F.sum(F.when(h, F.col("sign")).otherwise(0)).alias(n) for h, (n, _) in zip(here, _FIRST)),
+            *(xor(F.when(h, F.col("digest")).otherwise(none)).alias(x) for h, (_, x) in zip(here, _FIRST)),
+            F.coalesce(F.sum("sign"), none).alias("n"), xor(F.col("digest")).alias("x"),
+            xor(F.when(F.col("digest").isNotNull(), F.xxhash64("digest"))).alias("check")]
+
+
+def _peel_first(sketches: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and the digests ``found`` in a first sketch, null where they do not explain all of it.
+
+    Cells with a single digest reveal it. If one digest stays hidden, taking the
+    others out of the sum of all digests leaves it.
+    """
+    nothing = F.array(F.lit(None).cast("long"))
+    single = lambda sign: F.array_except(F.array(*[
+        F.when((F.col(n) == sign) & (_checked(F.col(x)) == F.col(x)), F.col(x)) for n, x in _FIRST]), nothing)
+    without = lambda start, digests, of: F.aggregate(digests, start, lambda s, d: s.bitwiseXOR(of(d)))
+    left = lambda start, of: without(without(F.col(start), F.col("plus"), of), F.col("minus"), of).alias(f"{start}_left")
+    peeled = sketches.select(*keep, "n", "x", "check", single(1).alias("plus"), single(-1).alias("minus")).select(
+        *keep, "plus", "minus", (F.col("n") - F.size("plus") + F.size("minus")).cast("int").alias("n_left"),
+        left("x", lambda d: d), left("check", F.xxhash64))
+    found = F.concat(_signed(F.col("plus"), 1), _signed(F.col("minus"), -1))
+    last = F.array(F.struct(F.col("x_left").alias("digest"), F.col("n_left").alias("sign")))
+    known = F.array_contains("plus", F.col("x_left")) | F.array_contains("minus", F.col("x_left"))
+    return peeled.select(*keep, F.when((F.col("n_left") == 0) & (F.col("x_left") == 0) & (F.col("check_left") == 0), found).when(
+        (F.abs("n_left") == 1) & (F.xxhash64("x_left") == F.col("check_left")) & ~known, F.concat(found, last)).alias("found"))
+
+
 def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """The paragraph digests that differ between the two versions of each pair.
 
@@ -120,19 +162,28 @@ def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
     differ = lambda a, b: F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
     expected = differ(sample(F.col("a")), sample(F.col("b"))) * SAMPLED
     # All that a row needs once is worked out before its digests are listed.
-    sized = pairs.select(*keys, (F.floor(expected / BLOCK_DIGESTS) + 1).cast("int").alias("blocks"),
+    sized = pairs.dropDuplicates(keys).select(*keys, (F.floor(expected / BLOCK_DIGESTS) + 1).cast("int").alias("blocks"),
                          F.concat(_signed(F.col("a"), 1), _signed(F.col("b"), -1)).alias("signed"))
-    signed = sized.select(*keys, "blocks", F.explode_outer("signed").alias("d"))
-    block = F.pmod(F.xxhash64("d.digest"), F.col("blocks")).alias("block")
-    blocks = signed.groupBy(*keys, block).agg(F.collect_set("d").alias("digests"))
-    return blocks.select(*keys, recover(F.col("digests")).alias("found")).groupBy(*keys).agg(
+    signed = sized.select(*keys, "blocks", F.inline_outer("signed"))
+    block = F.pmod(F.xxhash64("digest"), F.col("blocks")).alias("block")
+    # Digests are kept for further attempts. A wrong lowest bit, which the check can mend, stands for the sign -1.
+    kept = F.collect_list(F.when(F.col("sign") == 1, F.col("digest")).otherwise(F.col("digest").bitwiseXOR(F.lit(1).cast("long"))))
+    blocks = signed.groupBy(*keys, block).agg(kept.alias("kept"), *_first_sketch())
+    digests = F.transform("kept", lambda d: F.struct(_checked(d).alias("digest"), F.when(_checked(d) == d, 1).otherwise(-1).alias("sign")))
+    return _peel_first(blocks, [*keys, "kept"]).select(
+        *keys, F.coalesce("found", _with(digests, recover)).alias("found")).groupBy(*keys).agg(
         F.flatten(F.collect_list("found")).alias("differing"))
 
 
-def fingerprint(digests: Column) -> Column:
-    """A text's sketch written out: count and content of its cells."""
-    cells = _cells(sketch(_signed(digests, 1), F.lit(FINGERPRINT_CELLS)))
-    return F.array_join(F.transform(cells, lambda c: F.concat_ws(":", c["n"], F.lower(F.hex(c["x"])))), ",")
+def fingerprints(sets: DataFrame, keys: list[str]) -> DataFrame:
+    """The sketch of each array ``digests`` written out (``fingerprint``: count and content of its cells), and its size ``n``.
+
+    No two rows of ``sets`` have equal ``keys``.
+    """
+    sketches = sets.select(*keys, F.explode_outer("digests").alias("digest")).withColumn(
+        "sign", F.when(F.col("digest").isNotNull(), 1)).groupBy(*keys).agg(*_first_sketch())
+    cells = F.format_string(",".join(["%d:%x"] * len(_FIRST)), *[column for cell in _FIRST for column in cell])
+    return sketches.select(*keys, "n", cells.alias("fingerprint"))
 
 
 def next_ids(docs: DataFrame) -> DataFrame:
@@ -170,17 +221,20 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     both = texts.join(third, "doc_id").select("doc_id", F.xxhash64("text").alias("version"), "text", "next", F.concat(
         F.left("text", n - cut), F.left("start", cut)).alias("edited_text"))
     own, edited = paragraph_digests(F.col("text")), paragraph_digests(F.col("edited_text"))
-    keys = ["doc_id", "version", "other"]
-    sets = both.select("doc_id", "version", own.alias("a"), F.array(
+    row, keys = ["doc_id", "version"], ["doc_id", "version", "other"]
+    sets = both.select(*row, own.alias("a"), F.array(
         F.struct(F.lit("edited").alias("other"), edited.alias("b")), F.struct(F.lit("next").alias("other"), F.col("next").alias("b"))).alias("others"))
-    pairs = sets.select("doc_id", "version", "a", F.inline_outer("others"))  # the outer form adds no filter that builds the sets again
+    pairs = sets.select(*row, "a", F.inline_outer("others"))  # the outer form adds no filter that builds the sets again
     count = lambda other: F.max(F.when(F.col("other") == other, F.size("differing"))).alias(f"d_{other}")
-    differ = differences(pairs, keys).groupBy("doc_id", "version").agg(count("edited"), count("next"))
-    described = both.select("doc_id", "version", n.cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
-                            own.alias("own"), edited.alias("edited"), F.size("next").alias("n_next")).select(
-        "doc_id", "version", "n_chars", "edited_sha256", F.size("own").alias("n_own"), F.size("edited").alias("n_edited"), "n_next",
-        fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"))
-    return described.join(differ, ["doc_id", "version"]).select(
+    differ = differences(pairs, keys).groupBy(*row).agg(count("edited"), count("next"))
+    texts_of = both.select(*row, F.array(F.struct(F.lit("own").alias("other"), own.alias("digests")),
+                                         F.struct(F.lit("edited").alias("other"), edited.alias("digests"))).alias("sets"))
+    of = lambda other, column: F.max(F.when(F.col("other") == other, F.col(column)))
+    prints = fingerprints(texts_of.dropDuplicates(row).select(*row, F.inline_outer("sets")), keys).groupBy(*row).agg(
+        of("own", "fingerprint").alias("fingerprint"), of("edited", "fingerprint").alias("edited_fingerprint"),
+        of("own", "n").alias("n_own"), of("edited", "n").alias("n_edited"))
+    described = both.select(*row, n.cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"), F.size("next").alias("n_next"))
+    return described.join(differ, row).join(prints, row).select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         _likeness(F.col("d_edited"), F.col("n_own"), F.col("n_edited")).alias("near_edited"),
         _likeness(F.col("d_next"), F.col("n_own"), F.col("n_next")).alias("near_next"))

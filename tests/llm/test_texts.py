@@ -196,6 +196,19 @@ def test_differing_digests_are_returned(spark):
         assert sorted((d.digest, d.sign) for d in got[i].differing) == sorted([(d, 1) for d in a - b] + [(d, -1) for d in b - a])
 
 
+def test_mixed_cells_that_pass_the_check_are_not_counted(spark):
+    # Made-up digests: a, b and c share a cell of the first row only, and together they look like a single digest there.
+    cells = lambda k: F.lit(k << 48 | k << 32 | 1 << 16)
+    made = lambda k: text_sketch._checked(F.xxhash64("id", F.lit(k)).bitwiseAND(F.lit(~(3 << 48 | 3 << 32 | 3 << 16))).bitwiseOR(cells(k)))
+    mixed = F.col("a").bitwiseXOR(F.col("b")).bitwiseXOR(F.col("c"))
+    rows = spark.range(1_000_000).select("id", made(0).alias("a"), made(1).alias("b"), made(2).alias("c")).where(text_sketch._checked(mixed) == mixed).collect()
+    assert rows
+    pairs = spark.createDataFrame([(r.id, [r.a, r.b], [r.c]) for r in rows], "id long, a array<long>, b array<long>")
+    got = {r.id: r.differing for r in text_sketch.differences(pairs, ["id"]).collect()}
+    for r in rows:
+        assert sorted((d.digest, d.sign) for d in got[r.id]) == sorted([(r.a, 1), (r.b, 1), (r.c, -1)])
+
+
 def test_rare_languages_are_learned(spark, monkeypatch):
     monkeypatch.setattr(language, "FIT_ROWS", 20)
     rows = [(i, "the words of a common language", "en") for i in range(2000)] + [(i, "rzadki jest ten drugi", "pl") for i in range(2000, 2010)]
