@@ -26,7 +26,7 @@ from gambit.session import written
 from gambit.sources.tables import read_table
 
 #: Characters of text whose stripes are counted in one go, and that make one bucket of merged stripes.
-BLOCK_CHARS, BUCKET_CHARS = 1 << 21, 1 << 22
+BLOCK_CHARS, BUCKET_CHARS = 1 << 20, 1 << 22
 #: Characters of the sample that shows which prefixes are common, and the share of all words that makes one common.
 SAMPLE_CHARS, COMMON_SHARE = 1 << 22, 0.001
 

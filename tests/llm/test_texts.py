@@ -3,13 +3,15 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gambit.llm import bpe, language, line_chunks, packing, personal_data, quality, text_sketch, toxicity
+from gambit.llm import bpe, language, line_chunks, packing, personal_data, phrases, quality, text_sketch, toxicity
 
 # Made-up texts; the addresses and numbers in them belong to nobody.
 ODD = ["", "  \n\t", "one", "it's DON'T 'S we'll ΑΣ İx", "a<|endoftext|>b <|startoftext|>", "½ ² 123 日本語 🙂!!??", "9" * 5000,
@@ -209,6 +211,18 @@ def test_mixed_cells_that_pass_the_check_are_not_counted(spark):
         assert sorted((d.digest, d.sign) for d in got[r.id]) == sorted([(r.a, 1), (r.b, 1), (r.c, -1)])
 
 
+def test_phrases_are_counted_in_little_memory():
+    rng = random.Random(7)
+    # Made-up words.
+    text = " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(500_000))
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 100, "text": [text[i * 30_000:(i + 1) * 30_000] for i in range(100)]})
+    tracemalloc.start()
+    assert sum(1 for _ in phrases._count(4, np.zeros(0, np.uint64))([batch])) > 1
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120e6
+
+
 def test_rare_languages_are_learned(spark, monkeypatch):
     monkeypatch.setattr(language, "FIT_ROWS", 20)
     rows = [(i, "the words of a common language", "en") for i in range(2000)] + [(i, "rzadki jest ten drugi", "pl") for i in range(2000, 2010)]
