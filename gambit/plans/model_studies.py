@@ -38,8 +38,9 @@ def _fit_forest(train: DataFrame, features: list[str] = FEATURES, **settings) ->
 
 def _accuracies(fitted: dict[str, PipelineModel], rows: DataFrame) -> dict[str, tuple[int, float]]:
     """Rows scored and share predicted correctly by each model, in one scan."""
-    right = F.avg((F.col("prediction") == F.col("label")).cast("int"))
-    found = models.predict_each(fitted, rows, ["label"]).groupBy("model").agg(F.count("*").alias("n"), right.alias("accuracy"))
+    right = F.sum(F.when(F.col("prediction") == F.col("label"), F.col("n")).otherwise(0)) / F.sum("n")
+    scored = models.predict_each(*models.count_alike(fitted, rows), ["label", "n"])
+    found = scored.groupBy("model").agg(F.sum("n").alias("n"), right.alias("accuracy"))
     return {r["model"]: (r["n"], r["accuracy"]) for r in found.collect()}
 
 
@@ -56,13 +57,14 @@ def tune_outcome_forest(spark: SparkSession, tables_dir: str, out: str | None =
     found = []
     for fold in sorted(sizes) if len(sizes) > 1 else ():
         others = folded.where(F.col("fold") != fold)
-        fitted = {str(d): _fit_forest(others, maxDepth=d) for d in FOREST_DEPTHS}
+        forests = models.fit_forests(others, [{"maxDepth": d} for d in FOREST_DEPTHS], seed=SEED)
+        fitted = {str(d): forest for d, forest in zip(FOREST_DEPTHS, forests)}
         scores = _accuracies(fitted, folded.where(F.col("fold") == fold))
         found += [(d, fold, sum(sizes.values()) - sizes[fold], sizes[fold], scores[str(d)][1]) for d in FOREST_DEPTHS]
     mean = {d: sum(r[4] for r in found if r[0] == d) for d in FOREST_DEPTHS}
     best = max(FOREST_DEPTHS, key=lambda d: (mean[d], -d))
     if found:
-        chosen = _fit_forest(folded, maxDepth=best)
+        chosen, = models.fit_forests(folded, [{"maxDepth": best}], seed=SEED)
         models.save_model(chosen, f"{out}/model")
         scored = [(best, *x) for x in _accuracies({"chosen": chosen}, test).values()]
         write_csv(spark.createDataFrame(scored, "max_depth int, n_test bigint, accuracy double"), f"{out}/test_accuracy")

@@ -47,6 +47,28 @@ def test_forest_depth_is_chosen_over_whole_games(spark, scratch):
     assert spark.read.option("header", True).csv(f"{scratch}/test_accuracy").count() == 1
 
 
+def test_forests_of_many_rows_are_fitted_on_weighted_examples(spark, scratch, monkeypatch):
+    monkeypatch.setattr(models, "SINGLE_ROWS", 2000)
+    seen = []
+    monkeypatch.setattr(models, "written", lambda rows: seen.append(rows.cache()) or rows)
+    # Made-up rows: one feature of two values, the second rare, one constant and one of many values.
+    rows = spark.range(60_000).selectExpr("cast(id % 100 = 7 as double) a", "5D b", "cast(hash(id) as double) c").selectExpr(
+        "*", "if(a = 1, 2, cast(c > 0 as int)) label")
+    forests = models.fit_forests(rows, [{"maxDepth": 3}, {"maxDepth": 5}], ["a", "b", "c"])
+    assert seen[0].agg(F.sum("weight")).first()[0] == pytest.approx(60_000)
+    assert seen[0].count() <= 2000 + 3 * models.BINS and len(seen) == 1
+    models.save_model(forests[1], f"{scratch}/model")
+    named = {"shallow": forests[0], "deep": forests[1], "loaded": models.load_model(f"{scratch}/model")}
+    right = models.predict_each(named, rows, ["label"]).groupBy("model").agg(F.avg((F.col("prediction") == F.col("label")).cast("int")))
+    shares = dict(right.collect())
+    assert len(shares) == 3 and min(shares.values()) > 0.97
+    # Counted rows score the same, but there are few of them.
+    assert models.count_alike(named, rows)[1].count() <= 3 * models.BINS
+    counted = model_studies._accuracies(named, rows)
+    assert {k: n for k, (n, _) in counted.items()} == dict.fromkeys(named, 60_000)
+    assert {k: a for k, (_, a) in counted.items()} == pytest.approx(shares)
+
+
 def test_backtest_trains_on_earlier_years_only(spark, monkeypatch):
     seen = []
     fit = model_studies._fit_forest
